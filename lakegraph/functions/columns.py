@@ -85,9 +85,7 @@ def row_fingerprint(columns: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in columns])
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def epoch_micros(c: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp, independent of the session time zone."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, _col(c).cast("timestamp_ntz"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, _col(c).cast("timestamp_ntz"))
