@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakegraph.model import INSURANCE, Model
 from lakegraph.operators.integrity import union_all
-from lakegraph.sources.store import TableStore
+from lakegraph.sources.store import TableStore, run_concurrently
 from lakegraph.sources.tables import read_csv, source_path
 
 STATUS_SCHEMA = ("table_name string, status string, rows_written bigint, error string, "
@@ -78,25 +78,33 @@ def load_bronze(spark: SparkSession, store: TableStore, sources: list[Source], r
     for t in retired:
         store.drop("bronze", t, run_id)
     done = store.completed(run_id) if skip_done else set()
-    statuses = []
-    for src in sources:
-        if ("bronze", src.table) in done:
-            continue
+    todo = [s for s in sources if ("bronze", s.table) not in done]
+
+    def load(src: Source) -> dict:
         start = _now()
         try:
             rows = write_counted(store, "bronze", src.table, read_raw(spark, src, model), run_id, "bronze")
-            status = dict(table_name=src.table, status="success", rows_written=rows, error=None,
-                          start_time=start, end_time=_now())
+            return dict(table_name=src.table, status="success", rows_written=rows, error=None,
+                        start_time=start, end_time=_now())
         except Exception as e:  # a source that cannot be read or written
-            status = dict(table_name=src.table, status="failed", rows_written=None,
-                          error=(str(e).strip().splitlines() or [type(e).__name__])[0] or type(e).__name__,
-                          start_time=start, end_time=_now())
-        statuses.append(status)
-        audit = [(run_id, job_name, status["table_name"], status["start_time"], status["end_time"],
-                  status["status"], status["rows_written"] or 0)]
-        store.append("ops", "load_audit", spark.createDataFrame(audit, AUDIT_SCHEMA), run_id)
-        if fail_fast and status["status"] == "failed":
-            raise LoadError(statuses)
+            return dict(table_name=src.table, status="failed", rows_written=None,
+                        error=(str(e).strip().splitlines() or [type(e).__name__])[0] or type(e).__name__,
+                        start_time=start, end_time=_now())
+
+    statuses: list[dict] = []
+    try:
+        if fail_fast:
+            for src in todo:
+                statuses.append(load(src))
+                if statuses[-1]["status"] == "failed":
+                    raise LoadError(statuses)
+        else:
+            statuses = run_concurrently(load, todo)
+    finally:
+        if statuses:
+            audit = [(run_id, job_name, s["table_name"], s["start_time"], s["end_time"], s["status"],
+                      s["rows_written"] or 0) for s in statuses]
+            store.append("ops", "load_audit", spark.createDataFrame(audit, AUDIT_SCHEMA), run_id)
     if any(s["status"] == "failed" for s in statuses):
         raise LoadError(statuses)
     return statuses
@@ -130,9 +138,8 @@ def promote_copy(spark: SparkSession, store: TableStore, names: list[str], run_i
         store.drop("silver", t, run_id)
     before = {r.table_name: r.row_count for r in row_counts(layer_tables(store, "bronze", names)).collect()}
     done = store.completed(run_id) if skip_done else set()
-    for n in names:
-        if ("silver", n) not in done:
-            store.write("silver", n, store.read("bronze", n), run_id, "silver")
+    run_concurrently(lambda n: store.write("silver", n, store.read("bronze", n), run_id, "silver"),
+                     [n for n in names if ("silver", n) not in done])
     after = row_counts(layer_tables(store, "silver", names))
     b = spark.createDataFrame([(n, before[n]) for n in names], "table_name string, bronze_rows bigint")
     return b.join(after.withColumnRenamed("row_count", "silver_rows"), "table_name").select(

@@ -17,7 +17,7 @@ from lakegraph.model import INSURANCE, Model
 from lakegraph.operators import graph as G
 from lakegraph.operators import integrity as I
 from lakegraph.plans import layers as L
-from lakegraph.sources.store import TableStore
+from lakegraph.sources.store import TableStore, run_concurrently
 
 REPORT_COLUMNS = ["rel_type", "cardinality", "invalid_keys", "unmatched_children", "missing_children",
                   "duplicate_parent_refs", "edges", "passed"]
@@ -52,12 +52,10 @@ def build_graph(spark: SparkSession, store: TableStore, tables: dict[str, DataFr
     report = validate_rules(store, tables, model, rules, run_id)
     I.enforce_gate(report)
     done = store.completed(run_id) if skip_done else set()
-    for t in model.tables:
-        if ("node", t.label) not in done:
-            store.write("node", t.label, node_frame(tables[t.name], t.label, t.key), run_id, "graph")
-    for r in rules:
-        if ("edge", r.rel_type) not in done:
-            store.write("edge", r.rel_type, edge_frame(tables, model, r), run_id, "graph")
+    writes = ([("node", t.label, node_frame(tables[t.name], t.label, t.key)) for t in model.tables]
+              + [("edge", r.rel_type, edge_frame(tables, model, r)) for r in rules])
+    run_concurrently(lambda w: store.write(w[0], w[1], w[2], run_id, "graph"),
+                     [w for w in writes if (w[0], w[1]) not in done])
     return report
 
 
@@ -72,22 +70,22 @@ def upsert_graph(spark: SparkSession, store: TableStore, tables: dict[str, DataF
     rules = model.one_to_many() if rules is None else rules
     report = I.relationship_profile(tables, model, rules)
     I.enforce_gate(report)
-    submitted = {}
-    for t in model.tables:
+
+    def next_nodes(t):
         batch = node_frame(tables[t.name], t.label, t.key)
         if store.exists("node", t.label):
-            nxt = G.upsert_nodes(store.read("node", t.label), batch, "id").drop("outcome")
-        else:
-            nxt = batch
-        store.write("node", t.label, nxt, run_id, "graph")
-        submitted[("node", t.name)] = tables[t.name].where(F.col(t.key).isNotNull())
-    for r in rules:
+            return G.upsert_nodes(store.read("node", t.label), batch, "id").drop("outcome")
+        return batch
+
+    def next_edges(r):
         batch = edge_frame(tables, model, r)
         if store.exists("edge", r.rel_type):
-            nxt = store.read("edge", r.rel_type).unionByName(batch).distinct()
-        else:
-            nxt = batch
-        store.write("edge", r.rel_type, nxt, run_id, "graph")
+            return G.merge_edges(store.read("edge", r.rel_type), batch).drop("origin")
+        return batch
+
+    writes = ([("node", t.label, next_nodes(t)) for t in model.tables]
+              + [("edge", r.rel_type, next_edges(r)) for r in rules])
+    run_concurrently(lambda w: store.write(w[0], w[1], w[2], run_id, "graph"), writes)
     sub = I.union_all(
         [tables[t.name].agg(F.count_if(F.col(t.key).isNotNull()).cast("bigint").alias("submitted"))
          .select(F.lit("node").alias("kind"), F.lit(t.name).alias("name"), "submitted") for t in model.tables]

@@ -2,7 +2,7 @@
 
 Tables live under ``<root>/<layer>/<name>/<version>`` as Parquet. A write goes to a
 fresh version folder; only after Spark has committed it is a one-row commit record
-appended to ``<root>/_commits``. Readers resolve a table from the commit records, so a
+written to its own folder under ``<root>/_commits``. Readers resolve a table from the commit records, so a
 write interrupted at any moment leaves no partial or doubled table: the half-written
 folder is simply never named by a commit. Overwriting a table that is being read is
 therefore also safe, and a previous version stays readable until the next is complete.
@@ -15,8 +15,11 @@ under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+import threading
 import time
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,12 +72,13 @@ class TableStore:
         self.fmt = fmt
         self._commits_dir = os.path.join(root, "_commits")
         self._log: list[Commit] | None = None
+        self._lock = threading.Lock()
 
     # -- commit log
 
     def _read_log(self) -> list[Commit]:
         try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits_dir).collect()
+            rows = self.spark.read.schema(COMMIT_SCHEMA).json(os.path.join(self._commits_dir, "*")).collect()
         except Exception as e:  # no commit has been written yet
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
                 return []
@@ -88,19 +92,25 @@ class TableStore:
         One store object is the single writer of its root while a job runs; a restarted
         job opens a new store object and so reads the log afresh.
         """
-        if self._log is None:
-            self._log = self._read_log()
-        return list(self._log)
+        with self._lock:
+            if self._log is None:
+                self._log = self._read_log()
+            return list(self._log)
 
     def refresh(self) -> None:
         self._log = None
 
     def _commit(self, layer: str, name: str, op: str, path: str, run_id: str, stage: str) -> None:
-        row = [(time.time_ns(), layer, name, op, path, run_id or "", stage or "", None)]
-        rec = self.spark.createDataFrame(row, COMMIT_SCHEMA).withColumn("committed_at", F.localtimestamp())
-        rec.coalesce(1).write.mode("append").json(self._commits_dir)
-        if self._log is not None:
-            self._log.append(Commit(row[0][0], layer, name, op, path, run_id or "", stage or ""))
+        seq = time.time_ns()
+        values = {"seq": F.lit(seq).cast("bigint"), "layer": F.lit(layer), "name": F.lit(name), "op": F.lit(op),
+                  "path": F.lit(path), "run_id": F.lit(run_id or ""), "stage": F.lit(stage or ""),
+                  "committed_at": F.localtimestamp()}
+        rec = self.spark.range(1).select(*[v.alias(k) for k, v in values.items()])
+        self.commits()
+        # One folder per record: concurrent commits never share an output folder.
+        rec.write.mode("errorifexists").json(os.path.join(self._commits_dir, f"{seq:020d}-{uuid.uuid4().hex[:8]}"))
+        with self._lock:
+            self._log.append(Commit(seq, layer, name, op, path, run_id or "", stage or ""))
 
     def _state(self, commits: list[Commit] | None = None) -> dict[tuple[str, str], list[str]]:
         state: dict[tuple[str, str], list[str]] = {}
@@ -158,3 +168,16 @@ class TableStore:
     def completed(self, run_id: str) -> set[tuple[str, str]]:
         """(layer, name) written, and ('_stages', stage) marked, by a run."""
         return {(c.layer, c.name) for c in self.commits() if c.run_id == run_id and c.op in ("replace", "mark")}
+
+
+def run_concurrently(fn: Callable, items: Iterable, max_workers: int = 8) -> list:
+    """Apply ``fn`` to independent items as concurrent Spark jobs; results keep the input order.
+
+    Writes of small independent tables are dominated by job scheduling, so submitting them
+    together keeps the cluster busy; large writes still use all executors each.
+    """
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
+        return list(pool.map(fn, items))
