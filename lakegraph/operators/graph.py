@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from lakegraph.functions import id_text, iso_date_text, iso_timestamp_text, property_name
 from lakegraph.model import Model, Relationship
-from lakegraph.operators.integrity import keyed_children, parent_keys, union_all
+from lakegraph.operators.integrity import (keyed_children, parent_keys, rule_lookup, tagged_keyed_children,
+                                          tagged_parents, union_all)
 
 EDGE_COLUMNS = ["rel_type", "src_label", "src_id", "dst_label", "dst_id"]
 
@@ -81,11 +82,12 @@ def project_nodes(df: DataFrame, label: str, key: str) -> DataFrame:
 
 
 def node_ids(tables: dict[str, DataFrame], model: Model) -> DataFrame:
-    """Distinct (label, id) over the non-null keys of every table."""
+    """Distinct (label, id) over the non-null keys of every table, with one shuffle for all labels."""
     return union_all([
-        parent_keys(tables[t.name], t.key).select(F.lit(t.label).alias("label"), F.col("k").cast("string").alias("id"))
+        tables[t.name].select(F.lit(t.label).alias("label"), F.col(t.key).cast("bigint").alias("k"))
+        .where(F.col("k").isNotNull())
         for t in model.tables
-    ])
+    ]).distinct().select("label", F.col("k").cast("string").alias("id"))
 
 
 def _row_versions(df: DataFrame, key: str) -> DataFrame:
@@ -141,36 +143,34 @@ def distinct_key_counts(tables: dict[str, DataFrame], model: Model) -> DataFrame
 # ---------------------------------------------------------------- edges
 
 
+def _labelled(pairs: DataFrame, model: Model, rules) -> DataFrame:
+    return pairs.select(
+        F.col("rel").alias("rel_type"), rule_lookup(rules, lambda r: model.label(r.parent)).alias("src_label"),
+        F.col("fk").cast("string").alias("src_id"), rule_lookup(rules, lambda r: model.label(r.child)).alias("dst_label"),
+        F.col("pk").cast("string").alias("dst_id"))
+
+
+def tagged_pairs(tables: dict[str, DataFrame], model: Model, rules) -> DataFrame:
+    """Distinct (rel, fk, pk) pairs with an existing parent, for all rules in one plan."""
+    return (tagged_keyed_children(tables, model, rules).distinct()
+            .join(tagged_parents(tables, model, rules).withColumnRenamed("k", "fk"), ["rel", "fk"], "left_semi"))
+
+
 def rule_pairs(tables: dict[str, DataFrame], model: Model, rule: Relationship) -> DataFrame:
-    """Distinct (fk, pk) pairs of a rule whose parent exists, as bigints."""
-    child_spec, parent_spec = model.table(rule.child), model.table(rule.parent)
-    pairs = keyed_children(tables[rule.child], rule.fk, child_spec.key).distinct()
-    return pairs.join(parent_keys(tables[rule.parent], parent_spec.key),
-                      F.col("fk") == F.col("k"), "left_semi")
+    """Distinct (fk, pk) pairs of one rule whose parent exists, as bigints."""
+    return tagged_pairs(tables, model, [rule]).select("fk", "pk")
 
 
 def fk_edges(tables: dict[str, DataFrame], model: Model, rules=None) -> DataFrame:
     """Every relationship edge from foreign keys: distinct (parent, child) id pairs whose parent exists."""
-    rules = model.relationships if rules is None else rules
-    return union_all([
-        rule_pairs(tables, model, r).select(
-            F.lit(r.rel_type).alias("rel_type"), F.lit(model.label(r.parent)).alias("src_label"),
-            F.col("fk").cast("string").alias("src_id"), F.lit(model.label(r.child)).alias("dst_label"),
-            F.col("pk").cast("string").alias("dst_id"))
-        for r in rules
-    ])
+    rules = list(model.relationships if rules is None else rules)
+    return _labelled(tagged_pairs(tables, model, rules), model, rules)
 
 
 def candidate_edges(tables: dict[str, DataFrame], model: Model, rules=None) -> DataFrame:
     """Distinct (fk, pk) pairs per rule with both keys present, orphans included."""
-    rules = model.relationships if rules is None else rules
-    return union_all([
-        keyed_children(tables[r.child], r.fk, model.table(r.child).key).distinct().select(
-            F.lit(r.rel_type).alias("rel_type"), F.lit(model.label(r.parent)).alias("src_label"),
-            F.col("fk").cast("string").alias("src_id"), F.lit(model.label(r.child)).alias("dst_label"),
-            F.col("pk").cast("string").alias("dst_id"))
-        for r in rules
-    ])
+    rules = list(model.relationships if rules is None else rules)
+    return _labelled(tagged_keyed_children(tables, model, rules).distinct(), model, rules)
 
 
 def resolve_endpoints(edges: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Relationship integrity: profiles, orphans, childless parents, repeated references, gates.
 
-All counts for all rules come from one plan: each rule aggregates its child rows by
-foreign key (partial aggregation happens map-side, so a foreign key carried by a third
-of all rows still costs one row per map task), full-outer-joins that to the distinct
-parent keys and folds the result into a single row. Keys are integral, so they are
-joined natively as ``bigint`` (an ``int`` parent key matches a ``bigint`` child by value)
-and written as decimal text only at the end.
+All rules are evaluated in one plan. Every table is scanned once and emits one row per
+rule it takes part in, tagged with the rule (``rel``); the rules then share each shuffle
+instead of each rule planning its own. Child rows fold to one row per (rule, foreign key)
+with map-side partial aggregation, so a foreign key carried by a third of all rows
+still costs one row per map task. Keys are integral, so they are joined natively as
+``bigint`` (an ``int`` parent key matches a ``bigint`` child by value) and written as
+decimal text only at the end.
 """
 
 from __future__ import annotations
@@ -44,91 +45,111 @@ def _rule_inputs(tables: dict[str, DataFrame], model: Model, rule: Relationship)
     return tables[rule.parent], parent_spec.key, tables[rule.child], child_spec.key
 
 
-def profile_rule(parent: DataFrame, parent_key: str, child: DataFrame, child_key: str, rule: Relationship) -> DataFrame:
-    """One row of integrity counts for a relationship rule.
+def tagged_children(tables: dict[str, DataFrame], model: Model, rules) -> DataFrame:
+    """(rel, k, pk) for every child row and rule: each child table is scanned once.
+
+    ``k`` is the foreign key as bigint, or null when either key of the row is null, so
+    such rows fall into one null group per rule. A table that is the child of several
+    rules emits one row per rule from the same scan.
+    """
+    by_child: dict[str, list[Relationship]] = {}
+    for r in rules:
+        by_child.setdefault(r.child, []).append(r)
+    frames = []
+    for child, rs in by_child.items():
+        key = model.table(child).key
+        items = F.array(*[F.struct(F.lit(r.rel_type).alias("rel"),
+                                   F.when(F.col(key).isNotNull(), _long(r.fk)).alias("k")) for r in rs])
+        frames.append(tables[child].select(_long(key).alias("pk"), F.explode(items).alias("x"))
+                      .select(F.col("x.rel").alias("rel"), F.col("x.k").alias("k"), "pk"))
+    return union_all(frames)
+
+
+def tagged_parents(tables: dict[str, DataFrame], model: Model, rules) -> DataFrame:
+    """Distinct (rel, k) parent keys for every rule: each parent table is scanned once."""
+    by_parent: dict[str, list[str]] = {}
+    for r in rules:
+        by_parent.setdefault(r.parent, []).append(r.rel_type)
+    frames = []
+    for parent, rels in by_parent.items():
+        key = model.table(parent).key
+        frames.append(tables[parent].select(_long(key).alias("k")).where(F.col("k").isNotNull())
+                      .select(F.explode(F.array(*[F.lit(x) for x in rels])).alias("rel"), "k"))
+    return union_all(frames).distinct()
+
+
+def rule_lookup(rules, attr) -> Column:
+    """A literal map from rule type to one of its attributes, applied to the ``rel`` column."""
+    return F.create_map(*[x for r in rules for x in (F.lit(r.rel_type), F.lit(attr(r)))])[F.col("rel")]
+
+
+def relationship_profile(tables: dict[str, DataFrame], model: Model, rules=None) -> DataFrame:
+    """Profile every rule in one plan: one row per rule.
 
     child_rows, invalid_keys (null foreign or own key), unmatched_children (foreign key
     matches no parent), missing_children (parents nobody refers to), duplicate_parent_refs
     (foreign-key values on more than one keyed row, orphans and exact repeats included),
     edges (distinct (fk, pk) pairs with a parent), skipped and passed.
+
+    All rules share the shuffles: children are folded to one row per (rule, key) with
+    map-side partial aggregation, full-outer-joined to the parent keys on (rule, key), and
+    folded again per rule. A foreign key carried by a third of all rows is one row after
+    the first fold.
     """
-    # Rows with a null key of either kind fall into the null group k = NULL.
-    c = child.select(
-        F.when(F.col(child_key).isNotNull(), _long(rule.fk)).alias("k"),
-        _long(child_key).alias("pk"),
-    )
-    groups = (
-        c.groupBy("k", "pk").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("k").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("pairs"))
-    )
-    parents = parent_keys(parent, parent_key).withColumn("has_parent", F.lit(True))
-    j = groups.join(parents, on="k", how="full")
+    rules = list(model.relationships if rules is None else rules)
+    groups = (tagged_children(tables, model, rules)
+              .groupBy("rel", "k", "pk").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("rel", "k").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("pairs")))
+    parents = tagged_parents(tables, model, rules).withColumn("has_parent", F.lit(True))
+    j = groups.join(parents, on=["rel", "k"], how="full")
     is_group = F.col("rows").isNotNull()
     matched = is_group & F.col("has_parent").isNotNull()
     keyed = is_group & F.col("k").isNotNull()
     zero = F.lit(0).cast("bigint")
-    agg = j.agg(
-        F.coalesce(F.sum("rows"), zero).alias("child_rows"),
-        F.coalesce(F.sum(F.when(is_group & F.col("k").isNull(), F.col("rows"))), zero).alias("invalid_keys"),
-        F.coalesce(F.sum(F.when(keyed & F.col("has_parent").isNull(), F.col("rows"))), zero).alias("unmatched_children"),
+    per_rule = j.groupBy("rel").agg(
+        F.sum("rows").alias("child_rows"),
+        F.sum(F.when(is_group & F.col("k").isNull(), F.col("rows"))).alias("invalid_keys"),
+        F.sum(F.when(keyed & F.col("has_parent").isNull(), F.col("rows"))).alias("unmatched_children"),
         F.count_if(~is_group).alias("missing_children"),
         F.count_if(keyed & (F.col("rows") > 1)).alias("duplicate_parent_refs"),
-        F.coalesce(F.sum(F.when(matched, F.col("pairs"))), zero).alias("edges"),
-    )
-    four_zero = (
-        (F.col("invalid_keys") == 0) & (F.col("unmatched_children") == 0)
-        & (F.col("missing_children") == 0) & (F.col("duplicate_parent_refs") == 0)
+        F.sum(F.when(matched, F.col("pairs"))).alias("edges"),
     )
-    return agg.select(
-        F.lit(rule.rel_type).alias("rel_type"),
-        F.lit(rule.cardinality).alias("cardinality"),
-        F.col("child_rows").cast("bigint").alias("child_rows"),
-        F.col("invalid_keys").cast("bigint").alias("invalid_keys"),
-        F.col("unmatched_children").cast("bigint").alias("unmatched_children"),
-        F.col("missing_children").cast("bigint").alias("missing_children"),
-        F.col("duplicate_parent_refs").cast("bigint").alias("duplicate_parent_refs"),
-        F.col("edges").cast("bigint").alias("edges"),
+    spark = next(iter(tables.values())).sparkSession
+    meta = spark.createDataFrame([(r.rel_type, r.cardinality, i) for i, r in enumerate(rules)],
+                                 "rel string, cardinality string, _order int")
+    counts = ["child_rows", "invalid_keys", "unmatched_children", "missing_children", "duplicate_parent_refs", "edges"]
+    out = meta.join(per_rule, "rel", "left").select(
+        F.col("rel").alias("rel_type"), "cardinality",
+        *[F.coalesce(F.col(c), zero).cast("bigint").alias(c) for c in counts])
+    four_zero = ((F.col("invalid_keys") == 0) & (F.col("unmatched_children") == 0)
+                 & (F.col("missing_children") == 0) & (F.col("duplicate_parent_refs") == 0))
+    return out.select(
+        "rel_type", "cardinality", *counts,
         (F.col("invalid_keys") + F.col("unmatched_children")).cast("bigint").alias("skipped"),
-        (F.lit(rule.cardinality == "1:M") | four_zero).alias("passed"),
-    )
+        ((F.col("cardinality") == "1:M") | four_zero).alias("passed"))
 
 
-def relationship_profile(tables: dict[str, DataFrame], model: Model, rules=None) -> DataFrame:
-    """Profile every rule in one plan: one row per rule."""
-    rules = model.relationships if rules is None else rules
-    return union_all([profile_rule(*_rule_inputs(tables, model, r), r) for r in rules])
+def tagged_keyed_children(tables: dict[str, DataFrame], model: Model, rules) -> DataFrame:
+    """(rel, fk, pk) for child rows whose foreign key and own key are both present."""
+    return (tagged_children(tables, model, rules).where(F.col("k").isNotNull() & F.col("pk").isNotNull())
+            .select("rel", F.col("k").alias("fk"), "pk"))
 
 
 def orphan_children(tables: dict[str, DataFrame], model: Model, rules=None) -> DataFrame:
-    """Keyed child rows whose foreign key matches no parent key, repeats kept."""
-    rules = model.relationships if rules is None else rules
-    out = []
-    for r in rules:
-        parent, pkey, child, ckey = _rule_inputs(tables, model, r)
-        orphans = keyed_children(child, r.fk, ckey).join(
-            parent_keys(parent, pkey), F.col("fk") == F.col("k"), "left_anti"
-        )
-        out.append(orphans.select(
-            F.lit(r.rel_type).alias("rel_type"),
-            F.col("pk").cast("string").alias("child_id"),
-            F.col("fk").cast("string").alias("parent_id"),
-        ))
-    return union_all(out)
+    """Keyed child rows whose foreign key matches no parent key, repeats kept (one plan for all rules)."""
+    rules = list(model.relationships if rules is None else rules)
+    orphans = tagged_keyed_children(tables, model, rules).join(
+        tagged_parents(tables, model, rules).withColumnRenamed("k", "fk"), ["rel", "fk"], "left_anti")
+    return orphans.select(F.col("rel").alias("rel_type"), F.col("pk").cast("string").alias("child_id"),
+                          F.col("fk").cast("string").alias("parent_id"))
 
 
 def childless_parents(tables: dict[str, DataFrame], model: Model, rules=None) -> DataFrame:
-    """Distinct parent keys that no keyed child row refers to."""
-    rules = model.relationships if rules is None else rules
-    out = []
-    for r in rules:
-        parent, pkey, child, ckey = _rule_inputs(tables, model, r)
-        referenced = keyed_children(child, r.fk, ckey).select(F.col("fk").alias("k")).distinct()
-        out.append(
-            parent_keys(parent, pkey).join(referenced, "k", "left_anti").select(
-                F.lit(r.rel_type).alias("rel_type"), F.col("k").cast("string").alias("parent_id")
-            )
-        )
-    return union_all(out)
+    """Distinct parent keys that no keyed child row refers to (one plan for all rules)."""
+    rules = list(model.relationships if rules is None else rules)
+    referenced = tagged_keyed_children(tables, model, rules).select("rel", F.col("fk").alias("k")).distinct()
+    return tagged_parents(tables, model, rules).join(referenced, ["rel", "k"], "left_anti").select(
+        F.col("rel").alias("rel_type"), F.col("k").cast("string").alias("parent_id"))
 
 
 def duplicate_parent_refs(child: DataFrame, fk: str, child_key: str) -> DataFrame:
