@@ -132,12 +132,8 @@ def node_counts(nodes: DataFrame, labels: list[str]) -> DataFrame:
 
 
 def distinct_key_counts(tables: dict[str, DataFrame], model: Model) -> DataFrame:
-    """Nodes per label when the tables are loaded into an empty graph: distinct non-null keys."""
-    return union_all([
-        parent_keys(tables[t.name], t.key).agg(F.count(F.lit(1)).cast("bigint").alias("node_count"))
-        .select(F.lit(t.label).alias("label"), "node_count")
-        for t in model.tables
-    ])
+    """Nodes per label when the tables are loaded into an empty graph: distinct non-null keys, every label listed."""
+    return node_counts(node_ids(tables, model), [t.label for t in model.tables])
 
 
 # ---------------------------------------------------------------- edges

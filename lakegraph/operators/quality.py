@@ -392,3 +392,62 @@ def approx_column_profile(df: DataFrame, table: str, rsd: float = 0.01) -> DataF
         F.lit(table).alias("table_name"), "column_name",
         F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"),
         F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"))
+
+
+def _values(df: DataFrame, table: str) -> DataFrame:
+    """(table_name, i, v): every value of a table as text, tagged with its column position."""
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.col(f"`{f.name}`").cast("string").alias("v"))
+        for i, f in enumerate(df.schema.fields)]))
+    return df.select(pairs.alias("p")).select(F.lit(table).alias("table_name"), "p.i", "p.v")
+
+
+def _column_meta(spark, tables: dict[str, DataFrame]) -> DataFrame:
+    return spark.createDataFrame(
+        [(t, i, f.name, f.dataType.simpleString()) for t, df in tables.items() for i, f in enumerate(df.schema.fields)],
+        "table_name string, i int, column_name string, data_type string")
+
+
+def tables_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Exact profile of every column of every table in one plan (two shuffles for all tables)."""
+    spark = next(iter(tables.values())).sparkSession
+    values = union_all([_values(df, t) for t, df in tables.items()])
+    per_value = values.groupBy("table_name", "i", "v").agg(F.count(F.lit(1)).alias("n"))
+    per_col = per_value.groupBy("table_name", "i").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
+        F.count("v").cast("bigint").alias("distinct_values"))
+    zero = F.lit(0).cast("bigint")
+    return _column_meta(spark, tables).join(per_col, ["table_name", "i"], "left").select(
+        "table_name", "column_name", "data_type", F.coalesce("rows", zero).alias("rows"),
+        F.coalesce("nulls", zero).alias("nulls"), F.coalesce("distinct_values", zero).alias("distinct_values"))
+
+
+def tables_approx_profile(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+    """Exact rows and a HyperLogLog++ distinct estimate per column of every table, in one pass and one shuffle."""
+    spark = next(iter(tables.values())).sparkSession
+    values = union_all([_values(df, t) for t, df in tables.items()])
+    per_col = values.groupBy("table_name", "i").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.approx_count_distinct("v", rsd).cast("double").alias("approx_distinct"))
+    return _column_meta(spark, tables).join(per_col, ["table_name", "i"], "left").select(
+        "table_name", "column_name", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"),
+        F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"))
+
+
+def tables_key_integrity(tables: dict[str, DataFrame], model: Model) -> DataFrame:
+    """Key presence and uniqueness for every table in one plan."""
+    spark = next(iter(tables.values())).sparkSession
+    keys = union_all([tables[t.name].select(F.lit(t.name).alias("table_name"), F.col(t.key).cast("bigint").alias("k"))
+                      for t in model.tables])
+    per_key = keys.groupBy("table_name", "k").agg(F.count(F.lit(1)).alias("n"))
+    rep = F.col("k").isNotNull() & (F.col("n") > 1)
+    per_table = per_key.groupBy("table_name").agg(
+        F.sum(F.when(F.col("k").isNull(), F.col("n"))).alias("null_keys"),
+        F.count_if(rep).alias("repeated_keys"),
+        F.sum(F.when(rep, F.col("n"))).alias("rows_in_repeated_keys"))
+    meta = spark.createDataFrame([(t.name, sorted(model.key_rule_ids[t.name])) for t in model.tables],
+                                 "table_name string, rule_ids array<string>")
+    z = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("null_keys", "repeated_keys", "rows_in_repeated_keys")]
+    out = meta.join(per_table, "table_name", "left").select("table_name", "rule_ids", *z)
+    return out.withColumn("passed", (F.col("null_keys") == 0) & (F.col("repeated_keys") == 0))

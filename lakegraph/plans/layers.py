@@ -117,11 +117,16 @@ def statuses_frame(spark: SparkSession, statuses: list[dict]) -> DataFrame:
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Exact row count of every table in one job; an empty table reports 0."""
-    return union_all([
-        df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        for name, df in tables.items()
-    ])
+    """Exact row count of every table in one job and one shuffle; an empty table reports 0.
+
+    Each scan reads no column (only row counts), partial counts fold map-side per table.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    counts = union_all([df.select(F.lit(name).alias("table_name")) for name, df in tables.items()]).groupBy(
+        "table_name").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    names = spark.createDataFrame([(n,) for n in tables], "table_name string")
+    return names.join(counts, "table_name", "left").select(
+        "table_name", F.coalesce("row_count", F.lit(0).cast("bigint")).alias("row_count"))
 
 
 def layer_tables(store: TableStore, layer: str, names: list[str]) -> dict[str, DataFrame]:

@@ -56,8 +56,7 @@ def party_duplicate_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key presence and uniqueness per table, with its referential rule ids."""
-    tables = read_sources(spark, source_dir)
-    return union_all([Q.key_integrity(tables[t.name], t, INSURANCE.key_rule_ids[t.name]) for t in INSURANCE.tables])
+    return Q.tables_key_integrity(read_sources(spark, source_dir), INSURANCE)
 
 
 def foreign_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,14 +77,12 @@ def schema_drift(spark: SparkSession, source_dir: str, approved: dict[str, set[s
 
 def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact type, rows, nulls and distinct values of every column of every table."""
-    tables = read_sources(spark, source_dir)
-    return union_all([Q.column_profile(tables[n], n) for n in INSURANCE.table_names])
+    return Q.tables_profile(read_sources(spark, source_dir))
 
 
 def approx_layer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact rows and estimated distinct values (HyperLogLog++, 1% relative standard error) per column."""
-    tables = read_sources(spark, source_dir)
-    return union_all([Q.approx_column_profile(tables[n], n) for n in INSURANCE.table_names])
+    return Q.tables_approx_profile(read_sources(spark, source_dir))
 
 
 # ---------------------------------------------------------------- canonical model
