@@ -16,10 +16,11 @@ from lakegraph.sources.store import shared_root
 
 
 def _cut(df: DataFrame, i: int, every: int) -> DataFrame:
+    """Persist a round's result; every ``every`` rounds cut its lineage with a reliable checkpoint."""
     if i % every == 0:
         shared_root(df.sparkSession)
         return df.checkpoint(eager=True)
-    return df
+    return df.persist()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
@@ -28,24 +29,33 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     nodes: column ``node`` (string); edges: ``src``, ``dst`` (direction ignored).
     Returns ``node``, ``component`` (the smallest node id in its component).
+
+    Each round every node takes the smallest label among its own and its neighbours',
+    then jumps to its label's label. Labels are always nodes of the same component and
+    only decrease, and the smallest node keeps its own id, so the fixed point labels
+    every node with its component's smallest node; the jumps halve label chains, so the
+    rounds grow with the logarithm of the diameter rather than the diameter.
     """
     und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
            .where(F.col("a") != F.col("b")).distinct())
     und = _cut(und, 0, 1)
-    labels = nodes.select("node").distinct().withColumn("component", F.col("node"))
-    labels = _cut(labels, 0, 1)
+    labels = _cut(nodes.select("node").distinct().withColumn("component", F.col("node")), 0, 1)
     for i in range(1, max_rounds + 1):
         offered = und.join(labels.withColumnRenamed("node", "b"), "b").select(
             F.col("a").alias("node"), F.col("component").alias("offer"))
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        nxt = (labels.join(best, "node", "left")
-               .select("node", F.least("component", F.coalesce("offer", "component")).alias("component")))
+        step = (labels.join(best, "node", "left")
+                .select("node", "component", F.least("component", F.coalesce("offer", "component")).alias("hop")))
+        hops = step.select(F.col("node").alias("hop"), F.col("hop").alias("jump"))
+        nxt = step.join(hops, "hop", "left").select(
+            "node", F.least("hop", F.coalesce("jump", "hop")).alias("new"), "component")
+        nxt = nxt.select("node", F.col("new").alias("component"), (F.col("new") < F.col("component")).alias("_changed"))
         nxt = _cut(nxt, i, checkpoint_every)
-        changed = nxt.join(labels.withColumnRenamed("component", "old"), "node").where(
-            F.col("component") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
+        done = nxt.where(F.col("_changed")).isEmpty()
+        labels.unpersist()
+        labels = nxt.drop("_changed")
+        if done:
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
@@ -54,17 +64,18 @@ def reachable(sources: DataFrame, edges: DataFrame, max_depth: int = 50, checkpo
     """Nodes reachable from each source along directed edges, at any depth (semi-naive expansion).
 
     sources: ``origin``; edges: ``src``, ``dst``. Returns distinct (origin, node), the origin
-    itself excluded unless a cycle returns to it.
+    itself excluded unless a cycle returns to it. Each round joins only the newly reached
+    pairs to the edges and removes pairs already seen.
     """
-    e = edges.select("src", "dst").distinct()
+    e = _cut(edges.select("src", "dst").distinct(), 0, 1)
     frontier = sources.select("origin", F.col("origin").alias("node")).distinct()
-    seen = sources.select("origin", F.col("origin").alias("node")).where(F.lit(False))
+    seen = None
     for depth in range(1, max_depth + 1):
-        step = (frontier.join(e, frontier.node == e.src).select("origin", F.col("dst").alias("node")).distinct())
-        new = step.join(seen, ["origin", "node"], "left_anti")
-        new = _cut(new, depth, 1)
-        if new.limit(1).count() == 0:
-            return seen
-        seen = _cut(seen.unionByName(new), depth, checkpoint_every)
+        step = frontier.join(e, frontier.node == e.src).select("origin", F.col("dst").alias("node")).distinct()
+        new = step if seen is None else step.join(seen, ["origin", "node"], "left_anti")
+        new = _cut(new, depth, checkpoint_every)
+        if new.isEmpty():
+            return seen if seen is not None else new
+        seen = new if seen is None else _cut(seen.unionByName(new), depth, checkpoint_every)
         frontier = new
     raise RuntimeError(f"reachability did not converge in {max_depth} steps")
