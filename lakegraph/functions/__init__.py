@@ -8,6 +8,7 @@ from lakegraph.functions.columns import (
     iso_date_text,
     iso_timestamp_text,
     norm_code,
+    ntz_literal,
     parse_amount,
     parse_date,
     property_name,
@@ -22,6 +23,7 @@ __all__ = [
     "iso_date_text",
     "iso_timestamp_text",
     "norm_code",
+    "ntz_literal",
     "parse_amount",
     "parse_date",
     "property_name",

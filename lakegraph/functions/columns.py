@@ -89,3 +89,8 @@ def epoch_micros(c: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp, independent of the session time zone."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_diff("MICROSECOND", epoch, _col(c).cast("timestamp_ntz"))
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a naive ``datetime``, independent of any time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

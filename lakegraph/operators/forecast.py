@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegraph.functions import norm_code
+from lakegraph.functions import norm_code, ntz_literal
 
 HOURS_PER_WEEK = 168
 
@@ -39,14 +39,14 @@ def hourly_forecast(calls: DataFrame, horizon_hours: int = 336, recent_weeks: in
     if first is None:
         return calls.sparkSession.createDataFrame([], "routing_queue_cd string, hour_start timestamp_ntz, forecast_calls double")
     total_weeks = max(1.0, ((last - first).total_seconds() / 3600 + 1) / HOURS_PER_WEEK)
-    recent_from = F.lit(last) - F.expr(f"INTERVAL {recent_weeks * 7} DAYS")
+    recent_from = ntz_literal(last) - F.make_dt_interval(days=F.lit(recent_weeks * 7))
     rw = min(float(recent_weeks), total_weeks)
     profile = hourly.groupBy("queue", hour_of_week(F.col("hour")).alias("how")).agg(
         (F.sum("n") / F.lit(total_weeks)).alias("overall"),
         (F.sum(F.when(F.col("hour") > recent_from, F.col("n")).otherwise(0)) / F.lit(rw)).alias("recent"))
     queues = hourly.select("queue").distinct()
     future = queues.select("queue", F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("k")).select(
-        "queue", (F.lit(last) + F.make_dt_interval(hours=F.col("k"))).alias("hour_start"))
+        "queue", (ntz_literal(last) + F.make_dt_interval(hours=F.col("k"))).alias("hour_start"))
     future = future.withColumn("how", hour_of_week(F.col("hour_start")))
     out = future.join(profile, ["queue", "how"], "left").select(
         F.col("queue").alias("routing_queue_cd"), F.col("hour_start").cast("timestamp_ntz").alias("hour_start"),

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegraph.functions import norm_code
+from lakegraph.functions import norm_code, ntz_literal
 from lakegraph.operators.graph import pick_one_per_key
 
 OPEN_END = dt.datetime(9999, 12, 31, 23, 59, 59)
@@ -72,16 +72,16 @@ def apply_type2(history: DataFrame, changes: DataFrame, entity: str, version_key
     cur = current_versions(history, entity, version_key, effective, [], flag).select(
         entity, F.col(version_key).alias("_cur"), F.col(effective).alias("_cur_eff"))
     todo = (changes.select(entity).distinct().join(cur, entity)
-            .where(F.col("_cur_eff") < F.lit(at)).select(F.col("_cur").alias(version_key), F.lit(True).alias("_close")))
+            .where(F.col("_cur_eff") < ntz_literal(at)).select(F.col("_cur").alias(version_key), F.lit(True).alias("_close")))
     marked = history.join(todo, version_key, "left")
     closed = marked.select(*[
-        (F.when(F.col("_close"), F.lit(at)).otherwise(F.col(c)) if c == expiry else
+        (F.when(F.col("_close"), ntz_literal(at)).otherwise(F.col(c)) if c == expiry else
          F.when(F.col("_close"), F.lit("N")).otherwise(F.col(c)) if c == flag else F.col(c)).alias(c)
         for c in history.columns])
-    overrides = {version_key: F.col(version_key) + F.lit(offset), effective: F.lit(at),
-                 expiry: F.lit(OPEN_END), flag: F.lit("Y")}
+    overrides = {version_key: F.col(version_key) + F.lit(offset), effective: ntz_literal(at),
+                 expiry: ntz_literal(OPEN_END), flag: F.lit("Y")}
     if updated:
-        overrides[updated] = F.lit(at)
+        overrides[updated] = ntz_literal(at)
     overrides.update({c: F.lit(v) for c, v in changed.items()})
     new = marked.where(F.col("_close")).select(
         *[overrides.get(c, F.col(c)).cast(history.schema[c].dataType).alias(c) for c in history.columns])
