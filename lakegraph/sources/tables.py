@@ -37,6 +37,7 @@ def read_csv(
     spec: TableSpec | None = None,
     multiline: bool = False,
     check_header: bool = True,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Scan a folder of header CSV files.
 
@@ -44,13 +45,15 @@ def read_csv(
     never an error) and every file's header is checked against the declared names, so files
     with reordered columns cannot silently misalign. Without a spec, types are inferred
     (an extra pass over the data). ``multiline`` allows quoted newlines but stops Spark
-    from splitting a file, so it is off by default.
+    from splitting a file, so it is off by default. ``options`` passes source-specific
+    settings such as ``nullValue`` or ``timestampNTZFormat``.
     """
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("mode", "PERMISSIVE")
+        .options(**(options or {}))
     )
     if spec is None:
         return reader.option("inferSchema", True).csv(path)
