@@ -149,39 +149,51 @@ class Promotion:
     def silver(self) -> DataFrame:
         return self.store.read("silver", self.table)
 
+    def removed(self) -> DataFrame:
+        """Raw rows that left the promotion, with the deciding rule and their disposition."""
+        return self.store.read("ops", f"{self.table}_quarantine")
+
     def rejected(self) -> DataFrame:
-        return self.store.read("ops", f"{self.table}_rejected")
+        return self.removed().where(F.col("disposition") == "rejected")
 
     def quarantine(self) -> DataFrame:
-        return self.store.read("ops", f"{self.table}_quarantine")
+        return self.removed().where(F.col("disposition") == "quarantined")
+
+    def violations(self) -> DataFrame:
+        """The violation log of this promotion, derived from the stored marks."""
+        spec = self.rules.table
+        return Q.violation_log(self.marked(), self.rules).select(
+            F.lit(spec.name).alias("table_name"), F.col(spec.key).cast("string").alias("row_key"), "rule_id",
+            "severity", "column_name", "value")
 
     def dq_log(self) -> DataFrame:
         return self.store.read("ops", "dq_log")
 
 
-def promote_with_rules(store: TableStore, raw: DataFrame, rules: Q.RuleSet, run_id: str = "") -> Promotion:
+def promote_with_rules(store: TableStore, raw: DataFrame, rules: Q.RuleSet, run_id: str = "",
+                       log: bool = True) -> Promotion:
     """Mark every row once, store the marks (cutting the lineage), then split them.
 
     silver: accepted and flagged rows typed to the declared schema, with ``dq_flags``;
-    rejected and quarantine: raw rows with the deciding rule; dq_log: one row per violation.
+    quarantine: the raw rows that were rejected or quarantined, with the deciding rule and
+    disposition; dq_log (unless ``log`` is false, for callers appending many tables' logs
+    at once): one row per violation.
     """
     spec = rules.table
     name = spec.name
-    marked_df = Q.mark_rows(raw, rules)
-    store.write("ops", f"{name}_marked", marked_df, run_id)
+    store.write("ops", f"{name}_marked", Q.mark_rows(raw, rules), run_id)
     marked = store.read("ops", f"{name}_marked")
     data = Q.data_columns(raw)
+    kept = marked.where(F.col("disposition").isin("accepted", "flagged"))
     silver = Q.to_declared_types(
-        marked.where(F.col("disposition").isin("accepted", "flagged")).select(
-            *data, F.transform("_orphans", lambda o: o["rule_id"]).alias("dq_flags")), spec)
+        kept.select(*data, F.transform("_orphans", lambda o: o["rule_id"]).alias("dq_flags")), spec)
     store.write("silver", name, silver, run_id)
-    for disp, target in (("rejected", f"{name}_rejected"), ("quarantined", f"{name}_quarantine")):
-        store.write("ops", target, marked.where(F.col("disposition") == disp).select(*data, "rule_id", "disposition"), run_id)
-    log = Q.violation_log(marked, rules).select(
-        F.lit(name).alias("table_name"), F.col(spec.key).cast("string").alias("row_key"), "rule_id", "severity",
-        "column_name", "value")
-    store.append("ops", "dq_log", log, run_id)
-    return Promotion(store, name, rules)
+    removed = marked.where(F.col("disposition").isin("rejected", "quarantined")).select(*data, "rule_id", "disposition")
+    store.write("ops", f"{name}_quarantine", removed, run_id)
+    p = Promotion(store, name, rules)
+    if log:
+        store.append("ops", "dq_log", p.violations(), run_id)
+    return p
 
 
 def promote_claims(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> Promotion:
@@ -231,9 +243,8 @@ def reconcile_claim_rows(spark: SparkSession, source_dir: str, store: TableStore
         F.lit("read").alias("what"), "n")
     silver = p.silver().groupBy(F.when(F.size("dq_flags") > 0, "flagged").otherwise("accepted").alias("what")).agg(
         F.count(F.lit(1)).alias("n"))
-    rej = p.rejected().agg(F.count(F.lit(1)).alias("n")).select(F.lit("rejected").alias("what"), "n")
-    qua = p.quarantine().agg(F.count(F.lit(1)).alias("n")).select(F.lit("quarantined").alias("what"), "n")
-    counts = _one_row([read_rows, silver, rej, qua], ["read", "accepted", "flagged", "rejected", "quarantined"])
+    removed = p.removed().groupBy(F.col("disposition").alias("what")).agg(F.count(F.lit(1)).alias("n"))
+    counts = _one_row([read_rows, silver, removed], ["read", "accepted", "flagged", "rejected", "quarantined"])
     z = _z
     result = counts.select(
         F.lit("fact_claim").alias("table_name"), z("read").alias("rows_read"), z("accepted").alias("accepted"),
@@ -258,7 +269,7 @@ def reconcile_claim_duplicates(spark: SparkSession, source_dir: str) -> DataFram
     expected = per_key.agg(F.sum(
         F.when(F.col("versions") == 1, F.col("rows") - 1).otherwise(F.col("rows"))).alias("n")).select(
         F.lit("expected_removed").alias("what"), "n")
-    removed = (p.rejected().unionByName(p.quarantine()).where(F.col("rule_id") == "ENG_DQ_R05")
+    removed = (p.removed().where(F.col("rule_id") == "ENG_DQ_R05")
                .agg(F.count(F.lit(1)).alias("n")).select(F.lit("removed").alias("what"), "n"))
     repeated = (p.silver().groupBy("claim_sk").count().where(F.col("count") > 1)
                 .agg(F.count(F.lit(1)).alias("n")).select(F.lit("silver_repeated_keys").alias("what"), "n"))
@@ -282,7 +293,7 @@ def reconcile_claim_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
 
     read_n = null_counts(raw, "nulls_read")
     written = null_counts(p.silver(), "nulls_written")
-    rejected = null_counts(p.rejected().select(*cols).unionByName(p.quarantine().select(*cols)), "nulls_rejected")
+    rejected = null_counts(p.removed().select(*cols), "nulls_rejected")
     names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, pos int")
     z = _z
     return (names.join(read_n, "column_name", "left").join(written, "column_name", "left")
