@@ -282,30 +282,41 @@ def key_integrity(df: DataFrame, spec: TableSpec, rule_ids: tuple[str, ...]) ->
 def foreign_key_check(tables: dict[str, DataFrame], model: Model) -> DataFrame:
     """Per documented foreign key: non-null values checked, orphan rows and distinct orphan values.
 
-    Values are first folded per distinct value (partial aggregation), so only one row per
-    value meets the parent keys in the join.
+    One plan for all keys: each child table is scanned once and emits its foreign-key
+    values tagged with the key they belong to; values fold per (key, value) map-side, so
+    only one row per distinct value meets the parent keys in the join. A key whose parent
+    table is absent is reported as skipped.
     """
-    out = []
-    for fk in model.foreign_keys:
-        base = F.lit(fk.child).alias("child_table"), F.lit(fk.column).alias("child_column"), F.lit(fk.parent).alias("parent_table")
-        if fk.parent not in tables:
-            spark = tables[fk.child].sparkSession
-            out.append(spark.createDataFrame(
-                [(fk.child, fk.column, fk.parent, "skipped", None, None, None)],
-                "child_table string, child_column string, parent_table string, status string, "
-                "checked_rows bigint, orphan_rows bigint, orphan_values bigint"))
-            continue
-        values = (tables[fk.child].select(F.col(fk.column).cast("bigint").alias("v")).where(F.col("v").isNotNull())
-                  .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
-        pk = parent_keys(tables[fk.parent], model.table(fk.parent).key).withColumn("_p", F.lit(True))
-        j = values.join(pk, F.col("v") == F.col("k"), "left")
-        orphan = F.col("_p").isNull()
-        out.append(j.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("checked_rows"),
-            F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-            F.count_if(orphan).cast("bigint").alias("orphan_values"),
-        ).select(*base, F.lit("checked").alias("status"), "checked_rows", "orphan_rows", "orphan_values"))
-    return union_all(out)
+    spark = next(iter(tables.values())).sparkSession
+    fks = [(f"{f.child}.{f.column}", f) for f in model.foreign_keys]
+    checked = [(tag, f) for tag, f in fks if f.parent in tables]
+    by_child: dict[str, list] = {}
+    for tag, f in checked:
+        by_child.setdefault(f.child, []).append((tag, f.column))
+    values = union_all([
+        tables[child].select(F.explode(F.array(*[
+            F.struct(F.lit(tag).alias("fk"), F.col(col).cast("bigint").alias("v")) for tag, col in cols])).alias("x"))
+        .select("x.fk", "x.v").where(F.col("v").isNotNull())
+        for child, cols in by_child.items()])
+    per_value = values.groupBy("fk", "v").agg(F.count(F.lit(1)).alias("n"))
+    by_parent: dict[str, list[str]] = {}
+    for tag, f in checked:
+        by_parent.setdefault(f.parent, []).append(tag)
+    parents = union_all([
+        parent_keys(tables[p], model.table(p).key).select(F.explode(F.array(*[F.lit(t) for t in tags])).alias("fk"),
+                                                          F.col("k").alias("v"))
+        for p, tags in by_parent.items()]).withColumn("_p", F.lit(True))
+    orphan = F.col("_p").isNull()
+    per_fk = per_value.join(parents, ["fk", "v"], "left").groupBy("fk").agg(
+        F.sum("n").alias("checked_rows"), F.sum(F.when(orphan, F.col("n"))).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_values"))
+    meta = spark.createDataFrame([(tag, f.child, f.column, f.parent, f.parent in tables) for tag, f in fks],
+                                 "fk string, child_table string, child_column string, parent_table string, present boolean")
+    counts = [F.when(F.col("present"), F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c)
+              for c in ("checked_rows", "orphan_rows", "orphan_values")]
+    return meta.join(per_fk, "fk", "left").select(
+        "child_table", "child_column", "parent_table",
+        F.when(F.col("present"), F.lit("checked")).otherwise(F.lit("skipped")).alias("status"), *counts)
 
 
 # ---------------------------------------------------------------- schema drift
