@@ -40,11 +40,6 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _rule_inputs(tables: dict[str, DataFrame], model: Model, rule: Relationship):
-    parent_spec, child_spec = model.table(rule.parent), model.table(rule.child)
-    return tables[rule.parent], parent_spec.key, tables[rule.child], child_spec.key
-
-
 def tagged_children(tables: dict[str, DataFrame], model: Model, rules) -> DataFrame:
     """(rel, k, pk) for every child row and rule: each child table is scanned once.
 

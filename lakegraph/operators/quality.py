@@ -361,50 +361,6 @@ def enforce_drift(rows: list[tuple]) -> None:
 # ---------------------------------------------------------------- profiles
 
 
-def column_profile(df: DataFrame, table: str) -> DataFrame:
-    """Exact per-column profile: data_type, rows, nulls, distinct non-null values.
-
-    One pass: every row is unpivoted to (column, value-as-text) and aggregated twice, so
-    no column's distinct set is held by one task and hot values fold map-side.
-    """
-    fields = df.schema.fields
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.col(f"`{f.name}`").cast("string").alias("v")) for i, f in enumerate(fields)]))
-    per_value = df.select(pairs.alias("p")).groupBy("p.i", "p.v").agg(F.count(F.lit(1)).alias("n"))
-    per_col = per_value.groupBy("i").agg(
-        F.sum("n").cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
-        F.count("v").cast("bigint").alias("distinct_values"))
-    meta = df.sparkSession.createDataFrame(
-        [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)], "i int, column_name string, data_type string")
-    zero = F.lit(0).cast("bigint")
-    return (meta.join(per_col, "i", "left")
-            .select(F.lit(table).alias("table_name"), "column_name", "data_type",
-                    F.coalesce("rows", zero).alias("rows"), F.coalesce("nulls", zero).alias("nulls"),
-                    F.coalesce("distinct_values", zero).alias("distinct_values")))
-
-
-def approx_column_profile(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and a HyperLogLog++ distinct estimate per column, in one pass.
-
-    Rows are unpivoted to (column, value as text) and one sketch is kept per column, so
-    the plan holds a single sketch aggregate however wide the table is; sketches merge
-    map-side and only one small buffer per column crosses the shuffle.
-    """
-    fields = df.schema.fields
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").cast("string").alias("v"))
-        for f in fields]))
-    per_col = df.select(pairs.alias("p")).groupBy("p.column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.approx_count_distinct("p.v", rsd).cast("double").alias("approx_distinct"))
-    meta = df.sparkSession.createDataFrame([(f.name, i) for i, f in enumerate(fields)], "column_name string, pos int")
-    return meta.join(per_col, "column_name", "left").select(
-        F.lit(table).alias("table_name"), "column_name",
-        F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"),
-        F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"))
-
-
 def _values(df: DataFrame, table: str) -> DataFrame:
     """(table_name, i, v): every value of a table as text, tagged with its column position."""
     pairs = F.explode(F.array(*[

@@ -5,7 +5,6 @@ import decimal
 import os
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakegraph.model import INSURANCE
