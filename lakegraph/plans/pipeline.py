@@ -1,7 +1,8 @@
 """Graph loads and the end-to-end raw → bronze → silver → graph flow.
 
 The graph is kept as Spark tables in a ``TableStore``: layer ``node`` holds one table per
-label (label, id, normalised properties), layer ``edge`` one table per edge type. Every
+label (label, id, normalised properties), layer ``edge`` one table ``edges`` holding every
+edge type, partitioned by ``rel_type`` so a read of one type prunes the others. Every
 relationship rule is validated before the first graph write; a failed one-to-one gate
 stores its report and writes no node or edge table.
 """
@@ -30,8 +31,16 @@ def node_frame(df: DataFrame, label: str, key: str) -> DataFrame:
     return G.pick_one_per_key(nodes, "id", props)
 
 
-def edge_frame(tables: dict[str, DataFrame], model: Model, rule) -> DataFrame:
-    return G.fk_edges(tables, model, [rule])
+EDGES = "edges"
+
+
+def edge_frame(tables: dict[str, DataFrame], model: Model, rules) -> DataFrame:
+    """All edges of the given rules, from one plan shared by the rules."""
+    return G.fk_edges(tables, model, rules)
+
+
+def write_edges(store: TableStore, edges: DataFrame, run_id: str = "") -> None:
+    store.write("edge", EDGES, edges, run_id, "graph", partition_by=["rel_type"])
 
 
 def validate_rules(store: TableStore, tables: dict[str, DataFrame], model: Model, rules, run_id: str = "") -> DataFrame:
@@ -53,9 +62,15 @@ def build_graph(spark: SparkSession, store: TableStore, tables: dict[str, DataFr
     I.enforce_gate(report)
     done = store.completed(run_id) if skip_done else set()
     writes = ([("node", t.label, node_frame(tables[t.name], t.label, t.key)) for t in model.tables]
-              + [("edge", r.rel_type, edge_frame(tables, model, r)) for r in rules])
-    run_concurrently(lambda w: store.write(w[0], w[1], w[2], run_id, "graph"),
-                     [w for w in writes if (w[0], w[1]) not in done])
+              + [("edge", EDGES, edge_frame(tables, model, rules))])
+
+    def write(w):
+        if w[0] == "edge":
+            write_edges(store, w[2], run_id)
+        else:
+            store.write(w[0], w[1], w[2], run_id, "graph")
+
+    run_concurrently(write, [w for w in writes if (w[0], w[1]) not in done])
     return report
 
 
@@ -77,15 +92,21 @@ def upsert_graph(spark: SparkSession, store: TableStore, tables: dict[str, DataF
             return G.upsert_nodes(store.read("node", t.label), batch, "id").drop("outcome")
         return batch
 
-    def next_edges(r):
-        batch = edge_frame(tables, model, r)
-        if store.exists("edge", r.rel_type):
-            return G.merge_edges(store.read("edge", r.rel_type), batch).drop("origin")
+    def next_edges():
+        batch = edge_frame(tables, model, rules)
+        if store.exists("edge", EDGES):
+            return G.merge_edges(store.read("edge", EDGES).select(*G.EDGE_COLUMNS), batch).drop("origin")
         return batch
 
-    writes = ([("node", t.label, next_nodes(t)) for t in model.tables]
-              + [("edge", r.rel_type, next_edges(r)) for r in rules])
-    run_concurrently(lambda w: store.write(w[0], w[1], w[2], run_id, "graph"), writes)
+    writes = ([("node", t.label, next_nodes(t)) for t in model.tables] + [("edge", EDGES, next_edges())])
+
+    def write(w):
+        if w[0] == "edge":
+            write_edges(store, w[2], run_id)
+        else:
+            store.write(w[0], w[1], w[2], run_id, "graph")
+
+    run_concurrently(write, writes)
     sub = I.union_all(
         [tables[t.name].agg(F.count_if(F.col(t.key).isNotNull()).cast("bigint").alias("submitted"))
          .select(F.lit("node").alias("kind"), F.lit(t.name).alias("name"), "submitted") for t in model.tables]
@@ -93,15 +114,27 @@ def upsert_graph(spark: SparkSession, store: TableStore, tables: dict[str, DataF
     stored = I.union_all(
         [store.read("node", t.label).agg(F.count(F.lit(1)).cast("bigint").alias("stored"))
          .select(F.lit("node").alias("kind"), F.lit(t.name).alias("name"), "stored") for t in model.tables]
-        + [store.read("edge", r.rel_type).agg(F.count(F.lit(1)).cast("bigint").alias("stored"))
-           .select(F.lit("edge").alias("kind"), F.lit(r.rel_type).alias("name"), "stored") for r in rules])
+        + [edge_counts(store, rules).select(F.lit("edge").alias("kind"), F.col("rel_type").alias("name"),
+                                            F.col("rows").alias("stored"))])
     return sub.join(stored, ["kind", "name"]).select("kind", "name", "submitted", "stored")
 
 
+def edge_counts(store: TableStore, rules) -> DataFrame:
+    """Stored edges per type, listing every rule's type (zero when it has none)."""
+    spark = store.spark
+    types = spark.createDataFrame([(r.rel_type,) for r in rules], "rel_type string")
+    if not store.exists("edge", EDGES):
+        return types.select("rel_type", F.lit(0).cast("bigint").alias("rows"))
+    counts = store.read("edge", EDGES).groupBy("rel_type").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    return types.join(counts, "rel_type", "left").select("rel_type", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"))
+
+
 def stored_graph_tables(store: TableStore, model: Model = INSURANCE, rules=None) -> dict[str, DataFrame]:
-    rules = model.relationships if rules is None else rules
-    return ({f"node:{t.label}": store.read("node", t.label) for t in model.tables if store.exists("node", t.label)}
-            | {f"edge:{r.rel_type}": store.read("edge", r.rel_type) for r in rules if store.exists("edge", r.rel_type)})
+    """Stored node tables by label and the stored edge table."""
+    out = {f"node:{t.label}": store.read("node", t.label) for t in model.tables if store.exists("node", t.label)}
+    if store.exists("edge", EDGES):
+        out[f"edge:{EDGES}"] = store.read("edge", EDGES)
+    return out
 
 
 class PipelineError(RuntimeError):
@@ -190,8 +223,10 @@ def stored_table_rows(store: TableStore, names: list[str], model: Model = INSURA
         if frames:
             parts.append(L.row_counts(frames).select(F.lit(layer).alias("layer"), F.col("table_name").alias("name"),
                                                      F.col("row_count").alias("rows")))
-    for key, df in stored_graph_tables(store, model, rules).items():
-        layer, name = key.split(":", 1)
-        parts.append(df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
-            F.lit(layer).alias("layer"), F.lit(name).alias("name"), "rows"))
+    for t in model.tables:
+        if store.exists("node", t.label):
+            parts.append(store.read("node", t.label).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+                F.lit("node").alias("layer"), F.lit(t.label).alias("name"), "rows"))
+    if store.exists("edge", EDGES):
+        parts.append(edge_counts(store, rules).select(F.lit("edge").alias("layer"), F.col("rel_type").alias("name"), "rows"))
     return I.union_all(parts)

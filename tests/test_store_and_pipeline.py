@@ -94,3 +94,17 @@ def test_restart_after_a_stop_reaches_the_uninterrupted_state(spark, scratch, sm
     assert got == expected
     writes = [c for c in final.commits() if c.op == "replace" and c.layer == "bronze" and c.name == "party"]
     assert len(writes) == 1
+
+
+def test_graph_upsert_rerun_changes_nothing(spark, scratch, small_sources):
+    store = TableStore(spark, os.path.join(scratch, "graph"))
+    tables = {t: spark.read.parquet(os.path.join(small_sources, f"{t}.parquet")) for t in INSURANCE.table_names}
+    rules = INSURANCE.one_to_many()
+    first = sorted(tuple(r) for r in P.upsert_graph(spark, store, tables, INSURANCE, rules).collect())
+    nodes_before = store.read("node", "Party").collect()
+    second = sorted(tuple(r) for r in P.upsert_graph(spark, store, tables, INSURANCE, rules).collect())
+    assert first == second
+    assert sorted(store.read("node", "Party").collect()) == sorted(nodes_before)
+    edges = store.read("edge", P.EDGES)
+    assert edges.count() == edges.distinct().count()
+    assert sorted(r.rel_type for r in edges.select("rel_type").distinct().collect()) == sorted(r.rel_type for r in rules)
