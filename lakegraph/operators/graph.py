@@ -239,8 +239,10 @@ def upsert_nodes(previous: DataFrame, batch: DataFrame, key: str = "id", order_b
     new = winners.join(prev_ids, key, "left").select(
         *[F.col(c) for c in batch.columns],
         F.when(F.col("_prev").isNull(), F.lit("inserted")).otherwise(F.lit("replaced")).alias("outcome"))
-    kept = previous.join(winners.select(key), key, "left_anti").withColumn("outcome", F.lit("kept"))
-    return kept.unionByName(new, allowMissingColumns=True)
+    kept = (previous.join(winners.select(key), key, "left_anti").select(*previous.columns)
+            .withColumn("outcome", F.lit("kept")))
+    order = list(batch.columns) + [c for c in previous.columns if c not in batch.columns] + ["outcome"]
+    return kept.unionByName(new, allowMissingColumns=True).select(*order)
 
 
 def merge_edges(previous: DataFrame, batch: DataFrame, keys: list[str] | None = None) -> DataFrame:
