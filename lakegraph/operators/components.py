@@ -1,10 +1,10 @@
 """Connected components and reachability over edge tables, as iterative Spark joins.
 
-Components use min-label propagation: every node starts with its own id as label, and
-each round a node takes the smallest label among itself and its neighbours, until no
-label changes. Each round is a join and a grouped ``min`` (hot nodes fold map-side).
-Lineage is cut every few rounds with a reliable ``checkpoint()`` into the session's
-``spark.checkpoint.dir``, so a lost executor recomputes at most a few rounds.
+Components alternate two star operations until the edges form one star per component, each
+around the component's smallest node. The number of rounds grows with the logarithm of the
+graph's size, so long chains need few. Every round is written to the session's shared
+checkpoint folder: nothing stays cached, a lost executor recomputes one step at most, and
+each join starts from plain exchanges, so adaptive execution splits a hub's neighbours.
 """
 
 from __future__ import annotations
@@ -12,70 +12,78 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegraph.sources.store import shared_root
+from lakegraph.sources.store import materialize
 
 
-def _cut(df: DataFrame, i: int, every: int) -> DataFrame:
-    """Persist a round's result; every ``every`` rounds cut its lineage with a reliable checkpoint."""
-    if i % every == 0:
-        shared_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df.persist()
+def _star(edges: DataFrame, large: bool) -> DataFrame:
+    """One star operation over edges (v, p) with p < v.
 
+    Large: every node passes its smallest neighbour to its larger neighbours. Small: every
+    node links itself and its smaller neighbours to the smallest of them.
+    """
+    if large:
+        near = edges.select(F.col("v").alias("u"), F.col("p").alias("w")).unionByName(
+            edges.select(F.col("p").alias("u"), F.col("v").alias("w")))
+    else:
+        near = edges.select(F.col("v").alias("u"), F.col("p").alias("w"))
+    least = materialize(near.groupBy("u").agg(F.min("w").alias("m"))
+                        .select("u", F.least("u", "m").alias("m")), "component-minima")
+    moved = near.join(least, "u")
+    if large:
+        out = moved.where("w > u").select(F.col("w").alias("v"), F.col("m").alias("p"))
+    else:
+        out = moved.select(F.col("w").alias("v"), F.col("m").alias("p")).unionByName(
+            least.select(F.col("u").alias("v"), F.col("m").alias("p")))
+    return materialize(out.where("p < v").distinct(), "component-edges")
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 3) -> DataFrame:
-    """Weakly connected components.
 
-    nodes: column ``node`` (string); edges: ``src``, ``dst`` (direction ignored).
-    Returns ``node``, ``component`` (the smallest node id in its component).
+def _state(edges: DataFrame) -> tuple:
+    """Row count and an order-free checksum of an edge table."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("v", "p").cast("decimal(38,0)"))).first())
+
 
-    Each round every node takes the smallest label among its own and its neighbours',
-    then jumps to its label's label. Labels are always nodes of the same component and
-    only decrease, and the smallest node keeps its own id, so the fixed point labels
-    every node with its component's smallest node; the jumps halve label chains, so the
-    rounds grow with the logarithm of the diameter rather than the diameter.
+def component_stars(edges: DataFrame) -> DataFrame:
+    """``node``, ``component`` for every node that is not the smallest of its component.
+
+    edges: ``src``, ``dst`` of one orderable type; direction, repeats and loops don't matter.
     """
-    und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-           .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-           .where(F.col("a") != F.col("b")).distinct())
-    und = _cut(und, 0, 1)
-    labels = _cut(nodes.select("node").distinct().withColumn("component", F.col("node")), 0, 1)
-    for i in range(1, max_rounds + 1):
-        offered = und.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), F.col("component").alias("offer"))
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        step = (labels.join(best, "node", "left")
-                .select("node", "component", F.least("component", F.coalesce("offer", "component")).alias("hop")))
-        hops = step.select(F.col("node").alias("hop"), F.col("hop").alias("jump"))
-        nxt = step.join(hops, "hop", "left").select(
-            "node", F.least("hop", F.coalesce("jump", "hop")).alias("new"), "component")
-        nxt = nxt.select("node", F.col("new").alias("component"), (F.col("new") < F.col("component")).alias("_changed"))
-        nxt = _cut(nxt, i, checkpoint_every)
-        done = nxt.where(F.col("_changed")).isEmpty()
-        labels.unpersist()
-        labels = nxt.drop("_changed")
-        if done:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
-def reachable(sources: DataFrame, edges: DataFrame, max_depth: int = 50, checkpoint_every: int = 3) -> DataFrame:
+    e = materialize(edges.where("src <> dst").select(F.greatest("src", "dst").alias("v"),
+                                                     F.least("src", "dst").alias("p")).distinct(), "component-edges")
+    state = _state(e)
+    while state[0]:
+        e = _star(_star(e, large=True), large=False)
+        before, state = state, _state(e)
+        if state == before:
+            break
+    return e.select(F.col("v").alias("node"), F.col("p").alias("component"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Weakly connected components.
+
+    nodes: column ``node``; edges: ``src``, ``dst`` (direction ignored). Returns ``node``,
+    ``component`` (the smallest node id in its component), one row per distinct node.
+    """
+    return (nodes.select("node").distinct().join(component_stars(edges), "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
+
+
+def reachable(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Nodes reachable from each source along directed edges, at any depth (semi-naive expansion).
 
     sources: ``origin``; edges: ``src``, ``dst``. Returns distinct (origin, node), the origin
     itself excluded unless a cycle returns to it. Each round joins only the newly reached
-    pairs to the edges and removes pairs already seen.
+    pairs to the edges and removes pairs already seen; it ends when no new pair appears.
     """
-    e = _cut(edges.select("src", "dst").distinct(), 0, 1)
+    e = materialize(edges.select("src", "dst").distinct(), "reach-edges")
     frontier = sources.select("origin", F.col("origin").alias("node")).distinct()
-    seen = None
-    for depth in range(1, max_depth + 1):
+    seen, depth = None, 0
+    while True:
         step = frontier.join(e, frontier.node == e.src).select("origin", F.col("dst").alias("node")).distinct()
-        new = step if seen is None else step.join(seen, ["origin", "node"], "left_anti")
-        new = _cut(new, depth, checkpoint_every)
-        if new.isEmpty():
-            return seen if seen is not None else new
-        seen = new if seen is None else _cut(seen.unionByName(new), depth, checkpoint_every)
-        frontier = new
-    raise RuntimeError(f"reachability did not converge in {max_depth} steps")
+        frontier = materialize(step if seen is None else step.join(seen, ["origin", "node"], "left_anti"), "reach-step")
+        if frontier.isEmpty():
+            return frontier if seen is None else seen
+        seen = frontier if seen is None else seen.unionByName(frontier)
+        depth += 1
+        if depth % 8 == 0:  # one table again instead of a union of many
+            seen = materialize(seen, "reach-seen")

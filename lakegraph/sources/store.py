@@ -15,6 +15,7 @@ under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+import re
 import threading
 import time
 import uuid
@@ -31,16 +32,18 @@ COMMIT_SCHEMA = (
 
 
 def shared_root(spark: SparkSession, *parts: str) -> str:
-    """A folder on the cluster's shared checkpoint storage.
+    """A folder on the cluster's shared checkpoint storage, from ``spark.checkpoint.dir``.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset does it name
-    one under the session's warehouse folder (also shared storage) and set it.
+    Where the setting is absent, a local session uses a folder under its warehouse; any
+    other session gets an error, because that default lies on one machine's own disk.
     """
     base = spark.sparkContext.getCheckpointDir()
     if not base:
         conf = spark.sparkContext.getConf()
         base = conf.get("spark.checkpoint.dir", None)
         if not base:
+            if not re.match(r"local(\[|$)", spark.sparkContext.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             base = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir() or base
@@ -52,6 +55,17 @@ def new_run_root(spark: SparkSession, job: str) -> str:
     return shared_root(spark, "lakegraph", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate result once to shared storage and read it back.
+
+    The result no longer depends on its lineage, survives lost executors, and joins of it
+    start from plain exchanges, which adaptive execution can split at hot keys.
+    """
+    path = new_run_root(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Commit:
     seq: int
