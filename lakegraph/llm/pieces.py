@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
@@ -25,13 +27,14 @@ from pyspark.sql import functions as F
 from lakegraph.llm.batches import add_columns
 
 SPACE = "▁"
+NONE = float("-inf")
 PART = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
 class PieceCoder:
     """Encoder and decoder of one BPE model with byte fallback, identity normalisation and a leading space."""
 
-    def __init__(self, model: bytes, remembered: int = 200_000):
+    def __init__(self, model: bytes, remembered: int = 400_000):
         vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = vocabulary.get_piece_size()
         special = {i for i in range(size) if vocabulary.is_control(i) or vocabulary.is_unknown(i)}
@@ -39,8 +42,9 @@ class PieceCoder:
         names = [vocabulary.id_to_piece(i) for i in range(size)]
         self.ids = {names[i]: i for i in range(size) if i not in special | raw}
         self.score = {p: vocabulary.get_score(i) for p, i in self.ids.items()}
-        if any(SPACE in p.lstrip(SPACE) for p in self.ids) or {c for p in self.ids for c in p} - self.ids.keys():
+        if any(SPACE in p.lstrip(SPACE) for p in self.ids) or {*"".join(self.ids)} - self.ids.keys():
             raise ValueError("the model has tokens with inner spaces or characters without a token of their own")
+        self.characters = {p for p in self.ids if len(p) == 1}
         self.byte_ids = {int(names[i][3:5], 16): i for i in raw}
         self.end = vocabulary.eos_id()
         text = [b"" if vocabulary.is_control(i) else " ⁇ ".encode() if vocabulary.is_unknown(i)
@@ -58,19 +62,23 @@ class PieceCoder:
 
     def merged(self, text: str) -> list[str]:
         """Plain byte-pair merging of a short string: the best-scored pair first, the left one of equals."""
-        out = list(text)
-        while len(out) > 1:
-            score, at = max((self.score.get(out[i] + out[i + 1], -np.inf), -i) for i in range(len(out) - 1))
-            if score == -np.inf:
-                break
-            out[-at:2 - at] = [out[-at] + out[1 - at]]
+        out, score = list(text), self.score.get
+        scores = [score(a + b, NONE) for a, b in zip(out, out[1:])]
+        while scores and (best := max(scores)) > NONE:
+            at = scores.index(best)
+            out[at:at + 2] = [out[at] + out[at + 1]]
+            del scores[at]
+            if at < len(scores):
+                scores[at] = score(out[at] + out[at + 1], NONE)
+            if at:
+                scores[at - 1] = score(out[at - 1] + out[at], NONE)
         return out
 
     def compatible(self, before: str, token: str) -> bool:
         """Whether merging the joined characters gives just these two tokens again."""
         key = (before, token)
         if (known := self.pairs.get(key)) is None:
-            if len(self.pairs) >= 5 * self.remembered:
+            if len(self.pairs) >= 3 * self.remembered:
                 self.pairs.clear()
             known = self.pairs[key] = self.merged(before + token) == [t for t in key if t]
         return known
@@ -99,15 +107,11 @@ class PieceCoder:
         return out
 
     def _part(self, part: str) -> bytes:
-        ids, run = [], ""
-        for c in [*part, ""]:
-            if c and c in self.ids:
-                run += c
-                continue
-            ids += [self.ids[t] for t in self.tokens(run)]
-            ids += [self.byte_ids[b] for b in c.encode("utf-8")]
-            run = ""
-        return np.array(ids, np.int32).tobytes()
+        ids = []
+        for known, run in groupby(part, self.characters.__contains__):
+            run = "".join(run)
+            ids += [self.ids[t] for t in self.tokens(run)] if known else [self.byte_ids[b] for b in run.encode("utf-8")]
+        return array("i", ids).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a text with the end id; null counts as empty."""
