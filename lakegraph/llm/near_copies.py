@@ -7,9 +7,11 @@ signatures that differ in at most 19 places have a chunk with at most one differ
 enumerates that difference: each chunk gives one key per place left out. Pairs farther apart are
 usually found too; at a similarity of 0.75 about one pair in a million shares no key.
 
-Only components are wanted, so a key's documents are first compared with its smallest document
-alone, not with each other. Keys whose documents then still lie in different components go through
-a second join of just the pairs between them. Every link is confirmed on the whole sets.
+Only components are wanted, so a key's documents are first compared with one of them alone, its
+pivot, and not with each other. Keys of one group fall to a few different pivots, which joins most
+of it at once. Documents of keys that still span several components then meet only where they share
+one of their rarest shingles, as similar sets must: a passage that thousands of documents share
+makes no pairs. Every link is confirmed on the whole sets.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakegraph.llm.batches import add_columns
@@ -138,6 +140,39 @@ def _key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["key", "doc_id"])
 
 
+def _between_parts(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Members (``key``, ``node``) with their component as ``part``, of keys that span several components."""
+    placed = materialize(members.select("key", "node").join(parts, "node", "left")
+                         .select("key", "node", F.coalesce("component", "node").alias("part")), "near-parts")
+    apart = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return materialize(placed.join(apart.select("key"), "key"), "near-members")
+
+
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = WordHashes()
+    for batch in batches:
+        for start in range(0, batch.num_rows, 200):
+            part = batch.slice(start, 200)
+            sets = [shingles(t.as_py(), hashes).view(np.int64) for t in part.column(2)]
+            sizes = [len(s) for s in sets]
+            yield pa.RecordBatch.from_arrays([*[pa.array(np.repeat(c.to_numpy(), sizes)) for c in part.columns[:2]],
+                                              pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(sets))],
+                                             ["node", "part", "n", "print"])
+
+
+def _rarest(texts: DataFrame, percent: int) -> DataFrame:
+    """(``node``, ``part``, ``print``): of each document the rarest shingles, one of which any similar set shares.
+
+    Shingles without a second use come first in the order and can't match, so only their number counts.
+    """
+    rows = texts.select("node", "part", "text").mapInArrow(_shingle_rows, "node long, part long, n long, print long")
+    uses = materialize(rows.groupBy("print").agg(F.count("*").alias("uses")).where("uses > 1"), "near-uses")
+    of = Window.partitionBy("node")
+    place = F.col("n") - F.count("*").over(of) + F.row_number().over(of.orderBy("uses", "print"))
+    return (rows.join(uses, "print").withColumn("place", place)
+            .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).select("node", "part", "print"))
+
+
 def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` for every row of documents (``doc_id``, ``text``).
 
@@ -156,23 +191,20 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
                         .select("doc_id", "n_shingles", "places"), "near-heads")
 
     spread = heads.select("doc_id", "places").mapInArrow(_key_rows, "key long, doc_id long")
-    shared = materialize(spread.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z"))
-                         .where("a < z").select("key", "a"), "near-keys")
-    members = materialize(spread.join(shared, "key").select("key", "a", F.col("doc_id").alias("b")), "near-members")
-    texts = materialize(docs.join(members.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi"), "near-texts")
-
-    first = materialize(_confirmed(_near(members.where("a <> b").select("a", "b"), heads, percent), texts, percent), "near-links")
-    parts = component_stars(first.selectExpr("a AS src", "b AS dst"))
-    placed = materialize(members.select("key", F.col("b").alias("node")).join(parts, "node", "left")
-                         .select("key", "node", F.coalesce("component", "node").alias("part")), "near-parts")
-    apart = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    loose = materialize(placed.join(apart, "key"), "near-loose")
-    left, right = [loose.select("key", F.col("node").alias(n), F.col("part").alias(f"part_{n}")) for n in "ab"]
-    cross = left.join(right, "key").where("part_a <> part_b AND a < b").select("a", "b")
-    second = _confirmed(_near(cross, heads, percent), texts, percent)
-
-    links = equal.unionByName(parts.selectExpr("component AS src", "node AS dst")).unionByName(
-        second.selectExpr("a AS src", "b AS dst"))
+    shared = materialize(spread.groupBy("key").count().where("count > 1").select("key"), "near-keys")
+    loose = materialize(spread.join(shared, "key").select("key", F.col("doc_id").alias("node"), F.col("doc_id").alias("part")),
+                        "near-members")
+    texts = materialize(docs.join(loose.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), "near-texts")
+    chosen = F.min_by("node", F.xxhash64("node", F.pmod("key", F.lit(4))))
+    pivots = materialize(loose.groupBy("key").agg(chosen.alias("pivot")), "near-pivots")
+    pairs = loose.join(pivots, "key").where("node <> pivot").selectExpr("least(node, pivot) AS a", "greatest(node, pivot) AS b")
+    found = materialize(_confirmed(_near(pairs, heads, percent), texts, percent), "near-links")
+    links = equal.unionByName(found.selectExpr("a AS src", "b AS dst"))
+    parts = _between_parts(loose, component_stars(links)).select("node", "part").distinct()
+    rare = materialize(_rarest(texts.join(parts, F.col("doc_id") == F.col("node")), percent), "near-rare")
+    left, right = [rare.select("print", F.col("node").alias(n), F.col("part").alias(f"part_{n}")) for n in "ab"]
+    cross = left.join(right, "print").where("part_a <> part_b AND a < b").select("a", "b")
+    links = links.unionByName(_confirmed(_near(cross, heads, percent), texts, percent).selectExpr("a AS src", "b AS dst"))
     groups = component_stars(links)
     component = F.coalesce("component", "doc_id")
     return (signs.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
