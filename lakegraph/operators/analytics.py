@@ -85,7 +85,7 @@ def claim_payment_balance(claims: DataFrame, payments: DataFrame) -> DataFrame:
     per_payment = payments.where(F.col("claim_sk").isNotNull() & F.col("payment_sk").isNotNull()).groupBy(
         "claim_sk", "payment_sk").agg(
         F.max("payment_amt").alias("amt"),
-        F.max((norm_code("payment_status_cd") == "VOID").cast("int")).alias("void"))
+        F.max(F.coalesce((norm_code("payment_status_cd") == "VOID").cast("int"), F.lit(0))).alias("void"))
     paid = per_payment.where(F.col("void") == 0).groupBy("claim_sk").agg(
         F.sum("amt").alias("paid"), F.count(F.lit(1)).cast("bigint").alias("payments"))
     j = settle.join(paid, "claim_sk", "left")
@@ -178,10 +178,11 @@ def repeat_callers(calls: DataFrame, within_seconds: int = WEEK_SECONDS) -> Data
                        F.lit(False).alias("target"))
     w = Window.partitionBy("customer_sk", "b").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
     prev = F.max(F.struct("t", "route_call_sk", "start")).over(w)
-    x = targets.unionByName(offered).withColumn("prev", prev).where(F.col("target") & F.col("prev").isNotNull())
+    x = targets.unionByName(offered).withColumn("prev", prev).where(
+        F.col("target") & (F.col("t") - F.col("prev.t") <= within_seconds * 1_000_000))
     gap = whole_seconds_between("start", F.col("prev.start"))
     return x.select("route_call_sk", "customer_sk", F.col("prev.route_call_sk").alias("prev_route_call_sk"),
-                    gap.alias("gap_sec")).where(F.col("gap_sec") <= within_seconds)
+                    gap.alias("gap_sec"))
 
 
 def top_callers(calls: DataFrame, n: int = 20) -> DataFrame:
@@ -270,7 +271,7 @@ def request_resolution(requests: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("requests"),
         F.count_if(F.col("closed").isNull()).cast("bigint").alias("open"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hrs)").cast("int").alias("median_hrs"),
-        (F.count_if(F.col("hrs") <= 48) / F.count("hrs")).cast("double").alias("within_48h"))
+        F.try_divide(F.count_if(F.col("hrs") <= 48), F.count("hrs")).cast("double").alias("within_48h"))
 
 
 # ---------------------------------------------------------------- near-duplicate names

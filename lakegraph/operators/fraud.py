@@ -67,8 +67,8 @@ def claim_features(claims: DataFrame, policies: DataFrame, payments: DataFrame)
         ((F.col("loss") < F.col("start")) | (F.col("loss") > F.col("end"))).cast("double").alias("outside_period"),
         (F.col("party_sk") != F.col("policy_party")).cast("double").alias("party_differs"),
         F.col("bad_fields").cast("double").alias("bad_fields"), "premium",
-        (F.col("claimed") / F.col("premium")).alias("claimed_to_premium"),
-        (F.col("approved") / F.col("claimed")).alias("approved_ratio"),
+        F.try_divide("claimed", "premium").alias("claimed_to_premium"),
+        F.try_divide("approved", "claimed").alias("approved_ratio"),
         F.coalesce(F.col("payments").cast("double"), F.lit(0.0)).alias("payments"),
         F.coalesce("paid", F.lit(0.0)).alias("paid"),
         F.coalesce(F.col("void_payments").cast("double"), F.lit(0.0)).alias("void_payments"),

@@ -39,9 +39,10 @@ def default_sources(source_dir: str, model: Model = INSURANCE) -> list[Source]:
 
 
 def read_raw(spark: SparkSession, src: Source, model: Model = INSURANCE) -> DataFrame:
+    """A source as delivered: CSV values stay text, so bronze keeps what no type could hold."""
     if src.fmt == "csv":
         spec = model.table(src.table) if src.table in model.table_names else None
-        return read_csv(spark, src.location, spec)
+        return read_csv(spark, src.location, spec, as_text=True)
     return spark.read.format(src.fmt).load(src.location)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from lakegraph.functions import norm_code
 from lakegraph.model import INSURANCE, Model
 from lakegraph.operators import quality as Q
 from lakegraph.operators.integrity import parent_keys, union_all
-from lakegraph.sources.store import TableStore, new_run_root
+from lakegraph.sources.store import TableStore, log_store, new_run_root
 from lakegraph.sources.tables import read_source, read_sources
 
 CLAIM_TEXT_COLUMNS = ("loss_dt", "reported_dt", "closed_dt", "claimed_amt", "approved_amt", "settlement_amt")
@@ -66,13 +67,15 @@ def foreign_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, source_dir: str, approved: dict[str, set[str]] | None = None,
                  model: Model = INSURANCE) -> DataFrame:
-    """Columns and types of each table as read, compared with its registered schema."""
+    """Columns and types of each table as read, compared with its registered schema; the report is stored."""
     approved = approved or {}
     rows = []
     for t in model.tables:
         actual = read_source(spark, source_dir, t.name).schema
         rows += Q.schema_drift(actual, t.schema, t.name, approved.get(t.name, set()))
-    return spark.createDataFrame(rows, Q.DRIFT_SCHEMA)
+    logs, run_id = log_store(spark), uuid.uuid4().hex
+    logs.append("ops", "schema_drift", spark.createDataFrame(rows, Q.DRIFT_SCHEMA).withColumn("run_id", F.lit(run_id)), run_id)
+    return logs.read("ops", "schema_drift").where(F.col("run_id") == run_id).drop("run_id")
 
 
 def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -210,9 +213,11 @@ def claim_dispositions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def claim_dq_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One log row per quality-rule violation on the claim extract, as appended to the DQ log."""
-    p = promote_claims(spark, source_dir)
-    return p.dq_log().select(F.col("row_key").cast("bigint").alias("claim_sk"), "rule_id", "severity",
+    """One row per quality-rule violation on the claim extract, kept in the DQ log with those of earlier runs."""
+    p, run_id = promote_claims(spark, source_dir), uuid.uuid4().hex
+    logs = log_store(spark)
+    logs.append("ops", "dq_log", p.dq_log().withColumn("run_id", F.lit(run_id)), run_id)
+    return logs.read("ops", "dq_log").where(F.col("run_id") == run_id).select(F.col("row_key").cast("bigint").alias("claim_sk"), "rule_id", "severity",
                              "column_name", "value")
 
 
@@ -251,8 +256,12 @@ def reconcile_claim_rows(spark: SparkSession, source_dir: str, store: TableStore
         z("flagged").alias("flagged"), z("rejected").alias("rejected"), z("quarantined").alias("quarantined"),
         (z("accepted") + z("flagged")).alias("rows_written"), (z("rejected") + z("quarantined")).alias("rows_rejected"))
     result = result.withColumn("balanced", F.col("rows_read") == F.col("rows_written") + F.col("rows_rejected"))
-    p.store.append("ops", "reconciliation", result)
-    stored = p.store.read("ops", "reconciliation")
+    p.store.write("ops", "reconciliation", result)
+    stored, run_id = p.store.read("ops", "reconciliation"), uuid.uuid4().hex
+    log_store(spark).append("ops", "dq_log", stored.select(
+        "table_name", F.lit(None).cast("string").alias("row_key"), F.lit("ROW_BALANCE").alias("rule_id"),
+        F.when(F.col("balanced"), "info").otherwise("error").alias("severity"), F.lit(None).cast("string").alias("column_name"),
+        F.to_json(F.struct("*")).alias("value"), F.lit(run_id).alias("run_id")), run_id)
     if stored.where(~F.col("balanced")).limit(1).count():
         raise ReconciliationError("fact_claim promotion does not reconcile")
     return stored
@@ -276,8 +285,12 @@ def reconcile_claim_duplicates(spark: SparkSession, source_dir: str) -> DataFram
     names = ["expected_removed", "removed", "silver_repeated_keys"]
     out = _one_row([expected, removed, repeated], names).select(
         F.lit("fact_claim").alias("table_name"), *[_z(c).alias(c) for c in names])
-    return out.withColumn("balanced", (F.col("expected_removed") == F.col("removed"))
-                          & (F.col("silver_repeated_keys") == 0))
+    p.store.write("ops", "duplicate_reconciliation", out.withColumn(
+        "balanced", (F.col("expected_removed") == F.col("removed")) & (F.col("silver_repeated_keys") == 0)))
+    stored = p.store.read("ops", "duplicate_reconciliation")
+    if not stored.where(~F.col("balanced")).isEmpty():
+        raise ReconciliationError("the duplicate rows removed from fact_claim do not reconcile")
+    return stored
 
 
 def reconcile_claim_nulls(spark: SparkSession, source_dir: str) -> DataFrame:

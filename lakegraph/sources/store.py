@@ -195,3 +195,8 @@ def run_concurrently(fn: Callable, items: Iterable, max_workers: int = 8) -> lis
         return [fn(x) for x in items]
     with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
         return list(pool.map(fn, items))
+
+
+def log_store(spark: SparkSession) -> TableStore:
+    """The store of logs that outlive a run; every row in it carries its run id."""
+    return TableStore(spark, shared_root(spark, "lakegraph", "logs"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from lakegraph.model import INSURANCE, Model, TableSpec
 
@@ -38,6 +39,7 @@ def read_csv(
     multiline: bool = False,
     check_header: bool = True,
     options: dict[str, str] | None = None,
+    as_text: bool = False,
 ) -> DataFrame:
     """Scan a folder of header CSV files.
 
@@ -45,7 +47,8 @@ def read_csv(
     never an error) and every file's header is checked against the declared names, so files
     with reordered columns cannot silently misalign. Without a spec, types are inferred
     (an extra pass over the data). ``multiline`` allows quoted newlines but stops Spark
-    from splitting a file, so it is off by default. ``options`` passes source-specific
+    from splitting a file, so it is off by default. ``as_text`` keeps every declared column
+    as the text that was delivered. ``options`` passes source-specific
     settings such as ``nullValue`` or ``timestampNTZFormat``.
     """
     reader = (
@@ -57,4 +60,5 @@ def read_csv(
     )
     if spec is None:
         return reader.option("inferSchema", True).csv(path)
-    return reader.option("enforceSchema", not check_header).schema(spec.schema).csv(path)
+    schema = T.StructType([T.StructField(f.name, T.StringType()) for f in spec.schema]) if as_text else spec.schema
+    return reader.option("enforceSchema", not check_header).schema(schema).csv(path)

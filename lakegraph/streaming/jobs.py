@@ -2,9 +2,9 @@
 
 Sources are file streams over a landing folder or glob, read with the table's declared
 schema, one file per micro-batch, in file order. Sinks are ``foreachBatch`` writers into
-a ``TableStore``: every batch's output is committed under the stream's name and the batch
-id, and a batch replayed after a restart (Spark re-runs the last uncommitted batch) is
-recognised and skipped, so each batch's rows are committed exactly once. Progress lives
+a ``TableStore``: every table write of a batch is committed under the stream's name and the
+batch id. A batch replayed after a restart (Spark re-runs the last uncommitted batch) repeats
+only the writes that are missing, so a stop between two of them neither loses nor doubles rows. Progress lives
 in the query's checkpoint folder on shared storage. Results include late rows: no
 watermark drops anything, so state is kept for all keys.
 """
@@ -40,20 +40,27 @@ def file_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
 
 
 class BatchSink:
-    """Exactly-once batch commits into a store, keyed by stream name and batch id."""
+    """Exactly-once table writes into a store, keyed by stream name, batch id and table."""
 
     def __init__(self, store: TableStore, stream: str):
         self.store = store
         self.stream = stream
 
+    def _committed(self, batch_id: int, layer: str, name: str) -> bool:
+        return any((c.run_id, c.stage, c.layer, c.name) == (self.stream, f"batch-{batch_id}", layer, name)
+                   for c in self.store.commits())
+
     def done(self, batch_id: int) -> bool:
-        return any(c.run_id == self.stream and c.stage == f"batch-{batch_id}" for c in self.store.commits())
+        """Whether every write of the batch was committed."""
+        return self._committed(batch_id, "_stages", f"{self.stream}-batch-{batch_id}")
 
     def append(self, layer: str, name: str, df: DataFrame, batch_id: int) -> None:
-        self.store.append(layer, name, df, self.stream, f"batch-{batch_id}")
+        if not self._committed(batch_id, layer, name):
+            self.store.append(layer, name, df, self.stream, f"batch-{batch_id}")
 
     def replace(self, layer: str, name: str, df: DataFrame, batch_id: int) -> None:
-        self.store.write(layer, name, df, self.stream, f"batch-{batch_id}")
+        if not self._committed(batch_id, layer, name):
+            self.store.write(layer, name, df, self.stream, f"batch-{batch_id}")
 
     def finish(self, batch_id: int) -> None:
         self.store.mark(f"{self.stream}-batch-{batch_id}", self.stream, f"batch-{batch_id}")
@@ -95,15 +102,18 @@ def ingest_to_bronze(spark: SparkSession, path: str, store: TableStore, checkpoi
     sink = BatchSink(store, f"bronze_{table}")
 
     def body(df: DataFrame, batch_id: int) -> None:
-        files = [r._file for r in df.select("_file").distinct().collect()]
+        files = [r._file for r in df.distinct().collect()]
         bad = [f for f in files if spark.read.parquet(f).schema.simpleString() != declared.simpleString()]
-        good = df.where(~F.col("_file").isin(bad)) if bad else df
-        sink.append("bronze", table, _data(good), batch_id)
+        # Reading the good files by path keeps a column of another type from failing the whole batch.
+        good = spark.read.schema(declared).parquet(*[f for f in files if f not in bad]) if len(bad) < len(files) else (
+            spark.createDataFrame([], declared))
+        sink.append("bronze", table, good, batch_id)
         if bad:
             rejected = spark.createDataFrame([(f, batch_id) for f in bad], "file string, batch_id long")
             sink.append("ops", f"{table}_rejected_files", rejected, batch_id)
 
-    run_until_caught_up(file_stream(spark, path, table), _idempotent(sink, body), checkpoint)
+    # The stream itself only names the files, so it reads no column that might have another type.
+    run_until_caught_up(file_stream(spark, path, table).select("_file"), _idempotent(sink, body), checkpoint)
 
 
 def stream_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

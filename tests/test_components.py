@@ -34,8 +34,9 @@ def test_long_chain_hub_and_random_graph_match_union_find_and_leave_nothing_cach
     loose = [(2000 + rng.randrange(300), 2000 + rng.randrange(300)) for _ in range(180)]
     nodes = [*range(0, 203), *range(1000, 1402), *range(2000, 2300)]
     edges = chain + hub + loose + [(5, 5), (7, 6)]
+    cached = spark.sparkContext._jsc.sc().getPersistentRDDs().size()
     assert _run(spark, nodes, edges) == _expected(nodes, edges)
-    assert spark.sparkContext._jsc.sc().getPersistentRDDs().isEmpty()
+    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == cached
 
 
 def test_no_edges_leave_every_node_alone(spark):
