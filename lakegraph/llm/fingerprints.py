@@ -26,20 +26,28 @@ SPOTS = ("a an and are as at be been but by for from had has have he her his in
          "como con del el en lo los las más no o para pero por se si sin su y").split()
 
 
-def signatures(text: Column, chain: int = 2) -> Column:
-    """Sorted distinct 64-bit signatures of a text: each spot word with the next ``chain`` content words.
+def _one_of(words: list[str]) -> str:
+    """A pattern for any of the words that looks at each first letter once."""
+    by_letter: dict[str, set[str]] = {}
+    for w in words:
+        by_letter.setdefault(w[0], set()).add(w[1:])
+    return "|".join(f"{c}(?:{'|'.join(sorted(rest, reverse=True))})" for c, rest in sorted(by_letter.items()))
 
-    The text's start counts as a spot, so every text with a word has a signature; a text of signs
-    only has one of its own, and null and empty texts have none.
-    """
+
+def _glued_words(text: Column) -> Column:
+    """Content words of a text, each with the spot words before it glued on; null for an empty text."""
     plain = F.concat(F.lit("^ "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " ")))
     # Glue each spot word to the word after it; the rest of the text is then content words.
-    marked = F.regexp_replace(plain, rf"(?<![^ ])(\^|{'|'.join(sorted(set(SPOTS)))}) (?=[^ ])", "$1_")
+    marked = F.regexp_replace(plain, rf"(?<![^ ])(\^|{_one_of(SPOTS)}) (?=[^ ])", "$1_")
     return F.when(F.length(text) > 0, F.split(marked, " "))
 
 
 def _chains(words: Column, text: Column, chain: int) -> Column:
-    """Signature hashes over the column of glued words."""
+    """Sorted distinct 64-bit signatures: each spot with the next ``chain`` content words.
+
+    The text's start counts as a spot, so every text with a word has a signature; a text of signs
+    only has one of its own, and null and empty texts have none.
+    """
     at = lambda w, i: F.when(F.instr(w, "_") > 0, F.xxhash64(w, *[F.get(words, i + k) for k in range(1, chain)]))
     made = F.array_sort(F.array_distinct(F.filter(F.transform(words, at), lambda h: h.isNotNull())))
     none = F.expr("CAST(array() AS array<bigint>)")
@@ -49,7 +57,7 @@ def _chains(words: Column, text: Column, chain: int) -> Column:
 def add_fingerprints(df: DataFrame, columns: dict[str, str], chain: int = 2) -> DataFrame:
     """Adds a column of signature sets for each text column, as {text column: new column}."""
     for text, name in columns.items():
-        df = df.withColumn(f"_{name}", signatures(F.col(text), chain))
+        df = df.withColumn(f"_{name}", _glued_words(F.col(text)))
     return df.select("*", *[_chains(F.col(f"_{n}"), F.col(t), chain).alias(n) for t, n in columns.items()]).drop(
         *[f"_{n}" for n in columns.values()])
 
@@ -107,8 +115,8 @@ def _range_of(key: Column, cuts: list, low: int = 0) -> Column:
             .otherwise(_range_of(key, cuts[:half], low)))
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """Adds ``next_text``: the text of the document next in descending order of ``doc_id``, the first after the last.
+def with_next(docs: DataFrame) -> DataFrame:
+    """Adds ``next``: the columns but ``doc_id`` of the document next in descending order of it, the first after the last.
 
     Ids are cut at approximate quantiles into as many ranges as the session has shuffle partitions.
     Each range sorts on its own and also holds the first document of the range below, so no task
@@ -118,7 +126,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     ranges = min(1000, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shares = [i / ranges for i in range(1, ranges)] or [0.5]
     cuts = sorted(set(docs.agg(F.percentile_approx(key, shares, 10_000)).first()[0] or []))
-    ranged = docs.select("doc_id", "text", _range_of(key, cuts).alias("range"))
+    others = [c for c in docs.columns if c != "doc_id"]
+    ranged = docs.select("*", _range_of(key, cuts).alias("range"))
     tops = {r[0]: r[1] for r in ranged.groupBy("range").agg(F.max(key)).collect()}  # one row a range
     order = sorted(tops, reverse=True)
     above = {k: order[i - 1] for i, k in enumerate(order)}
@@ -126,9 +135,9 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     is_top = key == F.get(listed(tops), F.col("range"))
     at = F.when(is_top, F.array(F.col("range").cast("long"), F.get(listed(above), F.col("range")))).otherwise(
         F.array(F.col("range").cast("long")))
-    rows = ranged.select("doc_id", "text", F.posexplode(at).alias("guest", "at"))
+    rows = ranged.select(*docs.columns, F.posexplode(at).alias("guest", "at"))
     down = Window.partitionBy("at").orderBy("guest", F.desc_nulls_last("doc_id"), "text")
-    return rows.withColumn("next_text", F.lead("text").over(down)).where("guest = 0").select("doc_id", "text", "next_text")
+    return rows.withColumn("next", F.lead(F.struct(*others)).over(down)).where("guest = 0").select(*docs.columns, "next")
 
 
 def spot_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -138,11 +147,11 @@ def spot_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     cut = F.floor(F.length("text") / 3).cast("int")
-    edited = with_next_text(docs).withColumn("edited", F.concat(
-        F.substring("text", F.lit(1), F.length("text") - cut), F.substring("next_text", F.lit(1), cut)))
-    prints = add_fingerprints(edited, {"text": "own", "edited": "changed", "next_text": "following"})
+    edited = with_next(add_fingerprints(docs, {"text": "own"})).withColumn("edited", F.concat(
+        F.substring("text", F.lit(1), F.length("text") - cut), F.substring("next.text", F.lit(1), cut)))
+    prints = add_fingerprints(edited, {"edited": "changed"})
     return prints.select("doc_id", F.length("text").cast("long").alias("n_chars"),
                          F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
                          readable(F.col("own")).alias("fingerprint"), readable(F.col("changed")).alias("edited_fingerprint"),
                          likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-                         likeness(F.col("own"), F.col("following")).alias("near_next"))
+                         likeness(F.col("own"), F.col("next.own")).alias("near_next"))

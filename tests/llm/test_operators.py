@@ -109,8 +109,8 @@ def test_fingerprints_and_neighbours(docs, rows):
         assert by_text.setdefault(r.text, r.prints) == r.prints and bool(r.prints) == bool(r.text)
     near = fingerprints.similar_documents(docs.where("doc_id IS NOT NULL")).collect()
     assert {(r.a, r.b) for r in near} >= {(300, 301)} and all(r.a < r.b and r.likeness >= 0.75 for r in near)
-    following = fingerprints.with_next_text(docs.where("doc_id < 300")).orderBy(F.desc("doc_id")).collect()
-    assert [r.next_text for r in following] == [r.text for r in [*following[1:], following[0]]]
+    following = fingerprints.with_next(docs.where("doc_id < 300")).orderBy(F.desc("doc_id")).collect()
+    assert [r.next.text for r in following] == [r.text for r in [*following[1:], following[0]]]
 
 
 def test_vectors_link_by_cosine(spark):
@@ -150,7 +150,7 @@ def test_language_toxicity_and_loss_difference_learn_from_labels(spark):
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     for run in (near_copies.near_copies, repeats.without_repeats, mixing.mix_sources, licenses.scan_licenses,
-                fingerprints.with_next_text):
+                fingerprints.with_next):
         assert run(none).count() == 0
     assert near_vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     assert language.fit_languages(none.withColumn("lang", F.lit("a"))).languages == []
