@@ -54,7 +54,7 @@ class PieceCoder:
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), None) for p in self.ids}
         self.longest = ahocorasick.Automaton()
         for p in self.ids:
-            self.longest.add_word(p, len(p))
+            self.longest.add_word(p, len(p) - 1)
         self.longest.make_automaton()
         self.pairs: dict[tuple[str, str], bool] = {}
         self.parts: dict[str, bytes] = {}
@@ -85,28 +85,36 @@ class PieceCoder:
 
     def tokens(self, text: str) -> list[str]:
         """Tokens of a text whose characters all have tokens."""
-        best = [""] * len(text)
-        for end, n in self.longest.iter(text):
-            start = end - n + 1
-            if n > len(best[start]):
-                best[start] = text[start:end + 1]
-        open_at = bytearray(b"\x01") * (len(text) + 1)  # 0: no valid continuation from here
+        size = len(text)
+        reach = [0] * size  # the longest token from each position, less one; a later end is a longer one
+        for end, more in self.longest.iter(text):
+            reach[end - more] = more
+        failed = bytearray(size + 1)  # 1: no valid continuation from here
         out: list[str] = []
-        at, token = 0, best[0] if text else None
-        while at < len(text):
+        known, shorter = self.pairs.get, self.shorter
+        at, before, token = 0, "", text[:reach[0] + 1] if text else None
+        while at < size:
             if token is None:
-                open_at[at] = 0
-                token = self.shorter[back := out.pop()]
+                failed[at] = 1
+                token = shorter[back := out.pop()]
+                before = out[-1] if out else ""
                 at -= len(back)
-            elif open_at[at + len(token)] and self.compatible(out[-1] if out else "", token):
-                out.append(token)
-                at += len(token)
-                token = best[at] if at < len(text) else None
-            else:
-                token = self.shorter[token]
+                continue
+            after = at + len(token)
+            if not failed[after]:
+                if (fits := known((before, token))) is None:
+                    fits = self.compatible(before, token)
+                if fits:
+                    out.append(token)
+                    at, before = after, token
+                    token = text[at:at + reach[at] + 1] if at < size else None
+                    continue
+            token = shorter[token]
         return out
 
     def _part(self, part: str) -> bytes:
+        if self.characters.issuperset(part):
+            return array("i", map(self.ids.__getitem__, self.tokens(part))).tobytes()
         ids = []
         for known, run in groupby(part, self.characters.__contains__):
             run = "".join(run)
@@ -115,9 +123,9 @@ class PieceCoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a text with the end id; null counts as empty."""
-        found = []
+        found, known = [], self.parts.get
         for part in PART.findall(SPACE + text.replace(" ", SPACE)) if text else ():
-            if (ids := self.parts.get(part)) is None:
+            if (ids := known(part)) is None:
                 ids = self._part(part)
                 if len(part) <= 64:
                     if len(self.parts) >= self.remembered:
