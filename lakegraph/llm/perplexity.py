@@ -1,11 +1,14 @@
 """Cross-entropy difference of documents between a target and a background language model.
 
-Both models are interpolated bigram models of the same form over one shared vocabulary: the most
-frequent words of the whole corpus, and classes by length for all others. The target model counts
-documents marked as good, the background model all the others. A document's score is the mean over
-its words of the target loss minus the background loss: below zero it reads like the target.
-
-Counts cover every document. The vocabulary size bounds both models, so they fit in any task.
+Both models are of the same form over one shared vocabulary, all words of the corpus: interpolated
+bigrams between the most frequent words and classes by length, which hold all others, times the
+share of a word in its class. The target model counts documents marked as good, the background
+model all the others. A document's score is the mean over its words of the target loss minus the
+background loss: below zero it reads like the target.
+
+Counts cover every document and word. The bigram table has a fixed size and travels with the tasks.
+The shares of the other words grow with the corpus, so documents meet them in a join; the frequent
+words, which would crowd one key, never enter it.
 """
 
 from __future__ import annotations
@@ -13,10 +16,12 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegraph.llm.batches import add_columns, task_totals
+from lakegraph.sources.store import materialize
 
 CLASSES = 16
 START = 0
@@ -91,8 +96,15 @@ def losses(counts: np.ndarray, own: float = 0.7) -> np.ndarray:
     return -np.log(weight * counts / np.maximum(after, 1) + (1 - weight) * words)
 
 
-def score_documents(docs: DataFrame, vocabulary: list[str], difference: np.ndarray) -> DataFrame:
-    """Adds ``n_words``, ``loss_difference`` to documents (``text``, any others); texts without words get 0."""
+def word_key(word: str) -> int:
+    """Signed 64-bit hash of a word whose last four bits are its length class."""
+    h = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) & ~(CLASSES - 1) | min(len(word), CLASSES) - 1
+    return h - (1 << 64) if h >> 63 else h
+
+
+def class_losses(docs: DataFrame, vocabulary: list[str], difference: np.ndarray) -> DataFrame:
+    """Adds ``n_words``, ``loss`` (summed bigram difference) and ``words``, ``uses`` (keys and counts of the
+    words outside the vocabulary) to documents (``text``, any others)."""
     table = docs.sparkSession.sparkContext.broadcast(difference.astype(np.float32))
 
     def make():
@@ -100,12 +112,55 @@ def score_documents(docs: DataFrame, vocabulary: list[str], difference: np.ndarr
 
         def row(text):
             ids = number(text)
-            n = len(ids) - 1
-            return n, float(gap[ids[:-1], ids[1:]].sum(dtype=np.float64)) / n if n else 0.0
+            rare = {w: n for w, n in Counter(words_of(text)).items() if w not in number.ids}
+            return (len(ids) - 1, float(gap[ids[:-1], ids[1:]].sum(dtype=np.float64)),
+                    [word_key(w) for w in rare], list(rare.values()))
 
         return row
 
-    return add_columns(docs, "n_words long, loss_difference double", make)
+    return add_columns(docs, "n_words long, loss double, words array<long>, uses array<int>", make)
+
+
+def share_losses(rare: DataFrame, target: np.ndarray, background: np.ndarray, own: float = 0.5) -> DataFrame:
+    """``row``, ``share_loss``: summed loss difference of words within their classes.
+
+    rare: ``row``, ``target``, ``word``, ``n``; target and background: all uses of each class. Shares
+    are mixed with those of the whole corpus. A document's own uses don't count for it, so a word
+    that no other document holds makes no difference and stays out of the join.
+    """
+    good = F.when(F.col("target"), F.col("n")).otherwise(0)
+    counts = materialize(rare.groupBy("word").agg(F.sum(good).alias("good"), F.sum("n").alias("uses"), F.count("*").alias("held"))
+                         .where("held > 1").drop("held"), "model-words")
+
+    def total(of: np.ndarray):
+        sizes = F.array(*[F.lit(float(max(1, n))) for n in of])
+        return F.get(sizes, F.col("word").bitwiseAND(F.lit(CLASSES - 1)).cast("int"))
+
+    rest = (1 - own) * F.col("uses") / total(target + background)
+    in_target = own * (F.col("good") - good) / total(target) + rest
+    in_background = own * (F.col("uses") - F.col("good") - F.col("n") + good) / total(background) + rest
+    return (rare.join(counts, "word").groupBy("row")
+            .agg(F.sum(F.col("n") * (F.log(in_background) - F.log(in_target))).alias("share_loss")))
+
+
+def compare_models(docs: DataFrame, size: int = 1000) -> DataFrame:
+    """Replaces ``text`` by ``n_words``, ``loss_difference`` in documents (``text``, ``target`` boolean, any others).
+
+    Every row counts and is scored on its own, repeated ids too. Null texts and texts without words
+    get 0; a null target counts as background. ``size`` words have bigrams of their own.
+    """
+    vocabulary = shared_vocabulary(docs, size)
+    target, background = bigram_counts(docs, vocabulary)
+    others = [c for c in docs.columns if c not in ("text", "n_words", "loss_difference")]
+    kept = docs.select(F.struct(*others).alias("others"), F.coalesce("target", F.lit(False)).alias("target"), "text",
+                       F.monotonically_increasing_id().alias("row"))
+    scored = materialize(class_losses(kept, vocabulary, losses(target) - losses(background)).drop("text"), "model-losses")
+    rare = (scored.select("row", "target", F.explode(F.arrays_zip("words", "uses")).alias("w"))
+            .select("row", "target", F.col("w.words").alias("word"), F.col("w.uses").alias("n")))
+    shares = share_losses(rare, target.sum(0)[-CLASSES:], background.sum(0)[-CLASSES:])
+    mean = (F.col("loss") + F.coalesce("share_loss", F.lit(0.0))) / F.greatest("n_words", F.lit(1))
+    return (scored.select("row", "others", "n_words", "loss").join(shares, "row", "left")
+            .select("others.*", "n_words", mean.alias("loss_difference")))
 
 
 def quality_by_language_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,6 +168,4 @@ def quality_by_language_model(spark: SparkSession, source_dir: str) -> DataFrame
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
     good = (spark.read.parquet(f"{source_dir}/labels.parquet").where("quality = 1 AND doc_id IS NOT NULL")
             .select("doc_id").distinct().withColumn("target", F.lit(True)))
-    vocabulary = shared_vocabulary(docs)
-    target, background = bigram_counts(docs.join(good, "doc_id", "left"), vocabulary)
-    return score_documents(docs, vocabulary, losses(target) - losses(background)).drop("text")
+    return compare_models(docs.join(good, "doc_id", "left")).drop("target")

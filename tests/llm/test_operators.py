@@ -1,6 +1,8 @@
 """Corpus operators against brute force, exact rules or held-out accuracy, on small made-up documents."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,6 +149,37 @@ def test_language_toxicity_and_loss_difference_learn_from_labels(spark):
     assert good.sum() + rest.sum() == sum(len((r.text or "").split()) for r in docs.collect())
 
 
+def test_loss_difference_matches_plain_counts(spark, rows):
+    docs = spark.createDataFrame([(*r, r[0] % 3 == 0 if r[0] is not None else None, "kept") for r in rows],
+                                 DOCS + ", target boolean, loss string")
+    common = perplexity.shared_vocabulary(docs, 20)
+    tables = perplexity.bigram_counts(docs, common)
+    gap, number = perplexity.losses(tables[0]) - perplexity.losses(tables[1]), perplexity.Numbering(common)
+    totals, uses = [Counter(), Counter()], [Counter(), Counter()]  # background, target
+    length = lambda w: min(len(w), perplexity.CLASSES)
+    texts = [((r[1] or "").lower().split(), int(r[0] is not None and r[0] % 3 == 0)) for r in rows]
+    for words, good in texts:
+        uses[good].update(w for w in words if w not in common)
+        totals[good].update(length(w) for w in words if w not in common)
+    want = []
+    for (doc, text, *_), (words, good) in zip(rows, texts):
+        ids, own = number(text), Counter(words)
+        loss = gap[ids[:-1], ids[1:]].sum()
+        for w in words:
+            if w not in common:
+                n = length(w)
+                rest = 0.5 * (uses[0][w] + uses[1][w]) / (totals[0][n] + totals[1][n])
+                share = [0.5 * (uses[m][w] - own[w] * (m == good)) / max(1, totals[m][n]) + rest for m in (0, 1)]
+                loss += math.log(share[0]) - math.log(share[1])
+        want.append((doc or -1, len(words), loss / max(1, len(words))))
+    got = perplexity.compare_models(docs, 20)
+    assert got.columns == ["doc_id", "source", "count", "target", "loss", "n_words", "loss_difference"]
+    found = sorted((r.doc_id or -1, r.n_words, r.loss_difference) for r in got.where("loss = 'kept'").collect())
+    assert [f[:2] for f in found] == [w[:2] for w in sorted(want)]
+    assert [f[2] for f in found] == pytest.approx([w[2] for w in sorted(want)], abs=1e-5)
+    assert perplexity.compare_models(docs.limit(0)).count() == 0
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     for run in (near_copies.near_copies, repeats.without_repeats, mixing.mix_sources, licenses.scan_licenses,
