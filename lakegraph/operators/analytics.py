@@ -316,3 +316,75 @@ def near_duplicate_pairs(party: DataFrame, threshold: float = 0.5) -> DataFrame:
                          jaccard(F.col("a_sh"), F.col("b_sh")).cast("double").alias("similarity")).distinct()
     return scored.groupBy("party_bk_a", "party_bk_b").agg(F.max("similarity").alias("similarity")).where(
         F.col("similarity") >= threshold)
+
+
+# ---------------------------------------------------------------- reserving and service facts
+
+
+def _quarter_number(d: str | Column) -> Column:
+    return F.year(d) * 4 + F.quarter(d) - 1
+
+
+def development_triangle(claims: DataFrame, payments: DataFrame) -> DataFrame:
+    """Payments per accident quarter of the claims and quarters since, up to the quarter of the latest payment.
+
+    A claim belongs to the quarter of its earliest real loss date; claims without one are left
+    out. Payments count once; void ones, and those without a counted claim or a date, do not.
+    They are summed per claim and quarter before the join, so a claim with very many stays small.
+    """
+    claim = (claims.where(F.col("claim_sk").isNotNull()).groupBy("claim_sk")
+             .agg(_quarter_number(F.min(parse_date("loss_dt"))).alias("accident")).where(F.col("accident").isNotNull()))
+    paid = (payments.where(F.col("payment_sk").isNotNull()).groupBy("payment_sk")
+            .agg(F.min("claim_sk").alias("claim_sk"), _quarter_number(F.min("payment_dt")).alias("quarter"),
+                 F.coalesce(F.max("payment_amt"), F.lit(0)).alias("amount"),
+                 F.max(F.coalesce(norm_code("payment_status_cd") == "VOID", F.lit(False))).alias("void"))
+            .where("NOT void AND quarter IS NOT NULL")
+            .groupBy("claim_sk", "quarter").agg(F.sum("amount").alias("amount")))
+    cells = (claim.join(paid, "claim_sk").groupBy("accident", "quarter")
+             .agg(F.sum("amount").cast("decimal(38,2)").alias("paid")))
+    latest = cells.agg(F.max("quarter").alias("latest"))  # one row
+    dev = F.greatest(F.col("quarter") - F.col("accident"), F.lit(0)).alias("dev_quarter")
+    cells = cells.groupBy("accident", dev).agg(F.sum("paid").cast("decimal(38,2)").alias("paid"))
+    span = F.sequence(F.lit(0), F.greatest(F.col("latest") - F.col("accident"), F.lit(0)))
+    rows = (claim.groupBy("accident").agg(F.count(F.lit(1)).alias("claims"))
+            .withColumn("latest", latest.scalar()).select("accident", "claims", F.explode(span).alias("dev_quarter")))
+    so_far = Window.partitionBy("accident").orderBy("dev_quarter").rowsBetween(Window.unboundedPreceding, 0)
+    nothing = F.lit(0).cast("decimal(38,2)")
+    return (rows.join(cells, ["accident", "dev_quarter"], "left").withColumn("paid", F.coalesce("paid", nothing))
+            .select(F.make_date(F.floor(F.col("accident") / 4).cast("int"), F.col("accident") % 4 * 3 + 1, F.lit(1))
+                    .alias("accident_quarter"), "dev_quarter", "claims", "paid",
+                    F.sum("paid").over(so_far).cast("decimal(38,2)").alias("cumulative_paid")))
+
+
+def service_fact_issues(requests: DataFrame, facts: DataFrame) -> DataFrame:
+    """What is wrong with the facts that count each service request: unknown or uncounted requests, other values.
+
+    Both tables become (request, field, value) rows, folded first by value and then by request, so
+    neither a join nor a list of a request's rows is needed. Rows without a request key are left out.
+    """
+    fields = {"party": "party_sk", "policy": "policy_sk", "hours": "resolution_hrs"}
+
+    def values(df: DataFrame, known: bool, more: list[Column]) -> DataFrame:
+        entries = [F.struct(F.lit(f).alias("field"), F.col(c).cast("bigint").alias("value"), F.lit(0).alias("count"))
+                   for f, c in fields.items()]
+        return (df.where(F.col("service_request_sk").isNotNull())
+                .select("service_request_sk", F.lit(known).alias("known"), F.inline(F.array(*entries, *more))))
+
+    fact = F.struct(F.lit("fact").alias("field"), F.col("service_fact_sk").alias("value"),
+                    F.coalesce("request_count", F.lit(0)).alias("count"))
+    folded = (values(requests, True, []).unionByName(values(facts, False, [fact]))
+              .groupBy("service_request_sk", "field", "value")
+              .agg(F.max("known").alias("known"), F.max("count").alias("count")))
+    is_fact = (F.col("field") == "fact") & F.col("value").isNotNull()
+
+    def differs(field: str) -> Column:
+        here = (F.col("field") == field) & F.col("value").isNotNull()
+        return F.coalesce(F.max(here & F.col("known")) & F.max(here & ~F.col("known")), F.lit(False))
+
+    per = folded.groupBy("service_request_sk").agg(
+        F.count_if(is_fact).alias("facts"), F.sum(F.when(is_fact, F.col("count")).otherwise(0)).alias("counted"),
+        (~F.max("known")).alias("unknown_request"), *[differs(f).alias(f) for f in fields])
+    found = {"unknown_request": F.col("unknown_request"), "no_fact": F.col("facts") == 0,
+             "count": (F.col("facts") > 0) & (F.col("counted") != 1), **{f: F.col(f) for f in fields}}
+    return per.select("service_request_sk", "facts", "counted",
+                      F.array_compact(F.array(*[F.when(c, F.lit(i)) for i, c in found.items()])).alias("issues"))

@@ -113,3 +113,22 @@ def call_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     from lakegraph.operators import forecast
 
     return forecast.hourly_forecast(read_source(spark, source_dir, "route_call_details"), horizon_hours=14 * 24)
+
+
+def call_volume_forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error of the call-volume forecast per routing queue over the last two weeks, which it has not seen."""
+    from lakegraph.operators import forecast
+
+    return forecast.forecast_accuracy(read_source(spark, source_dir, "route_call_details"), holdout_hours=14 * 24)
+
+
+def claim_development_triangle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative claim payments per accident quarter and quarters since, the basis for reserving."""
+    return A.development_triangle(read_source(spark, source_dir, "fact_claim"),
+                                  read_source(spark, source_dir, "claim_payment"))
+
+
+def service_fact_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered service-request facts against the requests they count."""
+    return A.service_fact_issues(read_source(spark, source_dir, "service_request"),
+                                 read_source(spark, source_dir, "fact_service_request"))

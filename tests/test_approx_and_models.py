@@ -167,3 +167,29 @@ def test_legacy_graph_edges_name_existing_nodes(spark, data_dir):
     kinds = {(r.rel_type, r.src_label, r.dst_label) for r in edges.select("rel_type", "src_label", "dst_label").distinct().collect()}
     assert ("HANDLED", "Agent", "Call") in kinds and ("HAS_CALL_TYPE", "Call", "CallType") in kinds
     assert ("HAS_CALL_TYPE", "Recovery", "CallType") in kinds
+
+
+def test_forecast_accuracy_uses_only_earlier_calls_and_beats_the_naive_one(spark, data_dir):
+    from lakegraph.operators import forecast
+    calls = spark.read.parquet(os.path.join(data_dir, "sf0.1", "route_call_details.parquet"))
+    rows = forecast.forecast_accuracy(calls).collect()
+    assert {r.routing_queue_cd for r in rows} == {r[0] for r in calls.select("routing_queue_cd").distinct().collect()}
+    assert all(len(r.hourly_forecast) == 336 and min(r.hourly_forecast) >= 0 for r in rows)
+    assert all(r.rmse <= 0.85 * r.naive_rmse for r in rows)
+
+
+def test_forecast_accuracy_by_hand(spark):
+    """Two calls every hour for six weeks, then none but the last: made up so that every error is known."""
+    from lakegraph.operators import forecast
+    t = dt.datetime(2024, 1, 1)
+    calls = [(i, t + dt.timedelta(hours=i // 2), "A") for i in range(2 * 1008)]
+    end = t + dt.timedelta(hours=1008 + 335)
+    calls += [(9000, end, "B"), (9000, end, "C"), (9001, None, "D"), (None, end, "E")]
+    df = spark.createDataFrame(calls, "route_call_sk bigint, call_start_dtm timestamp_ntz, routing_queue_cd string")
+    got = {r.routing_queue_cd: r for r in forecast.forecast_accuracy(df).collect()}
+    assert set(got) == {"A", "B"}
+    assert got["A"].calls == 0 and got["A"].hourly_forecast == pytest.approx([2.0] * 336)
+    assert got["A"].rmse == pytest.approx(2.0) and got["A"].naive_rmse == pytest.approx(2.0)
+    assert got["B"].calls == 1 and got["B"].hourly_forecast == [0.0] * 336
+    assert got["B"].rmse == pytest.approx((1 / 336) ** 0.5)
+    assert forecast.forecast_accuracy(df.limit(0)).count() == 0
