@@ -1,9 +1,12 @@
 """Near-duplicate embeddings through spherical-cap filters.
 
 Random directions cut caps off the unit sphere; vectors with a small angle fall into common caps.
-The directions are a product code: each is a codeword for the first half of the dimensions joined
-with one for the second half. A vector's caps are then decoded from two short lists of products
-instead of one product per direction. Vectors that meet in a cap are compared exactly, in double
+The directions come from product codes: each is a codeword for the first half of the dimensions
+joined with one for the second half. A vector's caps are then decoded from two short lists of
+products instead of one product per direction. Directions of one code have codewords in common, so
+a pair shares many of its caps or none. Several codes are used therefore, each after a random
+rotation of its own, which makes their misses independent; the miss chance of one code, measured on
+random pairs, says how many it takes. Vectors that meet in a cap are compared exactly, in double
 precision. Caps get narrower as vectors grow in number, so that each holds a few unrelated ones.
 
 Equal vectors are folded first. A cap with very many vectors is split into blocks, and each pair of
@@ -14,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil, log
 from statistics import NormalDist
 
 import numpy as np
@@ -29,39 +33,76 @@ BLOCK = 1500
 
 @dataclass(frozen=True)
 class Caps:
-    """Product code of ``words`` x ``words`` directions with caps from ``height`` standard deviations on."""
+    """``codes`` product codes of ``words`` x ``words`` directions, with caps from ``height`` standard deviations on."""
 
     dimensions: int
     words: int
     height: float
+    codes: int = 1
 
     @classmethod
-    def for_size(cls, vectors: int, dimensions: int, cosine: float, shared: float = 9.0, strangers: float = 4.0) -> Caps:
-        """Caps that hold ``strangers`` unrelated vectors and are shared ``shared`` times by a pair at the cosine."""
-        share = min(0.01, strangers / max(1, vectors))
+    def for_size(cls, vectors: int, dimensions: int, cosine: float, missed: float = 0.0005, strangers: float = 32.0) -> Caps:
+        """Caps that hold ``strangers`` unrelated vectors; a pair at the cosine shares none with chance ``missed``."""
+        share = min(0.02, strangers / max(1, vectors))
         height = NormalDist().inv_cdf(1 - share)
         u = np.linspace(height, height + 6, 4000)
         weight = np.exp(-u * u / 2)
         spread = (1 - cosine * cosine) ** 0.5
         both = np.array([1 - NormalDist().cdf((height - cosine * x) / spread) for x in u])
-        return cls(dimensions, int(np.ceil((shared / (share * (both @ weight) / weight.sum())) ** 0.5)), height)
-
-    def code(self) -> list[np.ndarray]:
-        rng, half = np.random.default_rng(7), self.dimensions // 2
-        return [rng.standard_normal((n, self.words)).astype(np.float32) for n in (half, self.dimensions - half)]
+        one = cls(dimensions, ceil((2 / (share * (both @ weight) / weight.sum())) ** 0.5), height)  # a pair shares 2 on average
+        return cls(dimensions, one.words, height, ceil(log(missed) / log(one.miss_chance(cosine))))
+
+    @property
+    def room(self) -> int:
+        """Dimensions of the codes; short vectors are turned into a larger space, where caps spread evenly."""
+        return max(16, self.dimensions)
+
+    def miss_chance(self, cosine: float, pairs: int = 4000) -> float:
+        """Share of random pairs at the cosine that have no cap of one code in common."""
+        rng = np.random.default_rng(5)
+        a, b = rng.standard_normal((2, pairs, self.room))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        b -= (a * b).sum(1, keepdims=True) * a
+        b *= (1 - cosine * cosine) ** 0.5 / np.linalg.norm(b, axis=1, keepdims=True)
+        words, met = self.codewords(), 0
+        for s in range(0, pairs, 500):
+            keys = [row * self.words ** 2 + cap for row, cap in (self._caught(v[s:s + 500], words) for v in (a, cosine * a + b))]
+            met += len(np.unique(np.intersect1d(*keys) // self.words ** 2))
+        return min(max(1 - met / pairs, 1 / pairs), 1 - 1 / pairs)
+
+    def codewords(self) -> list[np.ndarray]:
+        rng, half = np.random.default_rng(7), self.room // 2
+        return [rng.standard_normal((n, self.words)).astype(np.float32) for n in (half, self.room - half)]
+
+    def rotations(self) -> np.ndarray:
+        """One random rotation per code."""
+        rng, out = np.random.default_rng(11), np.empty((self.codes, self.dimensions, self.room), np.float32)
+        for turn in out:
+            q, r = np.linalg.qr(rng.standard_normal((self.room, self.room)))
+            turn[:] = (q * np.sign(np.diag(r)))[:self.dimensions]
+        return out
 
-    def decode(self, vectors: np.ndarray, code: list[np.ndarray]) -> list[np.ndarray]:
-        """For each unit vector the numbers of all caps that hold it, ascending."""
-        half = self.dimensions // 2
-        first, second = vectors[:, :half] @ code[0], vectors[:, half:] @ code[1]
+    def _caught(self, turned: np.ndarray, words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of turned unit vectors and the caps of one code that hold them."""
+        half = self.room // 2
+        first, second = (turned[:, :half] @ words[0]).astype(np.float64), (turned[:, half:] @ words[1]).astype(np.float64)
         order = np.argsort(-second, axis=1)
-        out = []
-        for a, b, o in zip(first, second, order):
-            fits = np.searchsorted(-b[o], a - self.height, side="right")  # codewords of the second half per first one
-            i = np.repeat(np.arange(self.words), fits)
-            j = o[np.arange(len(i)) - np.repeat(np.cumsum(fits) - fits, fits)]
-            out.append(np.sort(i.astype(np.int64) * self.words + j))
-        return out
+        row, i = np.nonzero(first + second.max(1, keepdims=True) >= self.height)
+        # Rows are set apart by more than any product, so one search serves them all.
+        apart = 2 * (np.abs(first).max() + np.abs(second).max() + abs(self.height)) + 1
+        falling = -np.take_along_axis(second, order, 1) + apart * np.arange(len(second))[:, None]
+        fits = np.searchsorted(falling.ravel(), first[row, i] - self.height + apart * row, side="right") - row * self.words
+        rank = np.arange(fits.sum()) - np.repeat(np.cumsum(fits) - fits, fits)
+        row, i = np.repeat(row, fits), np.repeat(i, fits)
+        return row, i * self.words + order[row, rank]
+
+    def decode(self, vectors: np.ndarray, words: list[np.ndarray], rotations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all caps that hold each unit vector, ascending, end to end, and where each vector's begin."""
+        found = [self._caught(vectors @ turn, words) for turn in rotations]
+        row = np.concatenate([r for r, _ in found])
+        cap = np.concatenate([c + k * self.words ** 2 for k, (_, c) in enumerate(found)])
+        order = np.lexsort((cap, row))
+        return cap[order], np.searchsorted(row[order], np.arange(len(vectors) + 1))
 
 
 def _units(column: pa.Array, dimensions: int) -> np.ndarray:
@@ -69,10 +110,27 @@ def _units(column: pa.Array, dimensions: int) -> np.ndarray:
     return v / np.linalg.norm(v, axis=1, keepdims=True)
 
 
-def _linked(vectors: np.ndarray, weights: np.ndarray, caps: list, cap: int, side: np.ndarray, within: bool, cosine: float):
+def _in_common(lists: pa.Array) -> np.ndarray:
+    """Which pairs of lists have a number in common."""
+    numbers, counts = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    owner = np.repeat(np.arange(len(lists)), counts)
+    _, column, uses = np.unique(numbers, return_inverse=True, return_counts=True)
+    shared = uses > 1
+    owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    out = np.zeros((len(lists), len(lists)), bool)
+    for start in range(0, int(shared.sum()), 2048):
+        part = (column >= start) & (column < start + 2048)
+        held = np.zeros((len(lists), min(2048, int(shared.sum()) - start)), np.float32)
+        held[owner[part], column[part] - start] = 1
+        out |= held @ held.T > 0
+    return out
+
+
+def _linked(vectors: np.ndarray, weights: np.ndarray, earlier: pa.Array, side: np.ndarray, within: bool, cosine: float):
     """Of one block pair of a cap: links each vector gains here, and its smallest partner group.
 
-    A pair is counted in the first cap that it shares, so no pair counts twice.
+    A pair is counted in the first cap that it shares, so no pair counts twice; ``earlier`` lists
+    each vector's caps before this one.
     """
     near = vectors @ vectors.T >= cosine
     np.fill_diagonal(near, False)
@@ -81,15 +139,7 @@ def _linked(vectors: np.ndarray, weights: np.ndarray, caps: list, cap: int, side
     at, to = np.nonzero(near)
     if not len(at):
         return None
-    longest = max(map(len, caps))
-    held = np.full((len(caps), longest), -1, np.int64)
-    for i, c in enumerate(caps):
-        held[i, :len(c)] = c
-    first = np.zeros(len(at), bool)
-    for s in range(0, len(at), 20_000):
-        a, b = held[at[s:s + 20_000]], held[to[s:s + 20_000]]
-        common = ((a[:, :, None] == b[:, None, :]) & (a[:, :, None] >= 0)).any(2)
-        first[s:s + 20_000] = np.where(common, a, np.iinfo(np.int64).max).min(1) == cap
+    first = ~_in_common(earlier)[at, to]
     gained = np.bincount(at[first], weights[to[first]], len(vectors)).astype(np.int64)
     root = np.arange(len(vectors))
     while True:
@@ -120,24 +170,26 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     caps = Caps.for_size(n, d, cosine)
     folded = folded.where(F.size("embedding") == d)
 
+    rotations = vectors.sparkSession.sparkContext.broadcast(caps.rotations())
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = caps.code()
+        words = caps.codewords()
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                found = caps.decode(_units(part.column(0), d).astype(np.float32), code)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.list_(pa.int64()))],
-                                                 ["embedding", "head", "weight", "caps"])
+                found, begin = caps.decode(_units(part.column(0), d).astype(np.float32), words, rotations.value)
+                lists = pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(found, pa.int64()))
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], ["embedding", "head", "weight", "caps"])
 
     caught = materialize(folded.mapInArrow(decode, "embedding array<double>, head long, weight long, caps array<long>"), "vector-caps")
-    held = caught.select("*", F.explode("caps").alias("cap"))
+    held = caught.select("*", F.posexplode("caps").alias("place", "cap")).withColumn("earlier", F.expr("slice(caps, 1, place)")).drop("caps", "place")
     crowded = materialize(held.groupBy("cap").count().where(f"count > {BLOCK}")
                           .select("cap", F.ceil(F.col("count") / BLOCK).alias("blocks")), "vector-crowds")
     blocked = held.join(crowded, "cap", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     side = F.pmod(F.xxhash64("head"), F.col("blocks"))
     cells = (blocked.withColumn("side", side).select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("cap", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"),
-                     "side", "head", "weight", "caps", "embedding"))
+                     "side", "head", "weight", "earlier", "embedding"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -151,7 +203,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
                     part = rows.slice(a, b - a).combine_chunks()
                     heads = part["head"].to_numpy()
                     made = _linked(_units(part["embedding"].combine_chunks(), d), part["weight"].to_numpy(),
-                                   part["caps"].to_pylist(), cell[a, 0], part["side"].to_numpy(), cell[a, 1] == cell[a, 2], cosine)
+                                   part["earlier"].combine_chunks(), part["side"].to_numpy(), cell[a, 1] == cell[a, 2], cosine)
                     if made:
                         out += [(h, g, heads[r]) for h, g, r in zip(heads, *made) if g or h != heads[r]]
             return pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], pa.int64()) for i in range(3)], ["head", "links", "root"])

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,6 +129,31 @@ def test_vectors_link_by_cosine(spark):
     assert all(links[61 + i] == (0, 61 + i) for i in range(5))
 
 
+@pytest.mark.parametrize("size", [600, 10_000, 1_000_000])
+def test_pairs_at_the_cosine_share_a_cap(size):
+    rng = np.random.default_rng(size)
+    a, b = rng.standard_normal((2, 3000, 64)) * np.repeat([3.0, 1.0], 32)  # most energy in one half
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    caps = near_vectors.Caps.for_size(size, 64, 0.95)
+    words, rotations = caps.codewords(), caps.rotations()
+    (x, i), (y, j) = (caps.decode(v.astype(np.float32), words, rotations) for v in (a, 0.951 * a + (1 - 0.951 ** 2) ** 0.5 * b))
+    met = sum(bool(np.intersect1d(x[i[k]:i[k + 1]], y[j[k]:j[k + 1]]).size) for k in range(3000))
+    assert met >= 0.997 * 3000
+
+
+def test_separate_pairs_are_linked(spark):
+    rng = np.random.default_rng(3)
+    a, b = rng.standard_normal((2, 2000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b *= (1 - 0.955 ** 2) ** 0.5 / np.linalg.norm(b, axis=1, keepdims=True)
+    vectors = [*enumerate(a.tolist()), *enumerate((0.955 * a + b).tolist(), 2000)]
+    got = near_vectors.link_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>")).collect()
+    assert sum((r.n_links, r.component_id) == (1, r.vec_id % 2000) for r in got) >= 0.997 * 4000
+
+
 def test_language_toxicity_and_loss_difference_learn_from_labels(spark):
     # Two made-up languages with their own letters, and an invented insult in a third of the texts.
     rng = random.Random(8)
