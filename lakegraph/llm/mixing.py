@@ -1,10 +1,10 @@
 """Mix document sources to target weights by entropy balancing.
 
 Every source gets a target number of words. Entropy balancing then looks for document rates
-that stay as close as possible to 1 (in relative entropy) while each source meets its target
-words and keeps its mean document length. The dual of that problem is convex with two
-multipliers per source, and its solution tilts the rates exponentially:
-``rate = exp(alpha + beta * length)``. Newton's method solves the dual; an iteration is one
+between 0 and the largest number of copies that stay as close as possible to 1 (in relative
+entropy) while each source meets its target words. The dual of that problem is concave with one
+multiplier per source, and its solution tilts the rates exponentially by length:
+``rate = min(cap, exp(beta * length))``. Newton's method solves the dual; an iteration is one
 grouped aggregate over (source, size) counts, whose cost doesn't depend on how many documents
 share a size. The rates are then rounded into whole copies, so that the words of each source
 come within about one document of its target.
@@ -58,35 +58,38 @@ def capped_targets(sources: DataFrame, weights: tuple[float, ...] = (1, 2, 3), c
                     F.coalesce(F.least("most", F.col("weight") * F.col("free")), "most").alias("target")))
 
 
-def balanced_rates(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-7) -> DataFrame:
-    """``source``, ``alpha``, ``beta``, ``mean``: multipliers of the tilted rate exp(alpha + beta * size / mean).
+def balanced_rates(cells: DataFrame, targets: DataFrame, cap: float = 3, tolerance: float = 1e-7) -> DataFrame:
+    """``source``, ``beta``, ``mean``: multiplier of the tilted rate min(cap, exp(beta * size / mean)).
 
-    cells: ``source``, ``size``, ``n`` (documents). Each round sums the tilted counts of every
-    source and solves its 2 x 2 Newton system; where all documents have one length, only alpha
-    moves. Rounds start from one rate for all documents of a source and end when every source
-    meets its words and document count within ``tolerance``.
+    cells: ``source``, ``size``, ``n`` (documents). Each round sums the tilted words of every source
+    and takes a Newton step on their logarithm. The multiplier lies between 0 and the one at which
+    even the shortest document has the rate target / source size; steps that leave what is known of
+    this range, or follow one that didn't halve the miss, go to its middle instead. Rounds end when
+    every source meets its words within ``tolerance``.
     """
     moments = cells.where("size > 0").groupBy("source").agg(
-        F.sum("n").cast("double").alias("docs"), (F.sum(F.col("size") * F.col("n")) / F.sum("n")).alias("mean"))
+        F.sum(F.col("size") * F.col("n")).alias("words"), (F.sum(F.col("size") * F.col("n")) / F.sum("n")).alias("mean"),
+        F.min("size").alias("shortest"))
     state = materialize(_per_source(moments, targets).selectExpr(
-        "source", "docs", "mean", "target / mean AS want", "ln(target / mean / docs) AS alpha", "0D AS beta"), "mix-state")
+        "source", "mean", "target / mean AS want", "ln(target / words) AS flat", "ln(target / words) * mean / shortest AS far",
+        f"target >= words * {cap}D * (1 - 1e-12D) AS full").selectExpr(
+        "source", "mean", "want", "if(full, far, flat) AS beta", "least(0D, far) AS low", "greatest(0D, far) AS high",
+        "double('inf') AS miss"), "mix-state")
     while True:
         tilted = _per_source(cells.where("size > 0"), state).selectExpr(
-            "source", "size / mean AS z", "n * exp(alpha + beta * size / mean) AS w")
-        sums = tilted.groupBy("source").agg(F.sum("w").alias("s0"), F.sum(F.expr("w * z")).alias("s1"),
-                                            F.sum(F.expr("w * z * z")).alias("s2"))
-        # The document count that keeps the mean length is want itself, as z averages 1.
-        newton = _per_source(state, sums).selectExpr(
-            "*", "want - s0 AS g0", "want - s1 AS g1", "s0 * s2 - s1 * s1 AS det").selectExpr(
-            "*", "det > 1e-9 * s0 * s2 AS full", "greatest(abs(g0), abs(g1)) / want AS miss").selectExpr(
-            "source", "docs", "mean", "want", "miss",
-            "alpha + greatest(-1D, least(1D, if(full, (s2 * g0 - s1 * g1) / det, g0 / s0))) AS alpha",
-            "beta + if(full, greatest(-1D, least(1D, (s0 * g1 - s1 * g0) / det)), 0D) AS beta")
-        stepped = materialize(newton, "mix-state")
+            "source", "size / mean AS z", f"n * size / mean * least({cap}D, exp(beta * size / mean)) AS w",
+            f"exp(beta * size / mean) < {cap}D AS free")
+        sums = tilted.groupBy("source").agg(F.sum("w").alias("got"), F.sum(F.expr("if(free, w * z, 0D)")).alias("slope"))
+        stepped = materialize(_per_source(state, sums).selectExpr(
+            "source", "mean", "want", "beta", "miss AS before", "abs(got / want - 1) AS miss",
+            "if(got < want, beta, low) AS low", "if(got > want, beta, high) AS high",
+            "beta + ln(want / nullif(got, 0D)) * got / nullif(slope, 0D) AS step").selectExpr(
+            "source", "mean", "want", f"CASE WHEN miss <= {tolerance}D THEN beta WHEN step > low AND step < high "
+            "AND miss <= before / 2 THEN step ELSE (low + high) / 2 END AS beta", "low", "high", "miss"), "mix-state")
         miss = stepped.agg(F.max("miss")).first()[0]
-        state = stepped.drop("miss")
+        state = stepped
         if miss is None or miss <= tolerance:
-            return state.select("source", "alpha", "beta", "mean")
+            return state.select("source", "beta", "mean")
 
 
 def copies_per_cell(cells: DataFrame, rates: DataFrame, targets: DataFrame, cap: int = 3) -> DataFrame:
@@ -97,7 +100,7 @@ def copies_per_cell(cells: DataFrame, rates: DataFrame, targets: DataFrame, cap:
     """
     down = Window.partitionBy("source").orderBy(F.desc("size"))
     wanted = _per_source(cells.where("size > 0"), rates).withColumn(
-        "sum", F.sum(F.expr(f"n * least({cap}D, exp(alpha + beta * size / mean))")).over(down))
+        "sum", F.sum(F.expr(f"n * least({cap}D, exp(beta * size / mean))")).over(down))
     out = wanted.withColumn("copies", F.floor(F.col("sum") + 0.5)
                             - F.coalesce(F.floor(F.lag("sum").over(down) + 0.5), F.lit(0)))
     out = _per_source(out.selectExpr("source", "size", "n", f"least(copies, {cap} * n) AS copies"),
@@ -134,7 +137,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap: in
     cells = fine.groupBy("source", "size").agg(F.sum("n").alias("n"))
     targets = materialize(capped_targets(cells.groupBy("source").agg(
         F.sum(F.col("size") * F.col("n")).alias("source_size")), weights, cap), "mix-targets")
-    copies = copies_per_cell(cells, balanced_rates(cells, targets), targets, cap)
+    copies = copies_per_cell(cells, balanced_rates(cells, targets, cap), targets, cap)
     # Deal each size's copies over its splits in proportion to their documents.
     along = Window.partitionBy("source", "size").orderBy("_split")
     within = fine.groupBy("source", "size", F.pmod("part", F.lit(splits)).alias("_split")).agg(F.sum("n").alias("m"))

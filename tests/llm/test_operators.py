@@ -98,6 +98,22 @@ def test_mix_meets_targets_within_a_document_and_repeats_itself(docs, rows):
     assert abs(sum(t for _, t in sums.values()) - sum(r.size for r in got)) < 1
 
 
+def test_mix_tilts_rates_by_length(spark):
+    sizes = {"a": [2, 5, 50] * 200, "b": [4, 20, 90] * 300, "c": [3, 30] * 50}
+    docs = spark.createDataFrame([(s, "w " * n) for s, all_sizes in sizes.items() for n in all_sizes], "source string, text string")
+    got = mixing.mix_sources(docs).groupBy("source", "size").agg(F.sum("copies").alias("copies"), F.first("target").alias("target")).collect()
+    for source, all_sizes in sizes.items():
+        target = next(r.target for r in got if r.source == source)
+        low, high = -10.0, 10.0
+        for _ in range(100):
+            beta = (low + high) / 2
+            words = sum(n * min(3, math.exp(beta * n)) for n in all_sizes)
+            low, high = (beta, high) if words < target else (low, beta)
+        for r in got:
+            if r.source == source:
+                assert abs(r.copies - all_sizes.count(r.size) * min(3, math.exp(beta * r.size))) <= 3, (r, beta)
+
+
 def test_licence_places_and_labels(spark):
     texts = ["Under the MIT License. under the mit-license", "Apache License, Version 2.0", "CC BY-NC", "mit under the license", None, ""]
     got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
