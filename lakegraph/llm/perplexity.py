@@ -1,14 +1,14 @@
 """Cross-entropy difference of documents between a target and a background language model.
 
-Both models are of the same form over one shared vocabulary, all words of the corpus: interpolated
-bigrams between the most frequent words and classes by length, which hold all others, times the
-share of a word in its class. The target model counts documents marked as good, the background
-model all the others. A document's score is the mean over its words of the target loss minus the
-background loss: below zero it reads like the target.
-
-Counts cover every document and word. The bigram table has a fixed size and travels with the tasks.
-The shares of the other words grow with the corpus, so documents meet them in a join; the frequent
-words, which would crowd one key, never enter it.
+Both models are of the same form over one shared vocabulary, all words of the corpus: bigrams of
+all words, interpolated with bigrams between the most frequent words and classes by length, which
+hold all others, times the share of a word in its class. The target model counts documents marked
+as good, the background model all the others. A document's score is the mean over its words of the
+target loss minus the background loss: below zero it reads like the target.
+
+Counts cover every document, word and pair of words. The table of frequent words and classes has a
+fixed size and travels with the tasks. Counts of the other words and their pairs grow with the
+corpus, so documents meet them in a join; what would crowd one key is in the table and never enters it.
 """
 
 from __future__ import annotations
@@ -96,51 +96,78 @@ def losses(counts: np.ndarray, own: float = 0.7) -> np.ndarray:
     return -np.log(weight * counts / np.maximum(after, 1) + (1 - weight) * words)
 
 
-def word_key(word: str) -> int:
-    """Signed 64-bit hash of a word whose last four bits are its length class."""
-    h = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) & ~(CLASSES - 1) | min(len(word), CLASSES) - 1
-    return h - (1 << 64) if h >> 63 else h
+def token_keys(words: list[str]) -> np.ndarray:
+    """64-bit hashes of the start of a text and its words."""
+    seen = {w: xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")) for w in {"", *words}}
+    return np.array([seen[w] for w in ("", *words)], np.uint64)
 
 
-def class_losses(docs: DataFrame, vocabulary: list[str], difference: np.ndarray) -> DataFrame:
-    """Adds ``n_words``, ``loss`` (summed bigram difference) and ``words``, ``uses`` (keys and counts of the
-    words outside the vocabulary) to documents (``text``, any others)."""
-    table = docs.sparkSession.sparkContext.broadcast(difference.astype(np.float32))
+def pair_keys(keys: np.ndarray) -> np.ndarray:
+    """Hashes of each token together with the one before it."""
+    return (keys[:-1] ^ (keys[:-1] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + keys[1:]
 
+
+def rare_uses(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """``row``, ``target``, ``key``, ``n``: uses of each word outside the vocabulary and of each pair with one."""
     def make():
-        number, gap = Numbering(vocabulary), table.value
+        number = Numbering(vocabulary)
 
         def row(text):
-            ids = number(text)
-            rare = {w: n for w, n in Counter(words_of(text)).items() if w not in number.ids}
-            return (len(ids) - 1, float(gap[ids[:-1], ids[1:]].sum(dtype=np.float64)),
-                    [word_key(w) for w in rare], list(rare.values()))
+            rare, keys = number(text) >= number.size - CLASSES, token_keys(words_of(text))
+            found, uses = np.unique(np.concatenate([keys[rare], pair_keys(keys)[rare[:-1] | rare[1:]]]), return_counts=True)
+            return found.view(np.int64), uses
 
         return row
 
-    return add_columns(docs, "n_words long, loss double, words array<long>, uses array<int>", make)
+    listed = add_columns(docs.select("row", "target", "text"), "keys array<long>, uses array<int>", make).drop("text")
+    return (listed.select("row", "target", F.explode(F.arrays_zip("keys", "uses")).alias("k"))
+            .select("row", "target", F.col("k.keys").alias("key"), F.col("k.uses").alias("n")))
 
 
-def share_losses(rare: DataFrame, target: np.ndarray, background: np.ndarray, own: float = 0.5) -> DataFrame:
-    """``row``, ``share_loss``: summed loss difference of words within their classes.
+class Comparison:
+    """Summed loss difference of a text, given the counts of its rare words and pairs.
 
-    rare: ``row``, ``target``, ``word``, ``n``; target and background: all uses of each class. Shares
-    are mixed with those of the whole corpus. A document's own uses don't count for it, so a word
-    that no other document holds makes no difference and stays out of the join.
+    A document's own uses don't count for it, so a word or pair that no other document holds makes
+    no difference. Both models trust the pairs after a word to the same degree, by its uses in the
+    corpus: else the smaller model would seem to expect what neither has seen.
     """
-    good = F.when(F.col("target"), F.col("n")).otherwise(0)
-    counts = materialize(rare.groupBy("word").agg(F.sum(good).alias("good"), F.sum("n").alias("uses"), F.count("*").alias("held"))
-                         .where("held > 1").drop("held"), "model-words")
-
-    def total(of: np.ndarray):
-        sizes = F.array(*[F.lit(float(max(1, n))) for n in of])
-        return F.get(sizes, F.col("word").bitwiseAND(F.lit(CLASSES - 1)).cast("int"))
 
-    rest = (1 - own) * F.col("uses") / total(target + background)
-    in_target = own * (F.col("good") - good) / total(target) + rest
-    in_background = own * (F.col("uses") - F.col("good") - F.col("n") + good) / total(background) + rest
-    return (rare.join(counts, "word").groupBy("row")
-            .agg(F.sum(F.col("n") * (F.log(in_background) - F.log(in_target))).alias("share_loss")))
+    def __init__(self, vocabulary: list[str], target: np.ndarray, background: np.ndarray):
+        self.number = Numbering(vocabulary)
+        self.losses = [losses(m).astype(np.float32) for m in (target, background)]
+        self.after = np.stack([target.sum(1), background.sum(1)])
+        self.totals = np.stack([target.sum(0), background.sum(0)])
+
+    def __call__(self, text: str | None, target: bool, held: np.ndarray, good: np.ndarray, uses: np.ndarray) -> tuple[int, float]:
+        ids, keys = self.number(text), token_keys(words_of(text))
+        before, word = ids[:-1], ids[1:]
+        rare = ids >= self.number.size - CLASSES
+        chance = np.stack([np.exp(-m[before, word].astype(np.float64)) for m in self.losses])
+        own_side = np.array([[target], [not target]])
+        order = np.argsort(held)
+        held, counts = held[order], np.stack([good, uses - good])[:, order]
+
+        def elsewhere(of):
+            """Uses in other documents of each model, and in all documents."""
+            _, at, own = np.unique(of, return_inverse=True, return_counts=True)
+            place = np.minimum(np.searchsorted(held, of), max(0, len(held) - 1))
+            known = held[place] == of if len(held) else np.zeros(len(of), bool)
+            every = np.where(known, counts[:, place], 0) if len(held) else np.zeros((2, len(of)))
+            return np.where(known, every - own[at] * own_side, 0), every.sum(0)
+
+        others, every = elsewhere(keys.view(np.int64))
+        shares = 0.5 * others / np.maximum(1, self.totals[:, ids]) + 0.5 * every / np.maximum(1, self.totals[:, ids].sum(0))
+        chance *= np.where(rare & (every > 0), shares, 1)[:, 1:]
+        pairs, _ = elsewhere(pair_keys(keys).view(np.int64))
+        own = np.bincount(before, minlength=self.number.size)[before]
+        first = np.where(rare[:-1], others[:, :-1], self.after[:, before] - own * own_side)
+        seen = (rare[:-1] | rare[1:]) & (pairs.sum(0) > 0)
+        pairs, first, backed = pairs[:, seen], first[:, seen], chance[:, seen]
+        pooled = pairs.sum(0) / first.sum(0)
+        follows = 0.5 * np.where(first > 0, pairs / np.maximum(1, first), pooled) + 0.5 * pooled
+        trust = 0.7 * first.sum(0) / (first.sum(0) + 5)
+        chance[:, seen] = trust * follows + (1 - trust) * backed
+        return len(word), float((np.log(chance[1]) - np.log(chance[0])).sum())
 
 
 def compare_models(docs: DataFrame, size: int = 1000) -> DataFrame:
@@ -152,15 +179,27 @@ def compare_models(docs: DataFrame, size: int = 1000) -> DataFrame:
     vocabulary = shared_vocabulary(docs, size)
     target, background = bigram_counts(docs, vocabulary)
     others = [c for c in docs.columns if c not in ("text", "n_words", "loss_difference")]
-    kept = docs.select(F.struct(*others).alias("others"), F.coalesce("target", F.lit(False)).alias("target"), "text",
-                       F.monotonically_increasing_id().alias("row"))
-    scored = materialize(class_losses(kept, vocabulary, losses(target) - losses(background)).drop("text"), "model-losses")
-    rare = (scored.select("row", "target", F.explode(F.arrays_zip("words", "uses")).alias("w"))
-            .select("row", "target", F.col("w.words").alias("word"), F.col("w.uses").alias("n")))
-    shares = share_losses(rare, target.sum(0)[-CLASSES:], background.sum(0)[-CLASSES:])
-    mean = (F.col("loss") + F.coalesce("share_loss", F.lit(0.0))) / F.greatest("n_words", F.lit(1))
-    return (scored.select("row", "others", "n_words", "loss").join(shares, "row", "left")
-            .select("others.*", "n_words", mean.alias("loss_difference")))
+    kept = materialize(docs.select(F.struct(*others).alias("others"), F.coalesce("target", F.lit(False)).alias("target"), "text",
+                                   F.monotonically_increasing_id().alias("row")), "model-documents")
+    rare = materialize(rare_uses(kept, vocabulary), "model-uses")
+    counts = (rare.groupBy("key").agg(F.sum(F.when(F.col("target"), F.col("n")).otherwise(0)).alias("good"),
+                                      F.sum("n").alias("uses"), F.count("*").alias("held")).where("held > 1").drop("held"))
+    met = (rare.select("row", "key").join(counts, "key").groupBy("row")
+           .agg(F.collect_list(F.struct("key", "good", "uses")).alias("met")))
+    tables = docs.sparkSession.sparkContext.broadcast((target, background))
+
+    def make():
+        compare = Comparison(vocabulary, *tables.value)
+
+        def row(read):
+            n, loss = compare(read["text"], read["target"], *[np.array(read[c] or [], np.int64) for c in ("key", "good", "uses")])
+            return n, loss / max(1, n)
+
+        return row
+
+    read = F.struct("text", "target", *[F.col(f"met.{c}").alias(c) for c in ("key", "good", "uses")]).alias("read")
+    return (add_columns(kept.join(met, "row", "left").select("others", read), "n_words long, loss_difference double", make, "read")
+            .select("others.*", "n_words", "loss_difference"))
 
 
 def quality_by_language_model(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -196,23 +196,35 @@ def test_loss_difference_matches_plain_counts(spark, rows):
                                  DOCS + ", target boolean, loss string")
     common = perplexity.shared_vocabulary(docs, 20)
     tables = perplexity.bigram_counts(docs, common)
-    gap, number = perplexity.losses(tables[0]) - perplexity.losses(tables[1]), perplexity.Numbering(common)
-    totals, uses = [Counter(), Counter()], [Counter(), Counter()]  # background, target
+    lost, number = [perplexity.losses(tables[1]), perplexity.losses(tables[0])], perplexity.Numbering(common)
+    totals, uses, pairs = [Counter(), Counter()], [Counter(), Counter()], [Counter(), Counter()]  # background, target
     length = lambda w: min(len(w), perplexity.CLASSES)
     texts = [((r[1] or "").lower().split(), int(r[0] is not None and r[0] % 3 == 0)) for r in rows]
     for words, good in texts:
         uses[good].update(w for w in words if w not in common)
         totals[good].update(length(w) for w in words if w not in common)
+        pairs[good].update(zip([None, *words], words))
+    follows = [Counter(), Counter()]
+    for m in (0, 1):
+        for (u, _), n in pairs[m].items():
+            follows[m][u] += n
     want = []
     for (doc, text, *_), (words, good) in zip(rows, texts):
-        ids, own = number(text), Counter(words)
-        loss = gap[ids[:-1], ids[1:]].sum()
-        for w in words:
-            if w not in common:
+        ids, own, own_pairs, loss = number(text), Counter(words), Counter(zip([None, *words], words)), 0
+        own_first = Counter([None, *words[:-1]])
+        for k, (u, w) in enumerate(zip([None, *words], words)):
+            chance = [math.exp(-lost[m][ids[k], ids[k + 1]]) for m in (0, 1)]
+            if w not in common and uses[0][w] + uses[1][w] > own[w]:
                 n = length(w)
                 rest = 0.5 * (uses[0][w] + uses[1][w]) / (totals[0][n] + totals[1][n])
-                share = [0.5 * (uses[m][w] - own[w] * (m == good)) / max(1, totals[m][n]) + rest for m in (0, 1)]
-                loss += math.log(share[0]) - math.log(share[1])
+                chance = [chance[m] * (0.5 * (uses[m][w] - own[w] * (m == good)) / max(1, totals[m][n]) + rest) for m in (0, 1)]
+            both = [pairs[m][u, w] - own_pairs[u, w] * (m == good) for m in (0, 1)]
+            if sum(both) and (w not in common or u not in (None, *common)):
+                first = [follows[m][u] - own_first[u] * (m == good) if u in (None, *common)
+                         else uses[m][u] - own[u] * (m == good) for m in (0, 1)]
+                pooled, trust = sum(both) / sum(first), 0.7 * sum(first) / (sum(first) + 5)
+                chance = [trust * 0.5 * ((both[m] / first[m] if first[m] else pooled) + pooled) + (1 - trust) * chance[m] for m in (0, 1)]
+            loss += math.log(chance[0]) - math.log(chance[1])
         want.append((doc or -1, len(words), loss / max(1, len(words))))
     got = perplexity.compare_models(docs, 20)
     assert got.columns == ["doc_id", "source", "count", "target", "loss", "n_words", "loss_difference"]
@@ -222,6 +234,13 @@ def test_loss_difference_matches_plain_counts(spark, rows):
     assert perplexity.compare_models(docs.limit(0)).count() == 0
 
 
+def test_order_of_rare_words_tells_target_from_background(spark):
+    # Made-up words of one length; the target has them in one order, the background in the other.
+    rows = [(i, "common " * 9 + ("zebra quilt" if i % 2 else "quilt zebra"), i % 2 == 1) for i in range(40)]
+    got = perplexity.compare_models(spark.createDataFrame(rows, "doc_id long, text string, target boolean"), 1).collect()
+    assert all((r.loss_difference < -0.01) if r.target else (r.loss_difference > 0.01) for r in got)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     for run in (near_copies.near_copies, repeats.without_repeats, mixing.mix_sources, licenses.scan_licenses,
