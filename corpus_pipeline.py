@@ -21,8 +21,14 @@ from lakegraph.sources.store import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose likeliest language gets less than half the probability."""
-    judged = identify_languages(docs, fit_languages(docs))
+    """Drop documents without letters and those whose likeliest language gets less than half the probability.
+
+    Where no document names a language to learn from, all with letters stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(docs, model)
     return judged.where("lang_pred <> 'und' AND score >= 0.5").select(*docs.columns)
 
 

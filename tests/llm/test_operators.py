@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakegraph.llm import fingerprints, language, licenses, mixing, near_copies, near_vectors, perplexity, repeats, toxicity
 
 DOCS = "doc_id long, text string, source string, count long"
@@ -191,6 +192,11 @@ def test_language_toxicity_and_loss_difference_learn_from_labels(spark):
     assert good.sum() + rest.sum() == sum(len((r.text or "").split()) for r in docs.collect())
 
 
+def test_documents_stay_where_no_language_is_named(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
 def test_loss_difference_matches_plain_counts(spark, rows):
     docs = spark.createDataFrame([(*r, r[0] % 3 == 0 if r[0] is not None else None, "kept") for r in rows],
                                  DOCS + ", target boolean, loss string")
