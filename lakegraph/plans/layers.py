@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakegraph.model import INSURANCE, Model
 from lakegraph.operators.integrity import union_all
 from lakegraph.sources.store import TableStore, run_concurrently
-from lakegraph.sources.tables import read_csv, source_path
+from lakegraph.sources.tables import EXACT_CSV, read_csv, source_path
 
 STATUS_SCHEMA = ("table_name string, status string, rows_written bigint, error string, "
                  "start_time timestamp_ntz, end_time timestamp_ntz")
@@ -42,7 +42,7 @@ def read_raw(spark: SparkSession, src: Source, model: Model = INSURANCE) -> Data
     """A source as delivered: CSV values stay text, so bronze keeps what no type could hold."""
     if src.fmt == "csv":
         spec = model.table(src.table) if src.table in model.table_names else None
-        return read_csv(spark, src.location, spec, as_text=True)
+        return read_csv(spark, src.location, spec, multiline=True, options=EXACT_CSV, as_text=True)
     return spark.read.format(src.fmt).load(src.location)
 
 

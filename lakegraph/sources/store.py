@@ -87,6 +87,7 @@ class TableStore:
         self._commits_dir = os.path.join(root, "_commits")
         self._log: list[Commit] | None = None
         self._lock = threading.Lock()
+        self._made: set[str] = set()
 
     # -- commit log
 
@@ -159,6 +160,7 @@ class TableStore:
         w = df.write.format(self.fmt).mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
+        self._made.add(path)
         w.save(path)
         self._commit(layer, name, "replace", path, run_id, stage)
         return path
@@ -166,6 +168,7 @@ class TableStore:
     def append(self, layer: str, name: str, df: DataFrame, run_id: str = "", stage: str = "") -> str:
         """Append rows to an append-only table (logs, audit); each append is all-or-nothing."""
         path = os.path.join(self.root, layer, name, f"a-{uuid.uuid4().hex}")
+        self._made.add(path)
         df.write.format(self.fmt).mode("errorifexists").save(path)
         self._commit(layer, name, "append", path, run_id, stage)
         return path
@@ -175,6 +178,25 @@ class TableStore:
         if self.exists(layer, name):
             self._commit(layer, name, "drop", "", run_id, "")
 
+    def remove_old_versions(self, layer: str | None = None) -> list[str]:
+        """Delete the files of table versions that no reader resolves any more.
+
+        Only versions that this store object wrote are deleted. Returns the paths of all other old
+        versions, which whoever keeps the storage has to remove.
+        """
+        commits = self.commits()
+        live = {p for paths in self._state(commits).values() for p in paths}
+        old = {c.path for c in commits if c.path and c.path not in live and layer in (None, c.layer)}
+        left = []
+        for path in sorted(old):
+            target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            files = target.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            if path in self._made:
+                files.delete(target, True)
+            elif files.exists(target):
+                left.append(path)
+        return left
+
     def mark(self, marker: str, run_id: str, stage: str) -> None:
         """Record that a stage of a run completed."""
         self._commit("_stages", marker, "mark", "", run_id, stage)
@@ -198,5 +220,15 @@ def run_concurrently(fn: Callable, items: Iterable, max_workers: int = 8) -> lis
 
 
 def log_store(spark: SparkSession) -> TableStore:
-    """The store of logs that outlive a run; every row in it carries its run id."""
-    return TableStore(spark, shared_root(spark, "lakegraph", "logs"))
+    """The store of logs that outlive a session; every row in it carries its run id.
+
+    Spark adds a folder of its own to the checkpoint directory for each session; the logs lie beside these.
+    """
+    return TableStore(spark, os.path.join(os.path.dirname(shared_root(spark).rstrip("/")), "lakegraph-logs"))
+
+
+def logged(spark: SparkSession, name: str, rows: DataFrame, run_id: str) -> DataFrame:
+    """Append a run's rows to a log and return them as read back from it, without the run id."""
+    logs = log_store(spark)
+    logs.append("ops", name, rows.withColumn("run_id", F.lit(run_id)), run_id)
+    return logs.read("ops", name).where(F.col("run_id") == run_id).drop("run_id")

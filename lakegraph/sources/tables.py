@@ -15,6 +15,13 @@ from pyspark.sql import types as T
 from lakegraph.model import INSURANCE, Model, TableSpec
 
 
+# CSV that keeps every text as it is: a null is nothing between separators, an empty text is "", and
+# line breaks may lie within quotes. Spark can't split such a file, so a folder should hold many.
+# When reading, the null marker must differ from the empty text; no delivered text is this character.
+EXACT_CSV_WRITE = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+EXACT_CSV = {"multiLine": "true", "nullValue": "\u0001", "emptyValue": ""}
+
+
 def source_path(source_dir: str, table: str) -> str:
     return os.path.join(source_dir, f"{table}.parquet")
 
