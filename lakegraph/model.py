@@ -209,5 +209,13 @@ INSURANCE_KEY_RULES = {
 
 INSURANCE = Model(INSURANCE_TABLES, INSURANCE_RELATIONSHIPS, INSURANCE_FOREIGN_KEYS, INSURANCE_KEY_RULES)
 
+# The same model with the facts that service requests generate.
+SERVICE_EVENTS = TableSpec("fact_service_request", "ServiceEvent", (
+    _c("service_fact_sk", L), _c("date_sk", L), _c("party_sk", L), _c("policy_sk", L), _c("service_request_sk", L),
+    _c("resolution_hrs", I), _c("request_count", I)))
+INSURANCE_WITH_EVENTS = Model(
+    (*INSURANCE_TABLES, SERVICE_EVENTS),
+    (*INSURANCE_RELATIONSHIPS, Relationship("GENERATES_EVENT", "service_request", "fact_service_request", "service_request_sk")))
+
 # The virtual IVR agent, which handles many calls in parallel.
 IVR_AGENT_SK = 7000001

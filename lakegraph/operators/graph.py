@@ -139,7 +139,7 @@ def distinct_key_counts(tables: dict[str, DataFrame], model: Model) -> DataFrame
 # ---------------------------------------------------------------- edges
 
 
-def _labelled(pairs: DataFrame, model: Model, rules) -> DataFrame:
+def labelled(pairs: DataFrame, model: Model, rules) -> DataFrame:
     return pairs.select(
         F.col("rel").alias("rel_type"), rule_lookup(rules, lambda r: model.label(r.parent)).alias("src_label"),
         F.col("fk").cast("string").alias("src_id"), rule_lookup(rules, lambda r: model.label(r.child)).alias("dst_label"),
@@ -160,13 +160,13 @@ def rule_pairs(tables: dict[str, DataFrame], model: Model, rule: Relationship) -
 def fk_edges(tables: dict[str, DataFrame], model: Model, rules=None) -> DataFrame:
     """Every relationship edge from foreign keys: distinct (parent, child) id pairs whose parent exists."""
     rules = list(model.relationships if rules is None else rules)
-    return _labelled(tagged_pairs(tables, model, rules), model, rules)
+    return labelled(tagged_pairs(tables, model, rules), model, rules)
 
 
 def candidate_edges(tables: dict[str, DataFrame], model: Model, rules=None) -> DataFrame:
     """Distinct (fk, pk) pairs per rule with both keys present, orphans included."""
     rules = list(model.relationships if rules is None else rules)
-    return _labelled(tagged_keyed_children(tables, model, rules).distinct(), model, rules)
+    return labelled(tagged_keyed_children(tables, model, rules).distinct(), model, rules)
 
 
 def resolve_endpoints(edges: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -62,6 +62,11 @@ def tagged_children(tables: dict[str, DataFrame], model: Model, rules) -> DataFr
 
 def tagged_parents(tables: dict[str, DataFrame], model: Model, rules) -> DataFrame:
     """Distinct (rel, k) parent keys for every rule: each parent table is scanned once."""
+    return tagged_parents_rows(tables, model, rules).distinct()
+
+
+def tagged_parents_rows(tables: dict[str, DataFrame], model: Model, rules) -> DataFrame:
+    """(rel, k) for every parent row with a key and every rule."""
     by_parent: dict[str, list[str]] = {}
     for r in rules:
         by_parent.setdefault(r.parent, []).append(r.rel_type)
@@ -70,7 +75,7 @@ def tagged_parents(tables: dict[str, DataFrame], model: Model, rules) -> DataFra
         key = model.table(parent).key
         frames.append(tables[parent].select(_long(key).alias("k")).where(F.col("k").isNotNull())
                       .select(F.explode(F.array(*[F.lit(x) for x in rels])).alias("rel"), "k"))
-    return union_all(frames).distinct()
+    return union_all(frames)
 
 
 def rule_lookup(rules, attr) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakegraph.model import IVR_AGENT_SK
 from lakegraph.operators import analytics as A
 from lakegraph.operators import components as C
+from lakegraph.operators import ranking
 from lakegraph.sources.tables import read_source, read_sources
 
 
@@ -132,3 +133,9 @@ def service_fact_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered service-request facts against the requests they count."""
     return A.service_fact_issues(read_source(spark, source_dir, "service_request"),
                                  read_source(spark, source_dir, "fact_service_request"))
+
+
+def agent_handoff_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agents scored by where handed-over calls end up."""
+    events = read_source(spark, source_dir, "agent_event_details")
+    return ranking.walk_shares(ranking.handoffs(events)).withColumnRenamed("node", "agent_sk")
