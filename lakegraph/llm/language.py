@@ -137,12 +137,12 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]], languages: list[st
 def fit_languages(docs: DataFrame, per_language: int = 400) -> LanguageModel:
     """Learn from documents (``doc_id``, ``text``, ``lang``) that are not held out.
 
-    Document frequencies cover all documents. The classifier itself is fitted on a hashed sample
+    Document frequencies cover all of them that name a language. The classifier itself is fitted on a hashed sample
     of about ``per_language`` texts of each language, which bounds what the driver holds.
     """
-    frequency = document_frequencies(docs)
-    idf = np.log((frequency[-1] + 1) / (frequency[:-1] + 1)) + 1.0
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out())
+    frequency = document_frequencies(usable)
+    idf = np.log((frequency[-1] + 1) / (frequency[:-1] + 1)) + 1.0
     counts = {r.lang: r.n for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(counts)
     if not languages:

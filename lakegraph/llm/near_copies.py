@@ -161,16 +161,33 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _rarest(texts: DataFrame, percent: int) -> DataFrame:
-    """(``node``, ``part``, ``print``): of each document the rarest shingles, one of which any similar set shares.
+    """(``node``, ``part``, ``n``, ``place``, ``print``): of each document the rarest shingles, one of which any similar set shares.
 
-    Shingles without a second use come first in the order and can't match, so only their number counts.
+    ``n`` is the size of the document's set, ``place`` the shingle's in order of rarity. Shingles
+    without a second use come first in the order and can't match, so only their number counts.
     """
     rows = texts.select("node", "part", "text").mapInArrow(_shingle_rows, "node long, part long, n long, print long")
     uses = materialize(rows.groupBy("print").agg(F.count("*").alias("uses")).where("uses > 1"), "near-uses")
     of = Window.partitionBy("node")
     place = F.col("n") - F.count("*").over(of) + F.row_number().over(of.orderBy("uses", "print"))
     return (rows.join(uses, "print").withColumn("place", place)
-            .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).select("node", "part", "print"))
+            .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+            .select("node", "part", "n", "place", "print"))
+
+
+def _sharing(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of different components that share a rare shingle and can still be similar.
+
+    Sets must be of like size. If a shingle is the rarest that both hold, they have in common at most
+    that one and those after it in the shorter rest, which must be enough for the similarity.
+    """
+    left, right = [rare.select("print", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "part", "n", "place")]) for side in "ab"]
+    common = 1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    able = ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            & ((100 + percent) * common >= percent * (F.col("n_a") + F.col("n_b"))))
+    same = left["print"] == right["print"]
+    return left.join(right, same & (F.col("part_a") != F.col("part_b")) & (F.col("node_a") < F.col("node_b")) & able).select(
+        F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
 def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -202,9 +219,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = equal.unionByName(found.selectExpr("a AS src", "b AS dst"))
     parts = _between_parts(loose, component_stars(links)).select("node", "part").distinct()
     rare = materialize(_rarest(texts.join(parts, F.col("doc_id") == F.col("node")), percent), "near-rare")
-    left, right = [rare.select("print", F.col("node").alias(n), F.col("part").alias(f"part_{n}")) for n in "ab"]
-    cross = left.join(right, "print").where("part_a <> part_b AND a < b").select("a", "b")
-    links = links.unionByName(_confirmed(_near(cross, heads, percent), texts, percent).selectExpr("a AS src", "b AS dst"))
+    links = links.unionByName(_confirmed(_near(_sharing(rare, percent), heads, percent), texts, percent).selectExpr("a AS src", "b AS dst"))
     groups = component_stars(links)
     component = F.coalesce("component", "doc_id")
     return (signs.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -254,3 +254,11 @@ def test_empty_tables_give_empty_results(spark):
         assert run(none).count() == 0
     assert near_vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     assert language.fit_languages(none.withColumn("lang", F.lit("a"))).languages == []
+
+
+def test_cuts_leave_whole_characters_and_the_marks_of_the_text(spark):
+    """The texts are made up for the test: the passages start and end inside two-byte characters."""
+    passage = "x" * 60
+    docs = spark.createDataFrame([(1, f"é{passage}é"), (2, f"a\ufffdb é{passage}é c"), (3, f"\ufffdĩ{passage}ê d")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in corpus_pipeline.first_of_each_passage(spark, docs.withColumn("n_chars", F.lit(0)), "").collect()}
+    assert got == {1: f"é{passage}é", 2: "a\ufffdb  c", 3: "\ufffd d"}
