@@ -39,10 +39,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def first_of_each_passage(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document of which nothing is left goes."""
-    cut = without_repeats(docs)
-    # A cut inside a character leaves some of its bytes, which are dropped.
-    text = F.regexp_replace(F.expr("make_valid_utf8(CAST(kept_bytes AS STRING))"), "�", "")
-    text = F.when(F.col("n_removed") > 0, text).otherwise(F.col("text"))
+    cut = without_repeats(docs, whole_characters=True)
+    text = F.when(F.col("n_removed") > 0, F.col("kept_bytes").cast("string")).otherwise(F.col("text"))
     return (cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
             .where("n_removed = 0 OR trim(text) <> ''").select(*docs.columns))
 

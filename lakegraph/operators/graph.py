@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from lakegraph.functions import id_text, iso_date_text, iso_timestamp_text, property_name
 from lakegraph.model import Model, Relationship
-from lakegraph.operators.integrity import (keyed_children, parent_keys, rule_lookup, tagged_keyed_children,
-                                          tagged_parents, union_all)
+from lakegraph.operators.integrity import (keyed_children, parent_keys, rule_lookup, split_by_parent,
+                                          tagged_keyed_children, tagged_parents, union_all)
 
 EDGE_COLUMNS = ["rel_type", "src_label", "src_id", "dst_label", "dst_id"]
 
@@ -148,8 +148,8 @@ def labelled(pairs: DataFrame, model: Model, rules) -> DataFrame:
 
 def tagged_pairs(tables: dict[str, DataFrame], model: Model, rules) -> DataFrame:
     """Distinct (rel, fk, pk) pairs with an existing parent, for all rules in one plan."""
-    return (tagged_keyed_children(tables, model, rules).distinct()
-            .join(tagged_parents(tables, model, rules).withColumnRenamed("k", "fk"), ["rel", "fk"], "left_semi"))
+    return split_by_parent(tagged_keyed_children(tables, model, rules).distinct(),
+                           tagged_parents(tables, model, rules).withColumnRenamed("k", "fk"), ["rel", "fk"])
 
 
 def rule_pairs(tables: dict[str, DataFrame], model: Model, rule: Relationship) -> DataFrame:
@@ -174,9 +174,8 @@ def resolve_endpoints(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     n = nodes.select("label", "id")
     src = n.select(F.col("label").alias("src_label"), F.col("id").alias("src_id"))
     dst = n.select(F.col("label").alias("dst_label"), F.col("id").alias("dst_id"))
-    return (edges.join(src, ["src_label", "src_id"], "left_semi")
-            .join(dst, ["dst_label", "dst_id"], "left_semi")
-            .select(*EDGE_COLUMNS))
+    known = split_by_parent(edges.select(*EDGE_COLUMNS).where("src_label IS NOT NULL AND src_id IS NOT NULL"), src, ["src_label", "src_id"])
+    return split_by_parent(known.where("dst_label IS NOT NULL AND dst_id IS NOT NULL"), dst, ["dst_label", "dst_id"])
 
 
 @dataclass(frozen=True)

@@ -129,6 +129,22 @@ def relationship_profile(tables: dict[str, DataFrame], model: Model, rules=None)
         ((F.col("cardinality") == "1:M") | four_zero).alias("passed"))
 
 
+SALTS = 32
+
+
+def split_by_parent(rows: DataFrame, parents: DataFrame, on: list[str], orphans: bool = False) -> DataFrame:
+    """The rows whose key exists among ``parents`` (``on`` columns, distinct), or those whose key doesn't.
+
+    Rows never meet on the bare key, which a third of them may share. The key values without a parent
+    are found first, on distinct values. They are few, and are repeated for each of 32 salts, so that
+    the rows are joined on key and salt. Keys must not be null.
+    """
+    missing = rows.select(*on).distinct().join(parents.select(*on), on, "left_anti")
+    missing = missing.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int"))
+    return salted.join(missing, [*on, "_salt"], "left_semi" if orphans else "left_anti").select(*rows.columns)
+
+
 def tagged_keyed_children(tables: dict[str, DataFrame], model: Model, rules) -> DataFrame:
     """(rel, fk, pk) for child rows whose foreign key and own key are both present."""
     return (tagged_children(tables, model, rules).where(F.col("k").isNotNull() & F.col("pk").isNotNull())
@@ -138,8 +154,8 @@ def tagged_keyed_children(tables: dict[str, DataFrame], model: Model, rules) ->
 def orphan_children(tables: dict[str, DataFrame], model: Model, rules=None) -> DataFrame:
     """Keyed child rows whose foreign key matches no parent key, repeats kept (one plan for all rules)."""
     rules = list(model.relationships if rules is None else rules)
-    orphans = tagged_keyed_children(tables, model, rules).join(
-        tagged_parents(tables, model, rules).withColumnRenamed("k", "fk"), ["rel", "fk"], "left_anti")
+    orphans = split_by_parent(tagged_keyed_children(tables, model, rules),
+                              tagged_parents(tables, model, rules).withColumnRenamed("k", "fk"), ["rel", "fk"], orphans=True)
     return orphans.select(F.col("rel").alias("rel_type"), F.col("pk").cast("string").alias("child_id"),
                           F.col("fk").cast("string").alias("parent_id"))
 

@@ -9,7 +9,7 @@ from lakegraph.functions import norm_code
 from lakegraph.model import IVR_AGENT_SK
 from lakegraph.sources.store import materialize
 
-ITERATIONS = 6
+ITERATIONS = 4
 
 
 def handoffs(events: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def handoffs(events: DataFrame) -> DataFrame:
     return steps.where("src <> dst").groupBy("src", "dst").agg(F.count("*").alias("n"))
 
 
-def walk_shares(steps: DataFrame, follow: float = 0.85, precision: float = 1e-10) -> DataFrame:
+def walk_shares(steps: DataFrame, follow: float = 0.85, precision: float = 1e-9) -> DataFrame:
     """(``node``, ``given``, ``received``, ``score``): long-run shares of a random walk over weighted steps.
 
     With probability ``follow`` the walker takes one of the node's steps, by weight, else it jumps to
@@ -34,21 +34,27 @@ def walk_shares(steps: DataFrame, follow: float = 0.85, precision: float = 1e-10
     shares are those of y = 1 + follow * inflow(y), brought to a sum of one. Several iterations make
     one job with a stored result, until they move the shares by less than ``precision`` altogether.
     """
+    spark = steps.sparkSession
     steps = materialize(steps, "walk-steps")
+    # All iterations of a job run in one go, a shuffle each, instead of being planned one by one.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     ends = steps.select(F.col("src").alias("node"), F.col("n").alias("given"), F.lit(0).alias("received")).unionByName(
         steps.select(F.col("dst").alias("node"), F.lit(0).alias("given"), F.col("n").alias("received")))
-    nodes = ends.groupBy("node").agg(F.sum("given").alias("given"), F.sum("received").alias("received"))
-    scores, moved = materialize(nodes.withColumn("y", F.lit(1.0)), "walk-nodes"), 1.0
+    nodes = materialize(ends.groupBy("node").agg(F.sum("given").alias("given"), F.sum("received").alias("received")), "walk-nodes")
+    shares = materialize(steps.join(nodes, F.col("src") == F.col("node")).select(
+        "src", "dst", (F.col("n") * follow / F.col("given")).alias("share")), "walk-shares", session)
+    base, moved = materialize(nodes.select("node", F.lit(1.0).alias("y")), "walk-scores", session), 1.0
+    scores = base
     while moved > precision:
         new = scores
         for _ in range(ITERATIONS):
-            before = new.withColumnRenamed("y", "before")
-            flow = (steps.join(new, F.col("src") == F.col("node")).groupBy("dst")
-                    .agg((F.sum(F.col("y") * F.col("n") / F.col("given")) * follow).alias("inflow")))
-            new = before.join(flow, F.col("node") == F.col("dst"), "left").select(
-                "node", "given", "received", (1 + F.coalesce("inflow", F.lit(0.0))).alias("y"), "before")
-            last, new = new, new.drop("before")
-        step = materialize(last, "walk-scores")
-        total, change = step.agg(F.coalesce(F.sum("y"), F.lit(1.0)), F.coalesce(F.sum(F.abs(F.col("y") - F.col("before"))), F.lit(0.0))).first()
-        scores, moved = step.drop("before"), change / total
-    return scores.select("node", "given", "received", (F.col("y") / total).alias("score"))
+            inflow = shares.join(new, F.col("src") == F.col("node")).select(F.col("dst").alias("node"), (F.col("share") * F.col("y")).alias("y"))
+            new = inflow.unionByName(base).groupBy("node").agg(F.sum("y").alias("y"))
+        new = materialize(new, "walk-scores", session)
+        moves = new.join(scores.withColumnRenamed("y", "before"), "node").agg(F.sum("y"), F.sum(F.abs(F.col("y") - F.col("before")))).first()
+        scores, total, moved = new, moves[0], (moves[1] or 0.0) / (moves[0] or 1.0)
+    return nodes.join(materialize(scores, "walk-scores", spark), "node").select(
+        "node", "given", "received", (F.col("y") / F.lit(total)).alias("score"))

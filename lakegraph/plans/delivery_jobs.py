@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakegraph.model import INSURANCE_WITH_EVENTS, Model
 from lakegraph.operators import deliveries as D
 from lakegraph.operators import graph as G
-from lakegraph.operators.integrity import tagged_keyed_children, tagged_parents, union_all
+from lakegraph.operators.integrity import split_by_parent, tagged_keyed_children, tagged_parents, union_all
 from lakegraph.plans.pipeline import EDGES, node_frame, write_edges
 from lakegraph.sources.store import TableStore, log_store, new_run_root, run_concurrently
 from lakegraph.sources.tables import read_source, read_sources
@@ -49,8 +49,8 @@ def upsert_delivery(store: TableStore, rows: dict[str, DataFrame], parents: dict
     ``rows`` need only hold what is new or changed; ``parents`` are the delivery's whole tables. Every
     delivery is appended under its number, and readers take the latest row of a node.
     """
-    edges = tagged_keyed_children(rows, model, rules).distinct().join(
-        tagged_parents(parents, model, rules).withColumnRenamed("k", "fk"), ["rel", "fk"], "left_semi")
+    edges = split_by_parent(tagged_keyed_children(rows, model, rules).distinct(),
+                            tagged_parents(parents, model, rules).withColumnRenamed("k", "fk"), ["rel", "fk"])
     frames = [("node", t.label, node_frame(rows[t.name], t.label, t.key).withColumn("delivery_no", F.lit(number))) for t in model.tables]
     run_concurrently(lambda w: store.append(*w, run_id, "graph"), [*frames, ("edge", EDGES, G.labelled(edges, model, rules))])
 

@@ -55,15 +55,15 @@ def new_run_root(spark: SparkSession, job: str) -> str:
     return shared_root(spark, "lakegraph", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, job: str) -> DataFrame:
-    """Write an intermediate result once to shared storage and read it back.
+def materialize(df: DataFrame, job: str, session: SparkSession | None = None) -> DataFrame:
+    """Write an intermediate result once to shared storage and read it back, in another session if given.
 
     The result no longer depends on its lineage, survives lost executors, and joins of it
     start from plain exchanges, which adaptive execution can split at hot keys.
     """
     path = new_run_root(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return (session or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -89,15 +89,18 @@ class TableStore:
         self._lock = threading.Lock()
         self._made: set[str] = set()
 
+    def _files(self, path: str):
+        """A path and the file system that holds it."""
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return target, target.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     # -- commit log
 
     def _read_log(self) -> list[Commit]:
-        try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).json(os.path.join(self._commits_dir, "*")).collect()
-        except Exception as e:  # no commit has been written yet
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return []
-            raise
+        path, files = self._files(self._commits_dir)
+        if not files.exists(path):  # no commit has been written yet
+            return []
+        rows = self.spark.read.schema(COMMIT_SCHEMA).json(os.path.join(self._commits_dir, "*")).collect()
         out = [Commit(r.seq, r.layer, r.name, r.op, r.path, r.run_id, r.stage) for r in rows]
         return sorted(out, key=lambda c: c.seq)
 
@@ -189,8 +192,7 @@ class TableStore:
         old = {c.path for c in commits if c.path and c.path not in live and layer in (None, c.layer)}
         left = []
         for path in sorted(old):
-            target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            files = target.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            target, files = self._files(path)
             if path in self._made:
                 files.delete(target, True)
             elif files.exists(target):

@@ -44,3 +44,17 @@ def test_edges_read_only_key_columns(spark, data_dir):
 def test_all_rules_share_a_few_shuffles(spark, data_dir):
     plan = plan_text(G.relationship_profile(spark, os.path.join(data_dir, "sf0.001")))
     assert plan.count("Exchange") <= 8
+
+
+@pytest.mark.parametrize("job", [G.fk_edges, G.orphan_children, G.resolve_endpoints])
+def test_child_rows_never_meet_on_the_bare_foreign_key(spark, data_dir, job):
+    """Without broadcasts, joins of whole rows use a salt beside the key; only distinct key values meet without one."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = plan_text(job(spark, os.path.join(data_dir, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and all("_salt" in line or "LeftAnti" in line for line in joins)
+    assert sum("_salt" in line for line in joins) * 2 == len(joins)
