@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegraph.operators.components import component_stars
+from lakegraph.operators.integrity import union_all
 from lakegraph.sources.store import materialize
 
 BLOCK = 1500
@@ -151,26 +152,10 @@ def _linked(vectors: np.ndarray, weights: np.ndarray, earlier: pa.Array, side: n
         root = low
 
 
-def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
-    """``vec_id``, ``n_links``, ``component_id``, ``kept`` for every row of vectors (``vec_id``, ``embedding``).
-
-    n_links counts the other vectors at ``cosine`` or above, component_id is the smallest id
-    reachable over links, and kept marks its vector. Null, zero and empty vectors and those with
-    null or non-finite components link with nothing, nor do vectors of another length than most.
-    Rows with a null id stay alone; rows with equal ids count as vectors of their own but share a component.
-    """
-    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    usable = vectors.where("vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)").where(
-        "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < 1e300D)")
-    folded = materialize(usable.groupBy("embedding").agg(F.min("vec_id").alias("head"), F.count("*").alias("weight")), "vector-heads")
-    lengths = folded.groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    if lengths is None:
-        return vectors.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id", "true AS kept")
-    d, n = lengths
+def _linked_heads(folded: DataFrame, d: int, n: int, cosine: float) -> DataFrame:
+    """(``head``, ``links``, ``root``) of the links found among n distinct vectors of length d."""
     caps = Caps.for_size(n, d, cosine)
-    folded = folded.where(F.size("embedding") == d)
-
-    rotations = vectors.sparkSession.sparkContext.broadcast(caps.rotations())
+    rotations = folded.sparkSession.sparkContext.broadcast(caps.rotations())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = caps.codewords()
@@ -220,8 +205,26 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         if waiting:
             yield finish(pa.Table.from_batches(waiting))
 
-    found = materialize(cells.repartition("cap", "low", "high").sortWithinPartitions("cap", "low", "high")
+    return materialize(cells.repartition("cap", "low", "high").sortWithinPartitions("cap", "low", "high")
                         .mapInArrow(compare, "head long, links long, root long"), "vector-links")
+
+
+def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
+    """``vec_id``, ``n_links``, ``component_id``, ``kept`` for every row of vectors (``vec_id``, ``embedding``).
+
+    n_links counts the other vectors at ``cosine`` or above, component_id is the smallest id
+    reachable over links, and kept marks its vector. Null, zero and empty vectors and those with
+    null or non-finite components link with nothing; vectors link only with those of their own length.
+    Rows with a null id stay alone; rows with equal ids count as vectors of their own but share a component.
+    """
+    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    usable = vectors.where("vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)").where(
+        "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < 1e300D)")
+    folded = materialize(usable.groupBy("embedding").agg(F.min("vec_id").alias("head"), F.count("*").alias("weight")), "vector-heads")
+    lengths = folded.groupBy(F.size("embedding")).count().collect()
+    if not lengths:
+        return vectors.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id", "true AS kept")
+    found = union_all([_linked_heads(folded.where(F.size("embedding") == d), d, n, cosine) for d, n in lengths])
     links = found.groupBy("head").agg(F.sum("links").alias("links"))
     stars = component_stars(found.selectExpr("head AS src", "root AS dst"))
     heads = materialize(folded.join(links, "head", "left").join(stars.withColumnRenamed("node", "head"), "head", "left")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lakegraph.llm.batches import is_held_out
 from lakegraph.llm import fingerprints, language, licenses, mixing, near_copies, near_vectors, perplexity, repeats, toxicity
 
 DOCS = "doc_id long, text string, source string, count long"
@@ -262,3 +263,27 @@ def test_cuts_leave_whole_characters_and_the_marks_of_the_text(spark):
     docs = spark.createDataFrame([(1, f"é{passage}é"), (2, f"a\ufffdb é{passage}é c"), (3, f"\ufffdĩ{passage}ê d")], "doc_id long, text string")
     got = {r.doc_id: r.text for r in corpus_pipeline.first_of_each_passage(spark, docs.withColumn("n_chars", F.lit(0)), "").collect()}
     assert got == {1: f"é{passage}é", 2: "a\ufffdb  c", 3: "\ufffd d"}
+
+
+def test_vectors_of_each_length_match_all_pairs(spark):
+    """Vectors of three lengths, made up for the test, some with a close neighbour or an exact copy."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for d, n in ((8, 60), (12, 40), (3, 2)):
+        base = rng.normal(size=(n, d))
+        rows += [*base, *(base[:n // 2] + rng.normal(scale=0.08, size=(n // 2, d))), base[0]]
+    docs = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    near = lambda a, b: len(a) == len(b) and a @ b / np.linalg.norm(a) / np.linalg.norm(b) >= 0.95
+    expected = {i: sum(near(a, b) for b in rows) - 1 for i, a in enumerate(rows)}
+    got = {r.vec_id: r.n_links for r in near_vectors.link_vectors(docs).collect()}
+    assert sum(expected.values()) > 100 and got == expected
+
+
+def test_held_out_texts_teach_no_language(spark):
+    """Texts made up for the test: only those of held-out documents, and of documents without a language, differ."""
+    rows = [(i, f"{'abc def' if i % 2 else 'xyz uvw'} {i}", "ab" if i % 2 else "xy") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    other = docs.withColumn("text", F.when(is_held_out(), "something else entirely").otherwise(F.col("text"))).unionByName(
+        docs.select("doc_id", F.lit("no language").alias("text"), F.lit(None).cast("string").alias("lang")))
+    first, second = language.fit_languages(docs), language.fit_languages(other)
+    assert first.languages == second.languages and np.array_equal(first.weights, second.weights) and np.array_equal(first.bias, second.bias)
