@@ -28,16 +28,24 @@ def changed_keys(changes: DataFrame, spec: TableSpec) -> DataFrame:
     return changes.where((F.col("table_name") == spec.name) & F.col(spec.key).isNotNull()).withColumn("_key", F.col(spec.key))
 
 
-def delivered(rows: DataFrame, changes: DataFrame, spec: TableSpec, upto: int) -> DataFrame:
-    """A table's rows as of delivery ``upto``, from its rows in the first one."""
+def with_changes(rows: DataFrame, changes: DataFrame, spec: TableSpec, upto: int) -> DataFrame:
+    """A table's rows with the changes up to a delivery applied; ``_gone`` marks withdrawn and ``_relinked`` changed ones."""
     links = [c for c in rows.columns if c in changes.columns and c != spec.key]
     relink = lambda c: (F.col("change_cd") == "RELINK") & (F.col("column_name") == c)
     latest = changed_keys(changes, spec).where(F.col("delivery_no") <= upto).groupBy("_key").agg(
         F.bool_or(F.col("change_cd") == "WITHDRAW").alias("_gone"),
         *[F.max(F.when(relink(c), F.struct("delivery_no", "change_sk", F.col(c).alias("to")))).alias(f"_{c}") for c in links])
-    new = {c: F.when(F.col(f"_{c}").isNotNull(), F.col(f"_{c}.to").cast(rows.schema[c].dataType)).otherwise(F.col(c)).alias(c) for c in links}
-    return (rows.join(latest, F.col(spec.key) == F.col("_key"), "left").where(~F.coalesce("_gone", F.lit(False)))
-            .select(*[new.get(c, F.col(c)) for c in rows.columns]))
+    new = {c: F.when(F.col(f"_{c}").isNotNull(), F.col(f"_{c}.to").cast(rows.schema[c].dataType)).otherwise(F.col(c)) for c in links}
+    differs = F.lit(False)
+    for c, value in new.items():
+        differs = differs | ~F.col(c).eqNullSafe(value)
+    return rows.join(latest, F.col(spec.key) == F.col("_key"), "left").select(
+        *[new.get(c, F.col(c)).alias(c) for c in rows.columns], F.coalesce("_gone", F.lit(False)).alias("_gone"), differs.alias("_relinked"))
+
+
+def delivered(rows: DataFrame, changes: DataFrame, spec: TableSpec, upto: int) -> DataFrame:
+    """A table's rows as of delivery ``upto``, from its rows in the first one."""
+    return with_changes(rows, changes, spec, upto).where("NOT _gone").drop("_gone", "_relinked")
 
 
 def delivery(tables: dict[str, DataFrame], changes: DataFrame, model: Model, upto: int) -> dict[str, DataFrame]:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakegraph.model import INSURANCE_WITH_EVENTS, Model
+from lakegraph.model import INSURANCE_WITH_EVENTS, Model, TableSpec
 from lakegraph.operators import deliveries as D
 from lakegraph.operators import graph as G
 from lakegraph.operators.integrity import split_by_parent, tagged_keyed_children, tagged_parents, union_all
+from lakegraph.plans.layers import AUDIT_SCHEMA, layer_tables, row_counts
 from lakegraph.plans.pipeline import EDGES, node_frame, write_edges
-from lakegraph.sources.store import TableStore, log_store, new_run_root, run_concurrently
+from lakegraph.sources.store import PART, TableStore, log_store, new_run_root, run_concurrently
 from lakegraph.sources.tables import read_source, read_sources
 
 
@@ -39,6 +41,57 @@ def rule_report_trend(spark: SparkSession, source_dir: str, model: Model = INSUR
     return kept.withColumn("unmatched_change", F.col("unmatched_children") - earlier)
 
 
+# ---------------------------------------------------------------- stored tables
+
+
+def key_part(key: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(parts)).cast("string")
+
+
+def refresh_table(store: TableStore, spec: TableSpec, changes: DataFrame, number: int, parts: int, run_id: str = "") -> tuple[int, int]:
+    """Apply one delivery's changes to a stored silver table: (rows withdrawn, rows relinked).
+
+    Only parts that hold a changed key are read and written. Applying a delivery again changes nothing.
+    """
+    own = D.changed_keys(changes.where(F.col("delivery_no") == number), spec)
+    touched = [r[0] for r in own.select(key_part("_key", parts)).distinct().collect()]
+    if not touched:
+        return 0, 0
+    seen = Observation(f"refresh_{spec.name}_{uuid.uuid4().hex[:8]}")
+    rows = D.with_changes(store.read_parts("silver", spec.name, touched), own, spec, number).observe(
+        seen, F.count_if("_gone").alias("gone"), F.count_if(F.col("_relinked") & ~F.col("_gone")).alias("relinked"))
+    kept = rows.where("NOT _gone").drop("_gone", "_relinked").withColumn(PART, key_part(spec.key, parts))
+    store.write_parts("silver", spec.name, kept, touched, run_id, "silver")
+    return seen.get["gone"], seen.get["relinked"]
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str, model: Model = INSURANCE_WITH_EVENTS, parts: int = 16,
+                        store: TableStore | None = None) -> DataFrame:
+    """Store the first delivery by key hash, then bring it up to date from each later delivery's changes alone.
+
+    ``parts`` should grow with the tables, so that a part stays a few hundred megabytes.
+    """
+    tables, changes = read_sources(spark, source_dir, model=model), read_source(spark, source_dir, "source_change")
+    store, logs, run_id = store or TableStore(spark, new_run_root(spark, "refresh")), log_store(spark), uuid.uuid4().hex
+    run_concurrently(lambda t: store.write_parts("silver", t.name, tables[t.name].repartition(key_part(t.key, parts)).withColumn(
+        PART, key_part(t.key, parts)), run_id=run_id), model.tables)
+    names = [t.name for t in model.tables]
+    count = lambda: {r.table_name: r.row_count for r in row_counts(layer_tables(store, "silver", names)).collect()}
+    before, report = count(), []
+    for number in D.delivery_numbers(changes):
+        start = dt.datetime.now()
+        moved = dict(zip(names, run_concurrently(lambda t: refresh_table(store, t, changes, number, parts, run_id), model.tables)))
+        after = count()
+        report += [(number, n, before[n], *moved[n], after[n]) for n in names]
+        audit = [(run_id, f"refresh_{number}", n, start, dt.datetime.now(), "success", after[n]) for n in names]
+        logs.append("ops", "load_audit", spark.createDataFrame(audit, AUDIT_SCHEMA), run_id)
+        before = after
+    return spark.createDataFrame(report, REFRESH_SCHEMA)
+
+
+REFRESH_SCHEMA = "delivery_no int, table_name string, rows_before bigint, withdrawn bigint, relinked bigint, rows_after bigint"
+
+
 # ---------------------------------------------------------------- the stored graph
 
 

@@ -14,6 +14,7 @@ under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import threading
@@ -21,13 +22,15 @@ import time
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 COMMIT_SCHEMA = (
-    "seq long, layer string, name string, op string, path string, run_id string, stage string, committed_at timestamp_ntz"
+    "seq long, layer string, name string, op string, path string, run_id string, stage string, committed_at timestamp_ntz, "
+    "parts string, emptied string, schema string"
 )
 
 
@@ -75,6 +78,18 @@ class Commit:
     path: str
     run_id: str
     stage: str
+    parts: str | None = None
+    emptied: str | None = None
+    schema: str | None = None
+
+    def folders(self) -> dict[str, str]:
+        """Where the version's files lie, by part; a version without parts is one."""
+        if self.parts is None:
+            return {self.path: self.path}
+        return {p: f"{self.path}/{PART}={p}" for p in self.parts.split(",") if p}
+
+
+PART = "_part"
 
 
 class TableStore:
@@ -101,7 +116,7 @@ class TableStore:
         if not files.exists(path):  # no commit has been written yet
             return []
         rows = self.spark.read.schema(COMMIT_SCHEMA).json(os.path.join(self._commits_dir, "*")).collect()
-        out = [Commit(r.seq, r.layer, r.name, r.op, r.path, r.run_id, r.stage) for r in rows]
+        out = [Commit(*[r[c.name] for c in fields(Commit)]) for r in rows]
         return sorted(out, key=lambda c: c.seq)
 
     def commits(self) -> list[Commit]:
@@ -118,26 +133,31 @@ class TableStore:
     def refresh(self) -> None:
         self._log = None
 
-    def _commit(self, layer: str, name: str, op: str, path: str, run_id: str, stage: str) -> None:
+    def _commit(self, layer: str, name: str, op: str, path: str, run_id: str, stage: str, parts: str | None = None,
+                emptied: str | None = None, schema: str | None = None) -> None:
         seq = time.time_ns()
         values = {"seq": F.lit(seq).cast("bigint"), "layer": F.lit(layer), "name": F.lit(name), "op": F.lit(op),
                   "path": F.lit(path), "run_id": F.lit(run_id or ""), "stage": F.lit(stage or ""),
-                  "committed_at": F.localtimestamp()}
+                  "committed_at": F.localtimestamp(),
+                  **{k: F.lit(v).cast("string") for k, v in (("parts", parts), ("emptied", emptied), ("schema", schema))}}
         rec = self.spark.range(1).select(*[v.alias(k) for k, v in values.items()])
         self.commits()
         # One folder per record: concurrent commits never share an output folder.
         rec.write.mode("errorifexists").json(os.path.join(self._commits_dir, f"{seq:020d}-{uuid.uuid4().hex[:8]}"))
         with self._lock:
-            self._log.append(Commit(seq, layer, name, op, path, run_id or "", stage or ""))
+            self._log.append(Commit(seq, layer, name, op, path, run_id or "", stage or "", parts, emptied, schema))
 
-    def _state(self, commits: list[Commit] | None = None) -> dict[tuple[str, str], list[str]]:
-        state: dict[tuple[str, str], list[str]] = {}
+    def _state(self, commits: list[Commit] | None = None) -> dict[tuple[str, str], dict[str, str]]:
+        """The folders that make up each table, by part."""
+        state: dict[tuple[str, str], dict[str, str]] = {}
         for c in commits if commits is not None else self.commits():
             key = (c.layer, c.name)
             if c.op == "replace":
-                state[key] = [c.path]
-            elif c.op == "append":
-                state.setdefault(key, []).append(c.path)
+                state[key] = c.folders()
+            elif c.op in ("append", "parts"):
+                state.setdefault(key, {}).update(c.folders())
+                for part in (c.emptied or "").split(","):
+                    state[key].pop(part, None)
             elif c.op == "drop":
                 state.pop(key, None)
         return state
@@ -151,10 +171,38 @@ class TableStore:
         return (layer, name) in self._state()
 
     def read(self, layer: str, name: str) -> DataFrame:
-        paths = self._state().get((layer, name))
-        if not paths:
+        folders = self._state().get((layer, name))
+        if folders is None:
             raise KeyError(f"table {layer}.{name} does not exist in {self.root}")
-        return self.spark.read.format(self.fmt).load(paths)
+        return self._load(layer, name, list(folders.values()))
+
+    def _load(self, layer: str, name: str, folders: list[str]) -> DataFrame:
+        schema = next((c.schema for c in reversed(self.commits()) if (c.layer, c.name) == (layer, name) and c.path), None)
+        if schema is None:
+            return self.spark.read.format(self.fmt).load(folders)
+        declared = StructType.fromJson(json.loads(schema))
+        return self.spark.read.format(self.fmt).schema(declared).load(folders) if folders else self.spark.createDataFrame([], declared)
+
+    def read_parts(self, layer: str, name: str, parts: Iterable[str]) -> DataFrame:
+        """Only the given parts of a table written by ``write_parts``; parts without rows are left out."""
+        folders = self._state()[layer, name]
+        return self._load(layer, name, [folders[p] for p in parts if p in folders])
+
+    def write_parts(self, layer: str, name: str, df: DataFrame, parts: Iterable[str] | None = None, run_id: str = "",
+                    stage: str = "") -> None:
+        """Write a table in parts, named by its text column ``_part``, which readers don't see.
+
+        With ``parts``, only these are replaced, and emptied where df has no rows for them; the files of
+        all others stay as they are. One commit makes all parts visible together.
+        """
+        path = os.path.join(self.root, layer, name, f"p-{uuid.uuid4().hex}")
+        self._made.add(path)
+        df.write.format(self.fmt).mode("errorifexists").partitionBy(PART).save(path)
+        declared = StructType([f for f in df.schema if f.name != PART])
+        read = self.spark.read.format(self.fmt).schema(StructType([*declared.fields, StructField(PART, StringType())]))
+        written = {r[0] for r in read.load(path).select(PART).distinct().collect()}
+        self._commit(layer, name, "replace" if parts is None else "parts", path, run_id, stage, ",".join(sorted(written)),
+                     ",".join(sorted(set(parts or ()) - written)), declared.json())
 
     def write(self, layer: str, name: str, df: DataFrame, run_id: str = "", stage: str = "",
               partition_by: list[str] | None = None) -> str:
@@ -188,12 +236,12 @@ class TableStore:
         versions, which whoever keeps the storage has to remove.
         """
         commits = self.commits()
-        live = {p for paths in self._state(commits).values() for p in paths}
-        old = {c.path for c in commits if c.path and c.path not in live and layer in (None, c.layer)}
+        live = {folder for folders in self._state(commits).values() for folder in folders.values()}
+        old = {folder: c.path for c in commits if c.path and layer in (None, c.layer) for folder in c.folders().values() if folder not in live}
         left = []
-        for path in sorted(old):
+        for path, version in sorted(old.items()):
             target, files = self._files(path)
-            if path in self._made:
+            if version in self._made:
                 files.delete(target, True)
             elif files.exists(target):
                 left.append(path)
