@@ -118,8 +118,9 @@ def product_loss_ratio(policies: DataFrame, product: DataFrame, claims: DataFram
         "policy_sk", "premium", F.coalesce("lob_cd", F.lit("UNKNOWN")).alias("lob_cd"))
     settled = claims.where(F.col("claim_sk").isNotNull()).groupBy("claim_sk").agg(
         F.max(parse_amount("settlement_amt")).alias("settled"))
-    claim_lob = (claims.select("claim_sk", "policy_sk").where(F.col("claim_sk").isNotNull()).distinct()
-                 .join(pol.select("policy_sk", "lob_cd"), "policy_sk").select("lob_cd", "claim_sk").distinct()
+    named = (claims.select("claim_sk", "policy_sk").where(F.col("claim_sk").isNotNull()).distinct()
+             .join(pol.select("policy_sk", "lob_cd"), "policy_sk"))
+    claim_lob = (named.groupBy("claim_sk").agg(F.min_by("lob_cd", "policy_sk").alias("lob_cd"))  # its smallest policy's
                  .join(settled, "claim_sk", "left"))
     per_claims = claim_lob.groupBy("lob_cd").agg(
         F.count(F.lit(1)).cast("bigint").alias("claims"), F.sum(F.coalesce("settled", F.lit(0))).alias("settled"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -102,7 +103,7 @@ def ingest_to_bronze(spark: SparkSession, path: str, store: TableStore, checkpoi
     sink = BatchSink(store, f"bronze_{table}")
 
     def body(df: DataFrame, batch_id: int) -> None:
-        files = [r._file for r in df.distinct().collect()]
+        files = [unquote(r._file) for r in df.distinct().collect()]  # given as URIs
         bad = [f for f in files if spark.read.parquet(f).schema.simpleString() != declared.simpleString()]
         # Reading the good files by path keeps a column of another type from failing the whole batch.
         good = spark.read.schema(declared).parquet(*[f for f in files if f not in bad]) if len(bad) < len(files) else (

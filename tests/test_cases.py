@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import types as T
 
 from lakegraph.model import INSURANCE
-from lakegraph.operators import access
+from lakegraph.operators import access, analytics
 from lakegraph.operators import graph as G
 from lakegraph.operators import quality as Q
 from lakegraph.functions import property_name
-from lakegraph.sources.tables import read_csv
+from lakegraph.sources.store import TableStore
+from lakegraph.sources.tables import read_csv, read_source
+from lakegraph.streaming import jobs as stream_jobs
 
 
 def test_property_names():
@@ -98,3 +100,20 @@ def test_csv_scan_quotes_newlines_and_reordered_headers(spark, scratch):
         f.write("call_type_cd,call_type_sk,call_type_name,call_category_cd,active_ind\nA,1,n,1,1\n")
     with pytest.raises(Exception):
         read_csv(spark, bad, spec).collect()
+
+
+def test_a_claim_on_two_policies_counts_for_the_smallest(spark):
+    """The rows are made up for the test."""
+    policies = spark.createDataFrame([(1, 10, 100, "Y"), (2, 20, 100, "Y")], "policy_sk long, product_sk long, annual_premium_amt long, current_ind string")
+    product = spark.createDataFrame([(10, "AUTO"), (20, "HOME")], "product_sk long, lob_cd string")
+    claims = spark.createDataFrame([(5, 2, "30"), (5, 1, "40.5"), (6, 2, None)], "claim_sk long, policy_sk long, settlement_amt string")
+    got = {r.lob_cd: (r.claims, r.settled) for r in analytics.product_loss_ratio(policies, product, claims).collect()}
+    assert got == {"AUTO": (1, 40.5), "HOME": (1, 0.0)}
+
+
+def test_a_folder_name_with_spaces_streams_into_bronze(spark, data_dir, scratch):
+    folder = f"{scratch}/two words 100%"
+    read_source(spark, os.path.join(data_dir, "sf0.001"), "agent_event_details").limit(20).write.parquet(f"{folder}/part")
+    store = TableStore(spark, f"{scratch}/store")
+    stream_jobs.ingest_to_bronze(spark, f"{folder}/part", store, f"{scratch}/checkpoint")
+    assert store.read("bronze", "agent_event_details").count() == 20
