@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,3 +69,12 @@ def task_totals(df: DataFrame, schema: str, make: Callable[[], tuple[Callable[..
         yield flush()
 
     return df.mapInArrow(run, out_schema).groupBy(*names).agg(F.sum("n").alias("n"))
+
+
+def to_planes(values: np.ndarray) -> bytes:
+    """Bytes of numbers by place value: the high ones, mostly equal, then compress to almost nothing."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def from_planes(data: bytes, kind) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]

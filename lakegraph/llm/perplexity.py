@@ -8,23 +8,30 @@ target loss minus the background loss: below zero it reads like the target.
 
 Counts cover every document, word and pair of words. The table of frequent words and classes has a
 fixed size and travels with the tasks. Counts of the other words and their pairs grow with the
-corpus, so documents meet them in a join; what would crowd one key is in the table and never enters it.
+corpus: blocks of documents sum their own uses, exchange them by ranges of keys, and get back the sums.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakegraph.llm.batches import add_columns, task_totals
+from lakegraph.llm.batches import from_planes, task_totals, to_planes
 from lakegraph.sources.store import materialize
 
 CLASSES = 16
 START = 0
+START_KEY = xxhash.xxh3_64_intdigest(b"")
 
 
 def words_of(text: str | None) -> list[str]:
@@ -96,109 +103,193 @@ def losses(counts: np.ndarray, own: float = 0.7) -> np.ndarray:
     return -np.log(weight * counts / np.maximum(after, 1) + (1 - weight) * words)
 
 
-def token_keys(words: list[str]) -> np.ndarray:
-    """64-bit hashes of the start of a text and its words."""
-    seen = {w: xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")) for w in {"", *words}}
-    return np.array([seen[w] for w in ("", *words)], np.uint64)
+class WordKeys(dict):
+    """64-bit keys of words, remembered up to a bound: a hash whose last four bits are the length class."""
 
+    def __missing__(self, word: str) -> int:
+        if len(self) > 300_000:
+            self.clear()
+        h = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
+        key = self[word] = (h >> 4 << 4) | (min(len(word), CLASSES) - 1)
+        return key
 
-def pair_keys(keys: np.ndarray) -> np.ndarray:
-    """Hashes of each token together with the one before it."""
-    return (keys[:-1] ^ (keys[:-1] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + keys[1:]
 
+class Block:
+    """Tokens of some documents, and the uses of their rare words and of pairs with one.
 
-def rare_uses(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """``row``, ``target``, ``key``, ``n``: uses of each word outside the vocabulary and of each pair with one."""
-    def make():
-        number = Numbering(vocabulary)
-
-        def row(text):
-            rare, keys = number(text) >= number.size - CLASSES, token_keys(words_of(text))
-            found, uses = np.unique(np.concatenate([keys[rare], pair_keys(keys)[rare[:-1] | rare[1:]]]), return_counts=True)
-            return found.view(np.int64), uses
+    ``keys`` are the distinct rare words and pairs in order, ``uses`` counts them in target and
+    background documents. ``at`` leads from each rare word (``rare``) and then from each pair that
+    has one (``paired``, places in ``word``) to its key, ``own`` counts that key in the same document.
+    """
 
-        return row
+    def __init__(self, known: np.ndarray, numbers: np.ndarray, classes: int, hashes: WordKeys,
+                 texts: list[str | None], target: np.ndarray):
+        lists = [words_of(t) for t in texts]
+        sizes = np.array([len(words) + 1 for words in lists])
+        every = np.fromiter((k for words in lists for k in (START_KEY, *map(hashes.__getitem__, words))), np.uint64, sizes.sum())
+        place = np.minimum(np.searchsorted(known, every), len(known) - 1)
+        self.ids = np.where(known[place] == every, numbers[place], classes + (every & np.uint64(15)).astype(np.int64))
+        self.doc = np.repeat(np.arange(len(texts)), sizes)
+        self.side = np.stack([target, ~target])[:, self.doc]
+        self.word = np.flatnonzero(self.ids != START)
+        self.rare = np.flatnonzero(self.ids >= classes)
+        before = self.word - 1
+        self.paired = np.flatnonzero((self.ids[before] >= classes) | (self.ids[self.word] >= classes))
+        first, second = every[before[self.paired]], every[self.word[self.paired]]
+        pairs = (first ^ (first >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + second
+        tokens = np.concatenate([self.rare, self.word[self.paired]])
+        self.keys, self.at = np.unique(np.concatenate([every[self.rare], pairs]), return_inverse=True)
+        self.uses = np.stack([np.bincount(self.at, s, len(self.keys)) for s in self.side[:, tokens]])
+        self.own = same_document(self.doc[tokens], self.at)
+
+
+def same_document(doc: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """For each entry, how many of its document hold the same value."""
+    _, at, counts = np.unique(doc * (value.max(initial=0) + 1) + value, return_inverse=True, return_counts=True)
+    return counts[at]
+
+
+def block_maker(vocabulary: list[str]) -> Callable[[list[str | None], np.ndarray], Block]:
+    hashes = WordKeys()
+    keys = np.array([START_KEY, *map(hashes.__getitem__, vocabulary)], np.uint64)
+    order = np.argsort(keys)
+    return partial(Block, keys[order], order, len(keys), hashes)
+
+
+def in_blocks(docs: DataFrame, size: int) -> DataFrame:
+    """``block``, ``docs``: documents that follow each other in a task, as one compressed Arrow stream.
+
+    A block holds up to ``size`` bytes of text, or one longer text.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, held, block = [], 0, TaskContext.get().partitionId() << 32
 
-    listed = add_columns(docs.select("row", "target", "text"), "keys array<long>, uses array<int>", make).drop("text")
-    return (listed.select("row", "target", F.explode(F.arrays_zip("keys", "uses")).alias("k"))
-            .select("row", "target", F.col("k.keys").alias("key"), F.col("k.uses").alias("n")))
+        def flush():
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, gathered[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(pa.Table.from_batches(gathered).combine_chunks())
+            gathered.clear()
+            return pa.RecordBatch.from_arrays([pa.array([block]), pa.array([sink.getvalue().to_pybytes()])], ["block", "docs"])
+
+        for batch in batches:
+            start = 0
+            for i, n in enumerate(pc.binary_length(batch["text"]).fill_null(0).to_pylist()):
+                if held and held + n > size:
+                    gathered.append(batch.slice(start, i - start))
+                    yield flush()
+                    start, held, block = i, 0, block + 1
+                held += n + 100
+            gathered.append(batch.slice(start))
+        if held:
+            yield flush()
+
+    return docs.mapInArrow(run, "block long, docs binary")
+
+
+def documents_in(stream: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(stream.as_buffer()).read_all()
+
+
+def rare_uses(blocks: DataFrame, vocabulary: list[str], parts: int) -> DataFrame:
+    """Uses in each block of words outside the vocabulary and of pairs with one, packed by range of keys (``part``)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make = block_maker(vocabulary)
+        for batch in batches:
+            for block, stream in zip(batch["block"].to_pylist(), batch["docs"]):
+                docs = documents_in(stream)
+                made = make(docs["text"].to_pylist(), docs["target"].to_numpy())
+                part = ((made.keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+                edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)] if len(part) else []
+                cuts = [slice(i, j) for i, j in zip(edges, edges[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([int(part[c.start]) for c in cuts], pa.int64()), pa.array([block] * len(cuts), pa.int64()),
+                     pa.array([to_planes(np.diff(made.keys[c], prepend=np.uint64(0))) for c in cuts], pa.binary()),
+                     *[pa.array([to_planes(u[c].astype(np.int64)) for c in cuts], pa.binary()) for u in made.uses]],
+                    ["part", "block", "keys", "good", "rest"])
+
+    return blocks.mapInArrow(run, "part long, block long, keys binary, good binary, rest binary")
+
+
+def corpus_uses(table: pa.Table) -> pa.Table:
+    """The packed uses of one range of keys, summed over all blocks: each block gets the sums of its keys in their order."""
+    keys = [np.cumsum(from_planes(k.as_py(), np.uint64), dtype=np.uint64) for k in table["keys"]]
+    _, at = np.unique(np.concatenate(keys), return_inverse=True)
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
+    sums = []
+    for name in ("good", "rest"):
+        uses = np.bincount(at, np.concatenate([from_planes(u.as_py(), np.int64) for u in table[name]]))
+        sums.append(pa.array([to_planes(u) for u in np.split(uses[at].astype(np.int64), cuts)], pa.binary()))
+    return pa.table([table["block"], table["part"], *sums], ["block", "part", "good", "rest"])
 
 
 class Comparison:
-    """Summed loss difference of a text, given the counts of its rare words and pairs.
+    """Number of words and summed loss difference of each text of a block, given the corpus's counts.
 
     A document's own uses don't count for it, so a word or pair that no other document holds makes
     no difference. Both models trust the pairs after a word to the same degree, by its uses in the
     corpus: else the smaller model would seem to expect what neither has seen.
     """
 
-    def __init__(self, vocabulary: list[str], target: np.ndarray, background: np.ndarray):
-        self.number = Numbering(vocabulary)
+    def __init__(self, target: np.ndarray, background: np.ndarray):
         self.losses = [losses(m).astype(np.float32) for m in (target, background)]
         self.after = np.stack([target.sum(1), background.sum(1)])
         self.totals = np.stack([target.sum(0), background.sum(0)])
 
-    def __call__(self, text: str | None, target: bool, held: np.ndarray, good: np.ndarray, uses: np.ndarray) -> tuple[int, float]:
-        ids, keys = self.number(text), token_keys(words_of(text))
-        before, word = ids[:-1], ids[1:]
-        rare = ids >= self.number.size - CLASSES
-        chance = np.stack([np.exp(-m[before, word].astype(np.float64)) for m in self.losses])
-        own_side = np.array([[target], [not target]])
-        order = np.argsort(held)
-        held, counts = held[order], np.stack([good, uses - good])[:, order]
-
-        def elsewhere(of):
-            """Uses in other documents of each model, and in all documents."""
-            _, at, own = np.unique(of, return_inverse=True, return_counts=True)
-            place = np.minimum(np.searchsorted(held, of), max(0, len(held) - 1))
-            known = held[place] == of if len(held) else np.zeros(len(of), bool)
-            every = np.where(known, counts[:, place], 0) if len(held) else np.zeros((2, len(of)))
-            return np.where(known, every - own[at] * own_side, 0), every.sum(0)
-
-        others, every = elsewhere(keys.view(np.int64))
-        shares = 0.5 * others / np.maximum(1, self.totals[:, ids]) + 0.5 * every / np.maximum(1, self.totals[:, ids].sum(0))
-        chance *= np.where(rare & (every > 0), shares, 1)[:, 1:]
-        pairs, _ = elsewhere(pair_keys(keys).view(np.int64))
-        own = np.bincount(before, minlength=self.number.size)[before]
-        first = np.where(rare[:-1], others[:, :-1], self.after[:, before] - own * own_side)
-        seen = (rare[:-1] | rare[1:]) & (pairs.sum(0) > 0)
-        pairs, first, backed = pairs[:, seen], first[:, seen], chance[:, seen]
+    def __call__(self, block: Block, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``uses`` counts the block's keys in the target and background documents of the whole corpus."""
+        ids, doc, side, word = block.ids, block.doc, block.side, block.word
+        counts = uses[:, block.at]
+        shared = counts.sum(0) > block.own  # other documents hold it too
+        elsewhere = np.where(shared, counts - block.own * side[:, np.concatenate([block.rare, word[block.paired]])], 0)
+
+        rare, before = len(block.rare), word - 1
+        others, shares = np.zeros((2, len(ids))), np.ones((2, len(ids)))
+        others[:, block.rare] = elsewhere[:, :rare]
+        classes = self.totals[:, ids[block.rare]]
+        smoothed = 0.5 * elsewhere[:, :rare] / np.maximum(1, classes) + 0.5 * counts[:, :rare].sum(0) / np.maximum(1, classes.sum(0))
+        shares[:, block.rare] = np.where(shared[:rare], smoothed, 1)
+        chance = np.stack([np.exp(-m[ids[before], ids[word]].astype(np.float64)) for m in self.losses]) * shares[:, word]
+
+        own = same_document(doc[before], ids[before])
+        first = self.after[:, ids[before]] - own * side[:, before]
+        after_rare = np.isin(before, block.rare, assume_unique=True)
+        first[:, after_rare] = others[:, before[after_rare]]
+        seen, pairs = block.paired[shared[rare:]], elsewhere[:, rare:][:, shared[rare:]]
+        first, backed = first[:, seen], chance[:, seen]
         pooled = pairs.sum(0) / first.sum(0)
         follows = 0.5 * np.where(first > 0, pairs / np.maximum(1, first), pooled) + 0.5 * pooled
         trust = 0.7 * first.sum(0) / (first.sum(0) + 5)
         chance[:, seen] = trust * follows + (1 - trust) * backed
-        return len(word), float((np.log(chance[1]) - np.log(chance[0])).sum())
+        texts = doc[-1] + 1
+        return np.bincount(doc[word], minlength=texts), np.bincount(doc[word], np.log(chance[1]) - np.log(chance[0]), texts)
 
 
-def compare_models(docs: DataFrame, size: int = 1000) -> DataFrame:
+def compare_models(docs: DataFrame, size: int = 1000, block_size: int = 4_000_000) -> DataFrame:
     """Replaces ``text`` by ``n_words``, ``loss_difference`` in documents (``text``, ``target`` boolean, any others).
 
     Every row counts and is scored on its own, repeated ids too. Null texts and texts without words
-    get 0; a null target counts as background. ``size`` words have bigrams of their own.
+    get 0; a null target counts as background. ``size`` words have bigrams of their own. Documents
+    exchange the counts of all other words and pairs in blocks of ``block_size`` bytes of text.
     """
     vocabulary = shared_vocabulary(docs, size)
     target, background = bigram_counts(docs, vocabulary)
     others = [c for c in docs.columns if c not in ("text", "n_words", "loss_difference")]
-    kept = materialize(docs.select(F.struct(*others).alias("others"), F.coalesce("target", F.lit(False)).alias("target"), "text",
-                                   F.monotonically_increasing_id().alias("row")), "model-documents")
-    rare = materialize(rare_uses(kept, vocabulary), "model-uses")
-    counts = (rare.groupBy("key").agg(F.sum(F.when(F.col("target"), F.col("n")).otherwise(0)).alias("good"),
-                                      F.sum("n").alias("uses"), F.count("*").alias("held")).where("held > 1").drop("held"))
-    met = (rare.select("row", "key").join(counts, "key").groupBy("row")
-           .agg(F.collect_list(F.struct("key", "good", "uses")).alias("met")))
+    read = docs.select(F.struct(*others).alias("others"), F.coalesce("target", F.lit(False)).alias("target"), "text")
+    blocks = materialize(in_blocks(read, block_size), "model-documents")
+    parts = max(64, int(target.sum() + background.sum()) // 2_000_000)  # a task holds one part of the keys
+    uses = (rare_uses(blocks, vocabulary, parts).groupBy("part")
+            .applyInArrow(corpus_uses, "block long, part long, good binary, rest binary"))
     tables = docs.sparkSession.sparkContext.broadcast((target, background))
 
-    def make():
-        compare = Comparison(vocabulary, *tables.value)
-
-        def row(read):
-            n, loss = compare(read["text"], read["target"], *[np.array(read[c] or [], np.int64) for c in ("key", "good", "uses")])
-            return n, loss / max(1, n)
-
-        return row
+    def score(block: pa.Table, uses: pa.Table) -> pa.Table:
+        docs, uses = documents_in(block["docs"][0]), uses.sort_by("part")
+        made = block_maker(vocabulary)(docs["text"].to_pylist(), docs["target"].to_numpy())
+        counts = [np.concatenate([np.zeros(0, np.int64), *[from_planes(u.as_py(), np.int64) for u in uses[c]]]) for c in ("good", "rest")]
+        n, loss = Comparison(*tables.value)(made, np.stack(counts))
+        return pa.table({"others": docs["others"], "n_words": n, "loss_difference": loss / np.maximum(1, n)})
 
-    read = F.struct("text", "target", *[F.col(f"met.{c}").alias(c) for c in ("key", "good", "uses")]).alias("read")
-    return (add_columns(kept.join(met, "row", "left").select("others", read), "n_words long, loss_difference double", make, "read")
+    scored = StructType([read.schema["others"]]).add("n_words", "long").add("loss_difference", "double")
+    return (blocks.groupBy("block").cogroup(uses.groupBy("block")).applyInArrow(score, scored)
             .select("others.*", "n_words", "loss_difference"))
 
 
