@@ -11,7 +11,8 @@ Only components are wanted, so a key's documents are first compared with one of
 pivot, and not with each other. Keys of one group fall to a few different pivots, which joins most
 of it at once. Documents of keys that still span several components then meet only where they share
 one of their rarest shingles, as similar sets must: a passage that thousands of documents share
-makes no pairs. Every link is confirmed on the whole sets.
+makes no pairs. There too each meets a few others first, and all others only if these leave them in
+different components. Every link is confirmed on the whole sets.
 """
 
 from __future__ import annotations
@@ -175,19 +176,32 @@ def _rarest(texts: DataFrame, percent: int) -> DataFrame:
             .select("node", "part", "n", "place", "print"))
 
 
-def _sharing(rare: DataFrame, percent: int) -> DataFrame:
+def _sharing(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) of different components that share a rare shingle and can still be similar.
 
     Sets must be of like size. If a shingle is the rarest that both hold, they have in common at most
     that one and those after it in the shorter rest, which must be enough for the similarity.
     """
-    left, right = [rare.select("print", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "part", "n", "place")]) for side in "ab"]
+    once = left is right
+    left, right = [rare.select("print", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "part", "n", "place")])
+                   for rare, side in ((left, "a"), (right, "b"))]
     common = 1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
     able = ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
             & ((100 + percent) * common >= percent * (F.col("n_a") + F.col("n_b"))))
-    same = left["print"] == right["print"]
-    return left.join(right, same & (F.col("part_a") != F.col("part_b")) & (F.col("node_a") < F.col("node_b")) & able).select(
-        F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    apart = F.col("part_a") < F.col("part_b") if once else F.col("part_a") != F.col("part_b")
+    return left.join(right, (left["print"] == right["print"]) & apart & able).select(
+        F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+
+
+def _few(rare: DataFrame) -> DataFrame:
+    """Of each rare shingle up to four documents, others for each shingle: a large group is joined by these mostly."""
+    one = F.min_by(F.struct("node", "part", "n", "place"), F.xxhash64("node", "print")).alias("one")
+    return rare.groupBy("print", F.pmod(F.xxhash64("node"), F.lit(4)).alias("quarter")).agg(one).select("print", "one.*")
+
+
+def _joined(stars: DataFrame, links: DataFrame) -> DataFrame:
+    """Components (``node``, ``component``) after further links (``a``, ``b``)."""
+    return component_stars(stars.selectExpr("component AS src", "node AS dst").unionByName(links.selectExpr("a AS src", "b AS dst")))
 
 
 def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -216,11 +230,12 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     pivots = materialize(loose.groupBy("key").agg(chosen.alias("pivot")), "near-pivots")
     pairs = loose.join(pivots, "key").where("node <> pivot").selectExpr("least(node, pivot) AS a", "greatest(node, pivot) AS b")
     found = materialize(_confirmed(_near(pairs, heads, percent), texts, percent), "near-links")
-    links = equal.unionByName(found.selectExpr("a AS src", "b AS dst"))
-    parts = _between_parts(loose, component_stars(links)).select("node", "part").distinct()
+    stars = component_stars(equal.unionByName(found.selectExpr("a AS src", "b AS dst")))
+    parts = _between_parts(loose, stars).select("node", "part").distinct()
     rare = materialize(_rarest(texts.join(parts, F.col("doc_id") == F.col("node")), percent), "near-rare")
-    links = links.unionByName(_confirmed(_near(_sharing(rare, percent), heads, percent), texts, percent).selectExpr("a AS src", "b AS dst"))
-    groups = component_stars(links)
+    stars = _joined(stars, _confirmed(_near(_sharing(rare, _few(rare), percent), heads, percent), texts, percent))
+    rare = materialize(rare.drop("part").join(stars, "node", "left").withColumn("part", F.coalesce("component", "node")), "near-rare")
+    groups = _joined(stars, _confirmed(_near(_sharing(rare, rare, percent), heads, percent), texts, percent))
     component = F.coalesce("component", "doc_id")
     return (signs.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
