@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -119,7 +119,7 @@ class Block:
 
     ``keys`` are the distinct rare words and pairs in order, ``uses`` counts them in target and
     background documents. ``at`` leads from each rare word (``rare``) and then from each pair that
-    has one (``paired``, places in ``word``) to its key, ``own`` counts that key in the same document.
+    has one (``paired``, places in ``word``) to its key; ``tokens`` are their places.
     """
 
     def __init__(self, known: np.ndarray, numbers: np.ndarray, classes: int, hashes: WordKeys,
@@ -137,10 +137,9 @@ class Block:
         self.paired = np.flatnonzero((self.ids[before] >= classes) | (self.ids[self.word] >= classes))
         first, second = every[before[self.paired]], every[self.word[self.paired]]
         pairs = (first ^ (first >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + second
-        tokens = np.concatenate([self.rare, self.word[self.paired]])
+        self.tokens = np.concatenate([self.rare, self.word[self.paired]])
         self.keys, self.at = np.unique(np.concatenate([every[self.rare], pairs]), return_inverse=True)
-        self.uses = np.stack([np.bincount(self.at, s, len(self.keys)) for s in self.side[:, tokens]])
-        self.own = same_document(self.doc[tokens], self.at)
+        self.uses = np.stack([np.bincount(self.at, s, len(self.keys)) for s in self.side[:, self.tokens]])
 
 
 def same_document(doc: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -149,7 +148,9 @@ def same_document(doc: np.ndarray, value: np.ndarray) -> np.ndarray:
     return counts[at]
 
 
-def block_maker(vocabulary: list[str]) -> Callable[[list[str | None], np.ndarray], Block]:
+@cache
+def block_maker(vocabulary: tuple[str, ...]) -> Callable[[list[str | None], np.ndarray], Block]:
+    """Makes blocks; one maker serves all blocks of a process, as it remembers the keys of words."""
     hashes = WordKeys()
     keys = np.array([START_KEY, *map(hashes.__getitem__, vocabulary)], np.uint64)
     order = np.argsort(keys)
@@ -190,10 +191,20 @@ def documents_in(stream: pa.Scalar) -> pa.Table:
     return pa.ipc.open_stream(stream.as_buffer()).read_all()
 
 
+def packed_counts(values: np.ndarray) -> bytes:
+    """Counts, most of them 0 or 1, in about a bit each; the length comes first."""
+    return len(values).to_bytes(8, "little") + pa.compress(to_planes(values.astype(np.int64)), "zstd", asbytes=True)
+
+
+def unpacked_counts(data: bytes) -> np.ndarray:
+    size = 8 * int.from_bytes(data[:8], "little")
+    return from_planes(pa.decompress(data[8:], size, "zstd", asbytes=True), np.int64)
+
+
 def rare_uses(blocks: DataFrame, vocabulary: list[str], parts: int) -> DataFrame:
     """Uses in each block of words outside the vocabulary and of pairs with one, packed by range of keys (``part``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        make = block_maker(vocabulary)
+        make = block_maker(tuple(vocabulary))
         for batch in batches:
             for block, stream in zip(batch["block"].to_pylist(), batch["docs"]):
                 docs = documents_in(stream)
@@ -204,7 +215,7 @@ def rare_uses(blocks: DataFrame, vocabulary: list[str], parts: int) -> DataFrame
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([int(part[c.start]) for c in cuts], pa.int64()), pa.array([block] * len(cuts), pa.int64()),
                      pa.array([to_planes(np.diff(made.keys[c], prepend=np.uint64(0))) for c in cuts], pa.binary()),
-                     *[pa.array([to_planes(u[c].astype(np.int64)) for c in cuts], pa.binary()) for u in made.uses]],
+                     *[pa.array([packed_counts(u[c]) for c in cuts], pa.binary()) for u in made.uses]],
                     ["part", "block", "keys", "good", "rest"])
 
     return blocks.mapInArrow(run, "part long, block long, keys binary, good binary, rest binary")
@@ -217,8 +228,8 @@ def corpus_uses(table: pa.Table) -> pa.Table:
     cuts = np.cumsum([len(k) for k in keys])[:-1]
     sums = []
     for name in ("good", "rest"):
-        uses = np.bincount(at, np.concatenate([from_planes(u.as_py(), np.int64) for u in table[name]]))
-        sums.append(pa.array([to_planes(u) for u in np.split(uses[at].astype(np.int64), cuts)], pa.binary()))
+        uses = np.bincount(at, np.concatenate([unpacked_counts(u.as_py()) for u in table[name]]))
+        sums.append(pa.array([packed_counts(u) for u in np.split(uses[at], cuts)], pa.binary()))
     return pa.table([table["block"], table["part"], *sums], ["block", "part", "good", "rest"])
 
 
@@ -231,7 +242,7 @@ class Comparison:
     """
 
     def __init__(self, target: np.ndarray, background: np.ndarray):
-        self.losses = [losses(m).astype(np.float32) for m in (target, background)]
+        self.chances = [np.exp(-losses(m)).astype(np.float32) for m in (target, background)]
         self.after = np.stack([target.sum(1), background.sum(1)])
         self.totals = np.stack([target.sum(0), background.sum(0)])
 
@@ -239,8 +250,10 @@ class Comparison:
         """``uses`` counts the block's keys in the target and background documents of the whole corpus."""
         ids, doc, side, word = block.ids, block.doc, block.side, block.word
         counts = uses[:, block.at]
-        shared = counts.sum(0) > block.own  # other documents hold it too
-        elsewhere = np.where(shared, counts - block.own * side[:, np.concatenate([block.rare, word[block.paired]])], 0)
+        own, several = np.ones(len(block.at), np.int64), counts.sum(0) > 1
+        own[several] = same_document(doc[block.tokens[several]], block.at[several])
+        shared = counts.sum(0) > own  # other documents hold it too
+        elsewhere = np.where(shared, counts - own * side[:, block.tokens], 0)
 
         rare, before = len(block.rare), word - 1
         others, shares = np.zeros((2, len(ids))), np.ones((2, len(ids)))
@@ -248,7 +261,7 @@ class Comparison:
         classes = self.totals[:, ids[block.rare]]
         smoothed = 0.5 * elsewhere[:, :rare] / np.maximum(1, classes) + 0.5 * counts[:, :rare].sum(0) / np.maximum(1, classes.sum(0))
         shares[:, block.rare] = np.where(shared[:rare], smoothed, 1)
-        chance = np.stack([np.exp(-m[ids[before], ids[word]].astype(np.float64)) for m in self.losses]) * shares[:, word]
+        chance = np.stack([m[ids[before], ids[word]].astype(np.float64) for m in self.chances]) * shares[:, word]
 
         own = same_document(doc[before], ids[before])
         first = self.after[:, ids[before]] - own * side[:, before]
@@ -279,13 +292,13 @@ def compare_models(docs: DataFrame, size: int = 1000, block_size: int = 4_000_00
     parts = max(64, int(target.sum() + background.sum()) // 2_000_000)  # a task holds one part of the keys
     uses = (rare_uses(blocks, vocabulary, parts).groupBy("part")
             .applyInArrow(corpus_uses, "block long, part long, good binary, rest binary"))
-    tables = docs.sparkSession.sparkContext.broadcast((target, background))
+    model = docs.sparkSession.sparkContext.broadcast(Comparison(target, background))
 
     def score(block: pa.Table, uses: pa.Table) -> pa.Table:
         docs, uses = documents_in(block["docs"][0]), uses.sort_by("part")
-        made = block_maker(vocabulary)(docs["text"].to_pylist(), docs["target"].to_numpy())
-        counts = [np.concatenate([np.zeros(0, np.int64), *[from_planes(u.as_py(), np.int64) for u in uses[c]]]) for c in ("good", "rest")]
-        n, loss = Comparison(*tables.value)(made, np.stack(counts))
+        made = block_maker(tuple(vocabulary))(docs["text"].to_pylist(), docs["target"].to_numpy())
+        counts = [np.concatenate([np.zeros(0, np.int64), *[unpacked_counts(u.as_py()) for u in uses[c]]]) for c in ("good", "rest")]
+        n, loss = model.value(made, np.stack(counts))
         return pa.table({"others": docs["others"], "n_words": n, "loss_difference": loss / np.maximum(1, n)})
 
     scored = StructType([read.schema["others"]]).add("n_words", "long").add("loss_difference", "double")
