@@ -1,12 +1,14 @@
 """Structured Streaming jobs over arriving extract files.
 
 Sources are file streams over a landing folder or glob, read with the table's declared
-schema, one file per micro-batch, in file order. Sinks are ``foreachBatch`` writers into
+schema, in file order, in micro-batches of many files up to a total size: a backlog takes few
+batches, however many files it lies in. Sinks are ``foreachBatch`` writers into
 a ``TableStore``: every table write of a batch is committed under the stream's name and the
 batch id. A batch replayed after a restart (Spark re-runs the last uncommitted batch) repeats
 only the writes that are missing, so a stop between two of them neither loses nor doubles rows. Progress lives
 in the query's checkpoint folder on shared storage. Results include late rows: no
-watermark drops anything, so state is kept for all keys.
+watermark drops anything. What has to be known of earlier rows lies in appended tables of the store, not
+in executors' memory, and no batch writes it again.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from lakegraph.operators.integrity import parent_keys
 from lakegraph.sources.store import TableStore, new_run_root
 from lakegraph.sources.tables import read_source
 
-ORDER = ["_file", "_row"]
+ORDER = ["_time", "_file", "_row"]  # in which rows arrive
+BATCH_BYTES = 1 << 30
 
 
 def table_glob(source_dir: str, table: str) -> str:
@@ -33,11 +36,15 @@ def table_glob(source_dir: str, table: str) -> str:
     return os.path.join(source_dir, f"{table}[.]parquet")
 
 
-def file_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream a table's files with its declared schema, adding the file-order columns _file, _row."""
+def file_stream(spark: SparkSession, path: str, table: str, batch_bytes: int | None = None) -> DataFrame:
+    """Stream a table's files with its declared schema, adding the file-order columns _time, _file, _row.
+
+    A batch takes files up to ``batch_bytes`` altogether, and always at least one.
+    """
     schema = INSURANCE.table(table).schema
-    s = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    return s.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    s = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes or BATCH_BYTES).parquet(path)
+    return s.select("*", F.col("_metadata.file_modification_time").alias("_time"),
+                    F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
 class BatchSink:
@@ -63,6 +70,15 @@ class BatchSink:
         if not self._committed(batch_id, layer, name):
             self.store.write(layer, name, df, self.stream, f"batch-{batch_id}")
 
+    def rows(self, batch_id: int, layer: str, name: str, earlier: bool = False) -> DataFrame | None:
+        """What a batch, or all ``earlier`` ones, appended to a table; None where they have written nothing.
+
+        Follow-up writes start from these rows, which a replayed batch finds as they were.
+        """
+        paths = [c.path for c in self.store.commits() if (c.run_id, c.layer, c.name) == (self.stream, layer, name)
+                 and (c.stage == f"batch-{batch_id}") != earlier]
+        return self.store.spark.read.format(self.store.fmt).load(paths) if paths else None
+
     def finish(self, batch_id: int) -> None:
         self.store.mark(f"{self.stream}-batch-{batch_id}", self.stream, f"batch-{batch_id}")
 
@@ -193,23 +209,35 @@ def sessionize(events: DataFrame, entity: str, ts: str, gap_seconds: int, row_co
              "events")
 
 
+def joined_sessions(sessions: DataFrame, entity: str) -> DataFrame:
+    """Sessions of different rows brought together: those less than the gap apart become one.
+
+    ``session_end`` lies one gap after the last start, so a session that starts before it continues.
+    """
+    order = Window.partitionBy(entity).orderBy("session_start", "session_end")
+    until = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = sessions.withColumn("_new", F.coalesce(F.col("session_start") >= until, F.lit(True)).cast("int"))
+    return (marked.withColumn("_seq", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(entity, "_seq").agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                                         F.sum("events").alias("events")).drop("_seq"))
+
+
 def agent_sessions(spark: SparkSession, path: str, store: TableStore, checkpoint: str, gap_seconds: int = 1800) -> DataFrame:
-    """Keep the distinct agent events seen so far and, each batch, rebuild the sessions of the agents it touched."""
+    """Keep the distinct agent events seen so far and, each batch, join the sessions of its new ones to the stored sessions."""
     cols = INSURANCE.table("agent_event_details").column_names
     sink = BatchSink(store, "agent_sessions")
 
     def body(df: DataFrame, batch_id: int) -> None:
-        rows = _data(df).distinct()
-        if store.exists("stream", "agent_event_rows"):
-            rows = rows.join(store.read("stream", "agent_event_rows"), cols, "left_anti")
+        rows, seen = _data(df).where("agent_sk IS NOT NULL AND event_start_dtm IS NOT NULL").distinct(), sink.rows(
+            batch_id, "stream", "agent_event_rows", earlier=True)
+        if seen is not None:
+            rows = rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in cols], "left_anti")
         sink.append("stream", "agent_event_rows", rows, batch_id)
-        seen = store.read("stream", "agent_event_rows")
-        touched = seen.join(df.select("agent_sk").distinct(), "agent_sk", "left_semi")
-        fresh = sessionize(touched, "agent_sk", "event_start_dtm", gap_seconds, [c for c in cols if c not in ("agent_sk", "event_start_dtm")])
+        sessions = sessionize(sink.rows(batch_id, "stream", "agent_event_rows"), "agent_sk", "event_start_dtm", gap_seconds,
+                              [c for c in cols if c not in ("agent_sk", "event_start_dtm")])
         if store.exists("stream", "agent_sessions"):
-            kept = store.read("stream", "agent_sessions").join(df.select("agent_sk").distinct(), "agent_sk", "left_anti")
-            fresh = kept.unionByName(fresh)
-        sink.replace("stream", "agent_sessions", fresh, batch_id)
+            sessions = joined_sessions(store.read("stream", "agent_sessions").unionByName(sessions), "agent_sk")
+        sink.replace("stream", "agent_sessions", sessions, batch_id)
 
     run_until_caught_up(file_stream(spark, path, "agent_event_details"), _idempotent(sink, body), checkpoint)
     return store.read("stream", "agent_sessions")

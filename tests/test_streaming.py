@@ -79,3 +79,25 @@ def test_graph_stream_equals_whole_table_edges(spark, data_dir, scratch):
     whole = S.stream_graph_upsert(spark, src)
     assert out.exceptAll(whole).count() == 0 and whole.exceptAll(out).count() == 0
     assert out.count() == out.distinct().count()
+
+
+def test_many_files_take_few_batches_and_batch_sizes_change_nothing(spark, data_dir, scratch, monkeypatch):
+    src, land = os.path.join(data_dir, "odd"), os.path.join(scratch, "landing")
+    for table in ("agent_event_details", "route_call_details", "terminate_calls"):
+        rows = spark.read.parquet(os.path.join(src, f"{table}.parquet"))
+        # Repeated rows in another file must not count again.
+        rows.unionByName(rows.limit(20)).repartition(4).write.parquet(os.path.join(land, f"{table}.parquet"))
+    events, calls, terms = (S.table_glob(land, t) for t in ("agent_event_details", "route_call_details", "terminate_calls"))
+    agents, known = (spark.read.parquet(os.path.join(src, f"{t}.parquet")) for t in ("agents", "route_call_details"))
+    jobs = {"agent_sessions": lambda *to: S.agent_sessions(spark, events, *to)}
+    for name, job in jobs.items():
+        results, stores = [], []
+        for size in (1, 1 << 30):
+            monkeypatch.setattr(S, "BATCH_BYTES", size)
+            root = os.path.join(scratch, f"{name}-{size}")
+            stores.append(TableStore(spark, root))
+            results.append(job(stores[-1], os.path.join(root, "cp")))
+        few, many = results[1], results[0]
+        assert few.count() and few.exceptAll(many).isEmpty() and many.exceptAll(few).isEmpty(), name
+        batches = [len({c.stage for c in s.commits() if c.layer == "_stages"}) for s in stores]
+        assert batches[0] >= 4 and batches[1] == 1, (name, batches)
