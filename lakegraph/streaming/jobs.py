@@ -297,22 +297,32 @@ def call_termination_join(spark: SparkSession, calls_path: str, terms_path: str,
                           checkpoint: str) -> DataFrame:
     """Each call matched to terminations within a day of its start, as both streams arrive.
 
-    A stream-stream inner join; with no watermark both sides stay in state, so a late row
-    on either side still finds its match.
+    Both sides are appended to the store. A batch's calls meet all terminations so far, its
+    terminations also the earlier calls, so a late row on either side still finds its match.
     """
-    calls = file_stream(spark, calls_path, "route_call_details").select(
-        F.col("route_call_sk").alias("c_key"), "call_start_dtm").where(F.col("c_key").isNotNull())
+    call, term = ["c_key", "call_start_dtm"], ["t_key", "termination_call_sk", "termination_dtm"]
+    calls = file_stream(spark, calls_path, "route_call_details").select(F.col("route_call_sk").alias("c_key"), "call_start_dtm")
     terms = file_stream(spark, terms_path, "terminate_calls").select(
         F.col("route_call_sk").alias("t_key"), "termination_call_sk", "termination_dtm")
-    j = calls.join(terms, F.expr(
-        "c_key = t_key AND termination_dtm >= call_start_dtm AND termination_dtm <= call_start_dtm + INTERVAL 1 DAY"))
+    both = calls.where("c_key IS NOT NULL AND call_start_dtm IS NOT NULL").unionByName(
+        terms.where("t_key IS NOT NULL AND termination_dtm IS NOT NULL"), allowMissingColumns=True)
     sink = BatchSink(store, "call_termination_join")
 
-    def body(df: DataFrame, batch_id: int) -> None:
-        sink.append("stream", "call_terminations", df.select(
-            F.col("c_key").alias("route_call_sk"), "termination_call_sk", "call_start_dtm", "termination_dtm"), batch_id)
+    def matches(calls: DataFrame, terms: DataFrame) -> DataFrame:
+        near = "c_key = t_key AND termination_dtm >= call_start_dtm AND termination_dtm <= call_start_dtm + INTERVAL 1 DAY"
+        return calls.join(terms, F.expr(near)).select(
+            F.col("c_key").alias("route_call_sk"), "termination_call_sk", "call_start_dtm", "termination_dtm")
 
-    run_until_caught_up(j, _idempotent(sink, body), checkpoint)
+    def body(df: DataFrame, batch_id: int) -> None:
+        sink.append("stream", "arrived_calls", df.where("c_key IS NOT NULL").select(*call).distinct(), batch_id)
+        sink.append("stream", "arrived_terminations", df.where("t_key IS NOT NULL").select(*term).distinct(), batch_id)
+        found = matches(sink.rows(batch_id, "stream", "arrived_calls"), store.read("stream", "arrived_terminations"))
+        earlier = sink.rows(batch_id, "stream", "arrived_calls", earlier=True)
+        if earlier is not None:
+            found = found.unionByName(matches(earlier, sink.rows(batch_id, "stream", "arrived_terminations")))
+        sink.append("stream", "call_terminations", found, batch_id)
+
+    run_until_caught_up(both, _idempotent(sink, body), checkpoint)
     matched = store.read("stream", "call_terminations").distinct()
     secs = F.floor((epoch_micros("termination_dtm") - epoch_micros("call_start_dtm")) / F.lit(1_000_000)).cast("bigint")
     return matched.withColumn("seconds_to_termination", secs)
