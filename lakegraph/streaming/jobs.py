@@ -146,23 +146,29 @@ def stream_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def call_volume_windows(spark: SparkSession, path: str, store: TableStore, checkpoint: str) -> DataFrame:
     """Distinct calls per routing queue and hourly event-time window, late rows included.
 
-    A streaming de-duplication of (window, queue, call) followed by a count, kept in the
-    query's state store; each batch replaces the stored result with the complete counts.
+    Each batch appends the (window, queue, call) triples that no earlier one had, then adds their
+    counts to the stored result.
     """
     calls = file_stream(spark, path, "route_call_details").where(
         F.col("call_start_dtm").isNotNull() & F.col("route_call_sk").isNotNull())
-    w = calls.select(F.window("call_start_dtm", "1 hour").alias("w"), "routing_queue_cd", "route_call_sk")
-    counts = (w.dropDuplicates(["w", "routing_queue_cd", "route_call_sk"])
-              .groupBy("w", "routing_queue_cd").agg(F.count(F.lit(1)).alias("calls")))
+    triple = ["window_start", "routing_queue_cd", "route_call_sk"]
+    keys = calls.select(F.window("call_start_dtm", "1 hour").start.cast("timestamp_ntz").alias("window_start"), *triple[1:])
     sink = BatchSink(store, "call_volume_windows")
 
     def body(df: DataFrame, batch_id: int) -> None:
-        sink.replace("stream", "call_volume_windows", df.select(
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"), "routing_queue_cd",
-            F.col("calls").cast("bigint").alias("calls")), batch_id)
-
-    run_until_caught_up(counts, _idempotent(sink, body), checkpoint, output_mode="complete")
+        fresh, seen = df.distinct(), sink.rows(batch_id, "stream", "windowed_calls", earlier=True)
+        if seen is not None:
+            same = [fresh[c].eqNullSafe(seen[c]) for c in triple]
+            fresh = fresh.join(seen, same, "left_anti")
+        sink.append("stream", "windowed_calls", fresh, batch_id)
+        counts = sink.rows(batch_id, "stream", "windowed_calls").groupBy(*triple[:2]).agg(F.count(F.lit(1)).alias("calls"))
+        if store.exists("stream", "call_volume_windows"):
+            counts = counts.unionByName(store.read("stream", "call_volume_windows").select(counts.columns))
+        sink.replace("stream", "call_volume_windows", counts.groupBy(*triple[:2]).agg(F.sum("calls").alias("calls")).select(
+            "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+            "routing_queue_cd", "calls"), batch_id)
+
+    run_until_caught_up(keys, _idempotent(sink, body), checkpoint)
     return store.read("stream", "call_volume_windows")
 
 

@@ -90,7 +90,8 @@ def test_many_files_take_few_batches_and_batch_sizes_change_nothing(spark, data_
     events, calls, terms = (S.table_glob(land, t) for t in ("agent_event_details", "route_call_details", "terminate_calls"))
     agents, known = (spark.read.parquet(os.path.join(src, f"{t}.parquet")) for t in ("agents", "route_call_details"))
     jobs = {"agent_sessions": lambda *to: S.agent_sessions(spark, events, *to),
-            "call_termination_join": lambda *to: S.call_termination_join(spark, calls, terms, *to)}
+            "call_termination_join": lambda *to: S.call_termination_join(spark, calls, terms, *to),
+            "call_volume_windows": lambda *to: S.call_volume_windows(spark, calls, *to)}
     for name, job in jobs.items():
         results, stores = [], []
         for size in (1, 1 << 30):
