@@ -376,20 +376,20 @@ def stream_event_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def graph_upsert_stream(spark: SparkSession, path: str, calls: DataFrame, agents: DataFrame, store: TableStore,
                         checkpoint: str) -> DataFrame:
-    """Upsert AgentEventDetail nodes and add HAS_AGENT_EVENT and PERFORMS edges, batch by batch."""
+    """Upsert AgentEventDetail nodes and add HAS_AGENT_EVENT and PERFORMS edges, batch by batch.
+
+    Of a repeated id the row that arrived last wins. Batches append their nodes; once the stream is caught
+    up, one upsert brings the node table up to date with all of them, instead of one rewrite for each.
+    """
     spec = INSURANCE.table("agent_event_details")
     call_keys, agent_keys = parent_keys(calls, "route_call_sk"), parent_keys(agents, "agent_sk")
     sink = BatchSink(store, "graph_stream")
 
     def body(df: DataFrame, batch_id: int) -> None:
-        rows = _data(df)
-        batch_nodes = G.project_nodes(rows, spec.label, spec.key)
-        props = [c for c in batch_nodes.columns if c not in ("label", "id")]
-        batch_nodes = G.pick_one_per_key(batch_nodes, "id", props)
-        if store.exists("node", spec.label):
-            batch_nodes = G.upsert_nodes(store.read("node", spec.label), batch_nodes, "id").drop("outcome")
-        sink.replace("node", spec.label, batch_nodes, batch_id)
-        keyed = rows.where(F.col("agent_event_sk").isNotNull())
+        rows = df.select(*spec.column_names, F.unix_micros("_time").alias("arrived_time"), F.col("_file").alias("arrived_file"))
+        nodes = G.project_nodes(rows, spec.label, spec.key).withColumn("arrived_batch", F.lit(batch_id))
+        sink.append("stream", "arrived_nodes", nodes, batch_id)
+        keyed = sink.rows(batch_id, "stream", "arrived_nodes")
         has = (keyed.where(F.col("route_call_sk").isNotNull())
                .join(call_keys, F.col("route_call_sk") == F.col("k"), "left_semi")
                .select(F.lit("HAS_AGENT_EVENT").alias("rel_type"), F.col("route_call_sk").cast("string").alias("src_id"),
@@ -404,6 +404,12 @@ def graph_upsert_stream(spark: SparkSession, path: str, calls: DataFrame, agents
         sink.append("edge", "agent_event_edges", new, batch_id)
 
     run_until_caught_up(file_stream(spark, path, "agent_event_details"), _idempotent(sink, body), checkpoint)
+    merged = max((c.seq for c in store.commits() if (c.layer, c.name) == ("node", spec.label)), default=0)
+    waiting = [c.path for c in store.commits() if (c.layer, c.name) == ("stream", "arrived_nodes") and c.seq > merged]
+    if waiting:
+        arrived, order = spark.read.format(store.fmt).load(waiting), ["arrived_batch", "arrived_time", "arrived_file"]
+        previous = store.read("node", spec.label) if store.exists("node", spec.label) else arrived.drop(*order).limit(0)
+        store.write("node", spec.label, G.upsert_nodes(previous, arrived, "id", order).drop("outcome", *order), "graph_stream")
     return store.read("edge", "agent_event_edges")
 
 

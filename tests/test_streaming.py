@@ -91,7 +91,8 @@ def test_many_files_take_few_batches_and_batch_sizes_change_nothing(spark, data_
     agents, known = (spark.read.parquet(os.path.join(src, f"{t}.parquet")) for t in ("agents", "route_call_details"))
     jobs = {"agent_sessions": lambda *to: S.agent_sessions(spark, events, *to),
             "call_termination_join": lambda *to: S.call_termination_join(spark, calls, terms, *to),
-            "call_volume_windows": lambda *to: S.call_volume_windows(spark, calls, *to)}
+            "call_volume_windows": lambda *to: S.call_volume_windows(spark, calls, *to),
+            "graph_stream": lambda *to: S.graph_upsert_stream(spark, events, known, agents, *to)}
     for name, job in jobs.items():
         results, stores = [], []
         for size in (1, 1 << 30):
@@ -103,3 +104,5 @@ def test_many_files_take_few_batches_and_batch_sizes_change_nothing(spark, data_
         assert few.count() and few.exceptAll(many).isEmpty() and many.exceptAll(few).isEmpty(), name
         batches = [len({c.stage for c in s.commits() if c.layer == "_stages"}) for s in stores]
         assert batches[0] >= 4 and batches[1] == 1, (name, batches)
+    nodes = [TableStore(spark, os.path.join(scratch, f"graph_stream-{size}")).read("node", "AgentEventDetail") for size in (1, 1 << 30)]
+    assert nodes[0].exceptAll(nodes[1]).isEmpty() and nodes[0].count() == nodes[1].select("id").distinct().count()
