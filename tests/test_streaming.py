@@ -93,7 +93,8 @@ def test_many_files_take_few_batches_and_batch_sizes_change_nothing(spark, data_
             "call_termination_join": lambda *to: S.call_termination_join(spark, calls, terms, *to),
             "call_volume_windows": lambda *to: S.call_volume_windows(spark, calls, *to),
             "graph_stream": lambda *to: S.graph_upsert_stream(spark, events, known, agents, *to),
-            "event_quality": lambda *to: S.quarantine_events(spark, events, agents, *to)}
+            "event_quality": lambda *to: S.quarantine_events(spark, events, agents, *to),
+            "event_dedupe": lambda *to: S.dedupe_events(spark, events, *to)}
     for name, job in jobs.items():
         results, stores = [], []
         for size in (1, 1 << 30):
