@@ -87,6 +87,9 @@ def test_many_files_take_few_batches_and_batch_sizes_change_nothing(spark, data_
         rows = spark.read.parquet(os.path.join(src, f"{table}.parquet"))
         # Repeated rows in another file must not count again.
         rows.unionByName(rows.limit(20)).repartition(4).write.parquet(os.path.join(land, f"{table}.parquet"))
+        folder = os.path.join(land, f"{table}.parquet")
+        for i, name in enumerate(sorted(os.listdir(folder), reverse=True)):  # files of one moment have no order of arrival
+            os.utime(os.path.join(folder, name), (1_700_000_000 + i,) * 2)
     events, calls, terms = (S.table_glob(land, t) for t in ("agent_event_details", "route_call_details", "terminate_calls"))
     agents, known = (spark.read.parquet(os.path.join(src, f"{t}.parquet")) for t in ("agents", "route_call_details"))
     jobs = {"agent_sessions": lambda *to: S.agent_sessions(spark, events, *to),
