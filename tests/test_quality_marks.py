@@ -19,3 +19,12 @@ def test_marks_of_repeated_and_orphan_rows_without_broadcast_of_rows_or_keys(spa
                      (3, "", "flagged"), (4, "", "accepted"), (5, "", "accepted")]
     # The one broadcast left is that of foreign keys without a parent.
     assert marked._jdf.queryExecution().sparkPlan().toString().count("BroadcastHashJoin") <= 1
+
+
+def test_drift_report_needs_no_python_on_executors(spark):
+    rows = [("party", "nick \"name\"", "added", None, "string", False), ("party", "party_bk", "missing", "string", None, False)]
+    frame = Q.drift_frame(spark, rows)
+    assert [tuple(r) for r in frame.collect()] == rows and frame.columns == [
+        "table_name", "column_name", "change", "registered_type", "actual_type", "allowed"]
+    assert "ExistingRDD" not in frame._jdf.queryExecution().executedPlan().toString()
+    assert Q.drift_frame(spark, []).isEmpty()
