@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +80,18 @@ def test_repeated_passages_match_all_windows(docs, rows):
         assert bytes(r.kept_bytes) == kept and r.n_removed == r.n_bytes - len(kept)
 
 
+def test_repeated_passages_exchange_each_text_once_and_compressed(spark, docs):
+    cut = repeats.without_repeats(docs)
+    cut.collect()
+    plan = cut._jdf.queryExecution().toString()
+    assert "ReusedExchange" in plan
+    text = "in this made-up text most words say what other words in this text say " * 20
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "text": [text, None, ""]})
+    sent = next(repeats._squeezed_texts(iter([batch])))["text"]
+    assert len(sent[0].as_py()) < len(text) / 5
+    assert repeats._restored(sent).to_pylist() == [text, None, ""]
+
+
 def test_loser_tree_merges_as_sorting_does():
     rng = random.Random(2)
     strings = [bytes(rng.choices(b"ab", k=6)) for _ in range(300)]
