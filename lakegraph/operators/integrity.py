@@ -40,6 +40,15 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def in_even_parts(df: DataFrame, *keys: str) -> DataFrame:
+    """df dealt out by key into as many partitions as the session asks for.
+
+    Adaptive execution packs exchanged keys by their compressed size, at which numbers shrink so much
+    that one task would hold tens of millions. It leaves an explicit number of partitions as it is.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def tagged_children(tables: dict[str, DataFrame], model: Model, rules) -> DataFrame:
     """(rel, k, pk) for every child row and rule: each child table is scanned once.
 
@@ -91,16 +100,17 @@ def relationship_profile(tables: dict[str, DataFrame], model: Model, rules=None)
     (foreign-key values on more than one keyed row, orphans and exact repeats included),
     edges (distinct (fk, pk) pairs with a parent), skipped and passed.
 
-    All rules share the shuffles: children are folded to one row per (rule, key) with
-    map-side partial aggregation, full-outer-joined to the parent keys on (rule, key), and
+    All rules share the shuffles: children are dealt out by rule and both keys, folded to one row per
+    (rule, key) with partial aggregation, full-outer-joined to the parent keys on (rule, key), and
     folded again per rule. A foreign key carried by a third of all rows is one row after
     the first fold.
     """
     rules = list(model.relationships if rules is None else rules)
-    groups = (tagged_children(tables, model, rules)
+    groups = (in_even_parts(tagged_children(tables, model, rules), "rel", "k", "pk")
               .groupBy("rel", "k", "pk").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("rel", "k").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("pairs")))
-    parents = tagged_parents(tables, model, rules).withColumn("has_parent", F.lit(True))
+    parents = (in_even_parts(tagged_parents_rows(tables, model, rules), "rel", "k").distinct()
+               .withColumn("has_parent", F.lit(True)))
     j = groups.join(parents, on=["rel", "k"], how="full")
     is_group = F.col("rows").isNotNull()
     matched = is_group & F.col("has_parent").isNotNull()
