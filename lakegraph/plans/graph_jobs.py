@@ -255,5 +255,5 @@ def legacy_call_graph(spark: SparkSession, source_dir: str) -> DataFrame:
                .select(F.lit("PART_OF").alias("rel_type"), F.lit("AgentEvent").alias("src_label"),
                        F.col("agent_event_sk").cast("string").alias("src_id"), F.lit("Recovery").alias("dst_label"),
                        F.col("route_call_sk").cast("string").alias("dst_id")))
-    edges = I.union_all([handled, call_edges, rec_edges, part_of]).distinct().withColumn("kind", F.lit("edge"))
+    edges = I.in_even_parts(I.union_all([handled, call_edges, rec_edges, part_of]), "src_id", "dst_id").distinct().withColumn("kind", F.lit("edge"))
     return nodes.unionByName(edges)

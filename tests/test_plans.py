@@ -60,6 +60,6 @@ def test_child_rows_never_meet_on_the_bare_foreign_key(spark, data_dir, job):
     assert sum("_salt" in line for line in joins) * 2 == len(joins)
 
 
-@pytest.mark.parametrize("job", [G.relationship_profile])
+@pytest.mark.parametrize("job", [G.relationship_profile, G.legacy_call_graph])
 def test_keys_are_dealt_out_evenly_and_not_packed_by_compressed_size(spark, data_dir, job):
     assert "REPARTITION_BY_NUM" in plan_text(job(spark, os.path.join(data_dir, "sf0.001")))
