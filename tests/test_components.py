@@ -2,6 +2,7 @@
 
 import random
 
+from lakegraph.operators import components
 from lakegraph.operators.components import connected_components, reachable
 
 
@@ -39,6 +40,13 @@ def test_long_chain_hub_and_random_graph_match_union_find_and_leave_nothing_cach
     assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == cached
 
 
+def test_hubs_and_other_nodes_together_match_union_find(spark, monkeypatch):
+    monkeypatch.setattr(components, "HUB", 20)
+    edges = [(100 * i, 100 * i + j) for i in range(1, 5) for j in range(1, 60, i)] + [(150, 201), (330, 460), (7, 8), (8, 9)]
+    nodes = sorted({n for e in edges for n in e})
+    assert _run(spark, nodes, edges) == _expected(nodes, edges)
+
+
 def test_no_edges_leave_every_node_alone(spark):
     assert _run(spark, [3, 4, 4], []) == {3: 3, 4: 4}
 
