@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -92,6 +93,18 @@ def test_repeated_passages_exchange_each_text_once_and_compressed(spark, docs):
     assert repeats._restored(sent).to_pylist() == [text, None, ""]
 
 
+def test_a_task_finds_grams_in_little_memory():
+    rng = np.random.default_rng(5)
+    texts = [rng.integers(97, 123, 1000, np.uint8).tobytes().decode() for _ in range(8000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(8000), "text": texts})
+    tracemalloc.start()
+    for _ in repeats._grams(16)(iter([batch])):
+        pass
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 5 * 8_000_000
+
+
 def test_loser_tree_merges_as_sorting_does():
     rng = random.Random(2)
     strings = [bytes(rng.choices(b"ab", k=6)) for _ in range(300)]

@@ -2,6 +2,8 @@
 
 import os
 import shutil
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from lakegraph.model import INSURANCE
 from lakegraph.operators.integrity import GateError
 from lakegraph.plans import layers as L
 from lakegraph.plans import pipeline as P
-from lakegraph.sources.store import TableStore
+from lakegraph.sources.store import RELEASE, TableStore, materialize, run_concurrently
 
 
 @pytest.fixture()
@@ -21,6 +23,20 @@ def small_sources(data_dir, scratch):
     return d
 
 
+def test_stored_results_leave_no_exchanged_files(spark):
+    folders = Path(spark.sparkContext._temp_dir).parent.parent
+    exchanged = lambda: {*folders.glob("blockmgr-*/*/shuffle_*.data")}
+    before, rows = exchanged(), spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    stored = run_concurrently(lambda job: materialize(rows, job), ["first", "second", "third"])
+    left = exchanged() - before
+    deadline = time.time() + 10  # files go shortly after the write
+    while left and time.time() < deadline:
+        time.sleep(0.2)
+        left = left & exchanged()
+    assert not left and spark.conf.get(RELEASE, None) != "true"
+    assert [r.count() for r in stored] == [7, 7, 7]
+
+
 def test_failed_write_leaves_previous_version(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
     store.write("silver", "t", spark.range(3))
