@@ -14,7 +14,7 @@ from lakegraph.operators import graph as G
 from lakegraph.operators.integrity import split_by_parent, tagged_keyed_children, tagged_parents, union_all
 from lakegraph.plans.layers import AUDIT_SCHEMA, layer_tables, row_counts
 from lakegraph.plans.pipeline import EDGES, node_frame, write_edges
-from lakegraph.sources.store import PART, TableStore, log_store, new_run_root, run_concurrently
+from lakegraph.sources.store import PART, TableStore, log_store, materialize, new_run_root, run_concurrently
 from lakegraph.sources.tables import read_source, read_sources
 
 
@@ -95,6 +95,17 @@ REFRESH_SCHEMA = "delivery_no int, table_name string, rows_before bigint, withdr
 # ---------------------------------------------------------------- the stored graph
 
 
+def stored_pairs(rows: dict[str, DataFrame], parents: dict[str, DataFrame], model: Model, rules) -> DataFrame:
+    """Distinct (rel, fk, pk) pairs of child rows whose parent exists.
+
+    Both sides are stored first: a delivery is a union over all tables, each joined with its changes, and
+    a plan that repeats one union for every branch of the other grows to thousands of scans.
+    """
+    sides = [(tagged_keyed_children(rows, model, rules).distinct(), "delivery-pairs"),
+             (tagged_parents(parents, model, rules).withColumnRenamed("k", "fk"), "delivery-parents")]
+    return split_by_parent(*run_concurrently(lambda side: materialize(*side), sides), ["rel", "fk"])
+
+
 def upsert_delivery(store: TableStore, rows: dict[str, DataFrame], parents: dict[str, DataFrame], model: Model, rules,
                     number: int, run_id: str = "") -> None:
     """Add a delivery's nodes and edges to the stored graph, deleting nothing.
@@ -102,8 +113,7 @@ def upsert_delivery(store: TableStore, rows: dict[str, DataFrame], parents: dict
     ``rows`` need only hold what is new or changed; ``parents`` are the delivery's whole tables. Every
     delivery is appended under its number, and readers take the latest row of a node.
     """
-    edges = split_by_parent(tagged_keyed_children(rows, model, rules).distinct(),
-                            tagged_parents(parents, model, rules).withColumnRenamed("k", "fk"), ["rel", "fk"])
+    edges = stored_pairs(rows, parents, model, rules)
     frames = [("node", t.label, node_frame(rows[t.name], t.label, t.key).withColumn("delivery_no", F.lit(number))) for t in model.tables]
     run_concurrently(lambda w: store.append(*w, run_id, "graph"), [*frames, ("edge", EDGES, G.labelled(edges, model, rules))])
 
@@ -113,14 +123,14 @@ def remove_stale(store: TableStore, latest: dict[str, DataFrame], model: Model,
 
     Works by comparing what is stored with the delivery, so it needs no record of what was deleted.
     """
-    live = G.node_ids(latest, model)
-    edges = store.read("edge", EDGES).distinct()
-    current = G.fk_edges(latest, model, rules)
+    live = materialize(G.node_ids(latest, model), "live-nodes")
+    current = G.labelled(stored_pairs(latest, latest, model, rules), model, rules).withColumn("live", F.lit(True))
+    edges = materialize(store.read("edge", EDGES).distinct().join(current, G.EDGE_COLUMNS, "left"), "live-edges")
     names = F.create_map(*[F.lit(x) for t in model.tables for x in (t.label, t.name)])
     stored = union_all([store.read("node", t.label).select("label", "id") for t in model.tables]).distinct()
     removed = stored.join(live, ["label", "id"], "left_anti").select(
         F.lit("node").alias("kind"), names[F.col("label")].alias("name"), F.col("id").alias("source_id"), F.lit(None).cast("string").alias("target_id"))
-    cut = edges.join(current, G.EDGE_COLUMNS, "left_anti").select(
+    cut = edges.where("live IS NULL").select(
         F.lit("edge").alias("kind"), F.col("rel_type").alias("name"), F.col("src_id").alias("source_id"), F.col("dst_id").alias("target_id"))
     store.write("ops", "removed_elements", removed.unionByName(cut), run_id)
 
@@ -128,7 +138,7 @@ def remove_stale(store: TableStore, latest: dict[str, DataFrame], model: Model,
         nodes = G.pick_one_per_key(store.read("node", t.label), "id", ["delivery_no"]).drop("delivery_no")
         store.write("node", t.label, nodes.join(live.where(F.col("label") == t.label).select("id"), "id", "left_semi"), run_id, "graph")
 
-    kept = edges.join(current, G.EDGE_COLUMNS, "left_semi")
+    kept = edges.where("live").select(*G.EDGE_COLUMNS)
     run_concurrently(lambda step: step(), [lambda t=t: clean(t) for t in model.tables] + [lambda: write_edges(store, kept, run_id)])
     return store.read("ops", "removed_elements")
 

@@ -1,6 +1,7 @@
 """Laws of the jobs that change stored tables, and the handoff scores against a dense solution."""
 
 import os
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from lakegraph.plans import claim_runs, delivery_jobs, erasure
 from lakegraph.operators import deliveries
 from lakegraph.model import INSURANCE_WITH_EVENTS
 from lakegraph.operators import graph
-from lakegraph.sources.store import TableStore
+from lakegraph.sources.store import TableStore, shared_root
 from lakegraph.sources.tables import read_source, read_sources
 
 
@@ -97,6 +98,22 @@ def test_cleaned_graph_equals_one_built_from_the_latest_delivery(spark, data_dir
         assert _rows(store.read("node", t.label).select(*expected.columns)) == _rows(expected), t.label
 
 
+def _numbered(spark, model, rows=20):
+    """Tables made up for the test, with the row's number in every key column."""
+    schemas = {t.name: spark.createDataFrame([], t.schema).schema for t in model.tables}
+    value = lambda f: F.col("id") if f.name.endswith("_sk") else F.lit(None)
+    return {n: spark.range(rows).select(*[value(f).cast(f.dataType).alias(f.name) for f in s]) for n, s in schemas.items()}
+
+
+def test_edges_of_a_delivery_read_each_side_a_few_times(spark):
+    model = INSURANCE_WITH_EVENTS
+    tables, rules = _numbered(spark, model), model.one_to_many()
+    pairs = delivery_jobs.stored_pairs(tables, tables, model, rules)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("FileScan parquet") <= 4 and "Range" not in plan
+    assert pairs.count() == 20 * len(rules)
+
+
 def test_handoff_scores_match_a_dense_solution(spark):
     """The steps are made up for the test; agent 5 gives none away."""
     steps = [(1, 2, 3), (2, 1, 1), (2, 3, 4), (3, 5, 2), (4, 5, 1), (1, 5, 1)]
