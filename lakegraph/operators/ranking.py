@@ -10,6 +10,7 @@ from lakegraph.model import IVR_AGENT_SK
 from lakegraph.sources.store import materialize
 
 ITERATIONS = 4
+PART_ROWS = 250_000
 
 
 def handoffs(events: DataFrame) -> DataFrame:
@@ -40,7 +41,9 @@ def walk_shares(steps: DataFrame, follow: float = 0.85, precision: float = 1e-9)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    # The network of agents is far smaller than the events behind it: parts by its size, not by theirs.
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + steps.count() // PART_ROWS)
+    session.conf.set("spark.sql.shuffle.partitions", parts)
     ends = steps.select(F.col("src").alias("node"), F.col("n").alias("given"), F.lit(0).alias("received")).unionByName(
         steps.select(F.col("dst").alias("node"), F.lit(0).alias("given"), F.col("n").alias("received")))
     nodes = materialize(ends.groupBy("node").agg(F.sum("given").alias("given"), F.sum("received").alias("received")), "walk-nodes")

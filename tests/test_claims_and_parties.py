@@ -114,6 +114,15 @@ def test_edges_of_a_delivery_read_each_side_a_few_times(spark):
     assert pairs.count() == 20 * len(rules)
 
 
+def test_a_small_network_is_walked_in_one_part(spark):
+    """The steps are made up for the test."""
+    folders = Path(shared_root(spark, "lakegraph").removeprefix("file:"))
+    before = {*folders.glob("walk-scores-*")}
+    ranking.walk_shares(spark.createDataFrame([(i, (i + 1) % 50, 1) for i in range(50)], "src long, dst long, n long"))
+    written = {*folders.glob("walk-scores-*")} - before
+    assert written and all(len([*f.glob("*.parquet")]) == 1 for f in written)
+
+
 def test_handoff_scores_match_a_dense_solution(spark):
     """The steps are made up for the test; agent 5 gives none away."""
     steps = [(1, 2, 3), (2, 1, 1), (2, 3, 4), (3, 5, 2), (4, 5, 1), (1, 5, 1)]
