@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegraph.model import Model, TableSpec
-from lakegraph.operators.integrity import tagged_children, tagged_parents_rows, union_all
+from lakegraph.operators.integrity import in_even_parts, tagged_children, tagged_parents_rows, union_all
 from lakegraph.sources.store import materialize, run_concurrently
 
 
@@ -70,16 +70,16 @@ def rule_counts(tables: dict[str, DataFrame], model: Model, rules) -> DataFrame:
     Child rows that name the key, their distinct own keys, and parent rows that hold it; a null ``k``
     counts the child rows without both keys. Counts of tables that share no keys add up.
     """
-    none = F.lit(0).cast("long")
-    children = (tagged_children(tables, model, rules).groupBy("rel", "k", "pk").agg(F.count("*").alias("n"))
-                .groupBy("rel", "k").agg(F.sum("n").alias("rows"), F.count("*").alias("pairs"), none.alias("parents")))
-    parents = tagged_parents_rows(tables, model, rules).groupBy("rel", "k").agg(
-        none.alias("rows"), none.alias("pairs"), F.count("*").alias("parents"))
-    return summed_counts([children, parents])
+    children = (in_even_parts(tagged_children(tables, model, rules), "rel", "k", "pk")
+                .groupBy("rel", "k", "pk").agg(F.count("*").alias("n"))
+                .groupBy("rel", "k").agg(F.sum("n").alias("rows"), F.count("*").alias("pairs")))
+    parents = in_even_parts(tagged_parents_rows(tables, model, rules), "rel", "k").groupBy("rel", "k").agg(F.count("*").alias("parents"))
+    return children.join(parents, ["rel", "k"], "full").select(
+        "rel", "k", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "pairs", "parents")])
 
 
 def summed_counts(counts: list[DataFrame]) -> DataFrame:
-    added = union_all(counts).groupBy("rel", "k").agg(*[F.sum(c).alias(c) for c in ("rows", "pairs", "parents")])
+    added = in_even_parts(union_all(counts), "rel", "k").groupBy("rel", "k").agg(*[F.sum(c).alias(c) for c in ("rows", "pairs", "parents")])
     return added.where("rows <> 0 OR parents <> 0")
 
 

@@ -114,6 +114,14 @@ def test_edges_of_a_delivery_read_each_side_a_few_times(spark):
     assert pairs.count() == 20 * len(rules)
 
 
+def test_relationship_counts_are_dealt_out_over_all_partitions(spark):
+    model = INSURANCE_WITH_EVENTS
+    counts = deliveries.rule_counts(_numbered(spark, model), model, model.relationships)
+    asked = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert counts.rdd.getNumPartitions() == asked
+    assert deliveries.summed_counts([counts, counts]).rdd.getNumPartitions() == asked
+
+
 def test_a_small_network_is_walked_in_one_part(spark):
     """The steps are made up for the test."""
     folders = Path(shared_root(spark, "lakegraph").removeprefix("file:"))
