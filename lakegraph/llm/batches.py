@@ -41,11 +41,12 @@ def add_columns(df: DataFrame, schema: str, make: Callable[[], Callable[[str | N
 
 
 def task_totals(df: DataFrame, schema: str, make: Callable[[], tuple[Callable[..., None], Callable[[], dict]]],
-                limit: int = 500_000) -> DataFrame:
+                limit: int = 500_000, read: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> DataFrame:
     """Counts over a table by key, summed within each task first: (key columns, ``n`` counts).
 
     ``make`` returns a function that takes each row's values and one that hands over and clears the
     counts so far as {key tuple: count}; they are handed over whenever ``limit`` keys have gathered.
+    ``read`` unpacks the rows where those of df are packed.
     """
     out_schema = StructType.fromDDL(schema + ", n long")
     names = out_schema.names[:-1]
@@ -62,7 +63,7 @@ def task_totals(df: DataFrame, schema: str, make: Callable[[], tuple[Callable[..
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, f.type) for c, f in zip([*columns, list(counts.values())], arrow)], schema=arrow)
 
-        for batch in batches:
+        for batch in read(batches):
             for row in zip(*batch.columns):
                 if take(*[x.as_py() for x in row]) > limit:
                     yield flush()

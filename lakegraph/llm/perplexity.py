@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakegraph.llm.batches import from_planes, task_totals, to_planes
-from lakegraph.sources.store import materialize
+from lakegraph.sources.store import exchanges_released, materialize
 
 CLASSES = 16
 START = 0
@@ -38,8 +38,25 @@ def words_of(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
+def documents_in(stream: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(stream.as_buffer()).read_all()
+
+
+def read_columns(docs: DataFrame, *names: str) -> tuple[DataFrame, Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]]:
+    """What to read for some columns of documents, which may be packed (``in_blocks``), and how tasks get these from it."""
+    if docs.columns != ["block", "docs"]:
+        return docs.select(*names), iter
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for stream in batch["docs"]:
+                yield from documents_in(stream).select(names).to_batches()
+
+    return docs.select("docs"), unpack
+
+
 def shared_vocabulary(docs: DataFrame, size: int = 1000) -> list[str]:
-    """The ``size`` most frequent words of all documents; ties in code point order."""
+    """The ``size`` most frequent words of all documents, packed or not; ties in code point order."""
     def make():
         gathered: Counter = Counter()
 
@@ -54,8 +71,10 @@ def shared_vocabulary(docs: DataFrame, size: int = 1000) -> list[str]:
 
         return take, hand_over
 
-    counts = task_totals(docs.select("text"), "word string", make)
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
+    texts, read = read_columns(docs, "text")
+    with exchanges_released(docs.sparkSession):
+        counts = task_totals(texts, "word string", make, read=read)
+        return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
 
 
 class Numbering:
@@ -72,7 +91,7 @@ class Numbering:
 
 
 def bigram_counts(docs: DataFrame, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Bigram counts of target documents and of the others (``text``, ``target`` boolean)."""
+    """Bigram counts of target documents and of the others (``text``, ``target`` boolean), packed or not."""
     size = Numbering(vocabulary).size
 
     def make():
@@ -89,7 +108,9 @@ def bigram_counts(docs: DataFrame, vocabulary: list[str]) -> tuple[np.ndarray, n
         return take, hand_over
 
     out = np.zeros((2, size * size))
-    table = task_totals(docs.select("text", "target"), "model int, pair int", make).toArrow()  # at most 2 * size ** 2 rows
+    texts, read = read_columns(docs, "text", "target")
+    with exchanges_released(docs.sparkSession):
+        table = task_totals(texts, "model int, pair int", make, read=read).toArrow()  # at most 2 * size ** 2 rows
     np.add.at(out, (table["model"].to_numpy(), table["pair"].to_numpy()), table["n"].to_numpy())
     return out[1].reshape(size, size), out[0].reshape(size, size)
 
@@ -187,10 +208,6 @@ def in_blocks(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "block long, docs binary")
 
 
-def documents_in(stream: pa.Scalar) -> pa.Table:
-    return pa.ipc.open_stream(stream.as_buffer()).read_all()
-
-
 def packed_counts(values: np.ndarray) -> bytes:
     """Counts, most of them 0 or 1, in about a bit each; the length comes first."""
     return len(values).to_bytes(8, "little") + pa.compress(to_planes(values.astype(np.int64)), "zstd", asbytes=True)
@@ -282,16 +299,17 @@ def compare_models(docs: DataFrame, size: int = 1000, block_size: int = 4_000_00
 
     Every row counts and is scored on its own, repeated ids too. Null texts and texts without words
     get 0; a null target counts as background. ``size`` words have bigrams of their own. Documents
-    exchange the counts of all other words and pairs in blocks of ``block_size`` bytes of text.
+    exchange the counts of all other words and pairs in blocks of ``block_size`` bytes of text. The
+    documents are computed once, into these blocks, which all steps read.
     """
-    vocabulary = shared_vocabulary(docs, size)
-    target, background = bigram_counts(docs, vocabulary)
     others = [c for c in docs.columns if c not in ("text", "n_words", "loss_difference")]
     read = docs.select(F.struct(*others).alias("others"), F.coalesce("target", F.lit(False)).alias("target"), "text")
     blocks = materialize(in_blocks(read, block_size), "model-documents")
+    vocabulary = shared_vocabulary(blocks, size)
+    target, background = bigram_counts(blocks, vocabulary)
     parts = max(64, int(target.sum() + background.sum()) // 2_000_000)  # a task holds one part of the keys
-    uses = (rare_uses(blocks, vocabulary, parts).groupBy("part")
-            .applyInArrow(corpus_uses, "block long, part long, good binary, rest binary"))
+    uses = materialize(rare_uses(blocks, vocabulary, parts).groupBy("part")
+                       .applyInArrow(corpus_uses, "block long, part long, good binary, rest binary"), "model-uses")
     model = docs.sparkSession.sparkContext.broadcast(Comparison(target, background))
 
     def score(block: pa.Table, uses: pa.Table) -> pa.Table:

@@ -267,6 +267,20 @@ def test_loss_difference_matches_plain_counts(spark, rows):
     assert perplexity.compare_models(docs.limit(0)).count() == 0
 
 
+def test_compared_documents_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, f"plain words and number {i % 7}", i % 2 == 1) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
+    assert perplexity.compare_models(docs.mapInArrow(count, docs.schema), 5).count() == 60
+    assert computed.value == 60
+
+
 def test_order_of_rare_words_tells_target_from_background(spark):
     # Made-up words of one length; the target has them in one order, the background in the other.
     rows = [(i, "common " * 9 + ("zebra quilt" if i % 2 else "quilt zebra"), i % 2 == 1) for i in range(40)]
