@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakegraph.llm.batches import add_columns
+from lakegraph.llm.batches import add_columns, in_slices, releasing
 from lakegraph.operators.components import component_stars
 from lakegraph.sources.store import materialize
 
@@ -110,6 +110,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     both = (pairs.join(texts.selectExpr("doc_id AS b", "text AS text_b"), "b")
             .join(texts.selectExpr("doc_id AS a", "text AS text_a"), "a").select("a", "b", "text_a", "text_b"))
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, last, own = WordHashes(), None, None
         for batch in batches:
@@ -133,8 +134,9 @@ def _near(pairs: DataFrame, signs: DataFrame, percent: int) -> DataFrame:
     return sized.where((100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")) & (differ <= FARTHEST)).select("a", "b")
 
 
+@releasing
 def _key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         made = [keys(np.array(p.as_py(), np.int16).view(np.uint16).astype(np.uint64)) for p in batch.column(1)]
         ids = np.repeat(batch.column(0).to_numpy(), [len(k) for k in made])
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*made, np.zeros(0, np.int64)])), pa.array(ids)],
@@ -149,16 +151,15 @@ def _between_parts(members: DataFrame, parts: DataFrame) -> DataFrame:
     return materialize(placed.join(apart.select("key"), "key"), "near-members")
 
 
+@releasing
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
-    for batch in batches:
-        for start in range(0, batch.num_rows, 200):
-            part = batch.slice(start, 200)
-            sets = [shingles(t.as_py(), hashes).view(np.int64) for t in part.column(2)]
-            sizes = [len(s) for s in sets]
-            yield pa.RecordBatch.from_arrays([*[pa.array(np.repeat(c.to_numpy(), sizes)) for c in part.columns[:2]],
-                                              pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(sets))],
-                                             ["node", "part", "n", "print"])
+    for batch in in_slices(batches, 200):
+        sets = [shingles(t.as_py(), hashes).view(np.int64) for t in batch.column(2)]
+        sizes = [len(s) for s in sets]
+        yield pa.RecordBatch.from_arrays([*[pa.array(np.repeat(c.to_numpy(), sizes)) for c in batch.columns[:2]],
+                                          pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(sets))],
+                                         ["node", "part", "n", "print"])
 
 
 def _rarest(texts: DataFrame, percent: int) -> DataFrame:

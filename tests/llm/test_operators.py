@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lakegraph.llm.batches import is_held_out
+from lakegraph.llm.batches import add_columns, is_held_out
 from lakegraph.llm import fingerprints, language, licenses, mixing, near_copies, near_vectors, perplexity, repeats, toxicity
 
 DOCS = "doc_id long, text string, source string, count long"
@@ -267,6 +267,26 @@ def test_loss_difference_matches_plain_counts(spark, rows):
     assert perplexity.compare_models(docs.limit(0)).count() == 0
 
 
+def test_added_columns_are_passed_on_before_a_batch_ends(spark):
+    class Made(str):
+        held = 0
+
+        def __del__(self):
+            Made.held -= 1
+
+    def make():
+        def row(text):
+            Made.held += 1
+            return Made.held, Made(text)
+
+        return row
+
+    docs = spark.range(0, 5000, 1, 1).select(F.col("id").cast("string").alias("text"))
+    got = add_columns(docs, "held long, copy string", make)
+    assert got.where("copy = text").count() == 5000
+    assert got.agg(F.max("held")).first()[0] <= 2000
+
+
 def test_compared_documents_are_computed_once(spark):
     computed = spark.sparkContext.accumulator(0)
 
